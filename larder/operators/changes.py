@@ -77,7 +77,7 @@ def _merge_broadcast(target: DataFrame, counted: DataFrame, on: list[str]) -> Da
     cols = target.columns
     src_b = F.broadcast(counted)
     src_keys = F.broadcast(counted.select(*on).distinct())
-    untouched = target.join(src_keys, on, "left_anti")
+    untouched = target.join(src_keys, on, "left_anti").select(*cols)
     matched = target.select(*on).join(src_b, on, "inner").select(
         *[_checked(F.col(c)).alias(c) if c not in on else F.col(c) for c in cols])
     hit_keys = target.select(*on).join(src_keys, on, "left_semi").distinct()

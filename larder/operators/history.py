@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from urllib.parse import unquote
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -71,6 +72,12 @@ class Version:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
 
+def partition_value(folder: str) -> str:
+    """The ``_part`` value a leaf row folder holds, unescaped."""
+    tail = folder.rstrip("/").rsplit("/", 1)[-1]
+    return unquote(tail.split("=", 1)[1]) if tail.startswith("_part=") else ""
+
+
 def _utc(at: dt.datetime) -> dt.datetime:
     if at.tzinfo is None:
         return at.replace(tzinfo=dt.timezone.utc)
@@ -281,7 +288,7 @@ class VersionedTable:
             parts = files.select(F.regexp_extract("path", r"/_part=([^/]*)/", 1).alias("p"),
                                  F.regexp_extract("path", r"^(.*/_part=[^/]*)/", 1).alias("d"))
             for r in parts.distinct().collect():
-                out.append((r["p"], r["d"]))
+                out.append((unquote(r["p"]), r["d"]))
         return out
 
     def rewrite(self, cond: Column, at: dt.datetime,
@@ -310,7 +317,7 @@ class VersionedTable:
         else:
             changed = update_where(affected, cond, assignments)
         new_parts, _ = self._write_rows(changed, version)
-        kept = [d for p, d in self._partition_folders(prev.row_folders) if p not in touched]
+        kept = [d for d in prev.row_folders if partition_value(d) not in touched]
         count = self._state_count(kept + new_parts, prev)
         return self._commit(prev, at, "DELETE" if assignments is None else "UPDATE", count,
                             prev.schema, kept + new_parts, prev.tomb_folders)

@@ -201,3 +201,105 @@ def recent_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_log(spark: SparkSession, folder: str) -> DataFrame:
     from larder.plans.events import refresh_log as latest
     return latest(read_source(spark, folder, "flow_events"), 10)
+
+
+# --- estimates ------------------------------------------------------------
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str,
+                                  relative_error: float = 0.01) -> DataFrame:
+    """Distinct customers per order date from mergeable sketches (HyperLogLog++)."""
+    return fact_orders(spark, folder).groupBy("order_date").agg(
+        F.approx_count_distinct("customer_id", relative_error).cast("bigint")
+        .alias("unique_customers"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str,
+                                 accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of order value per restaurant.
+
+    ``percentile_approx`` keeps a bounded quantile summary per group and
+    returns values from the data with rank error at most ``n / accuracy``.
+    """
+    f = fact_orders(spark, folder)
+    agg = f.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return agg.select("restaurant_id", "orders",
+                      *[F.col("q")[i].cast("decimal(10,2)").alias(n)
+                        for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# --- reshaping ------------------------------------------------------------
+
+def nest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.plans.catalog import nest_order_lines as nest
+    return nest(fact_order_items(spark, folder))
+
+
+def expand_price_list(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.plans.catalog import expand_price_list as expand
+    menu = read_source(spark, folder, "menu_items")
+    base = menu.filter(F.col("restaurant_id") == FEATURED_RESTAURANT)
+    return expand(read_source(spark, folder, "restaurants"), base)
+
+
+def sample_weighted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.plans.catalog import sample_weighted_reviews as sample
+    return sample(read_source(spark, folder, "historical_orders"))
+
+
+# --- replicas -------------------------------------------------------------
+
+CUSTOMER_COLUMNS = ["customer_id", "name", "email", "phone", "city", "join_date"]
+CHANGE_ORDER = ["start_lsn", "seqval", "operation"]
+
+
+def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer replica after applying every change row to the snapshot."""
+    from larder.operators.changes import apply_changes
+    current = apply_changes(read_source(spark, folder, "customers"),
+                            read_source(spark, folder, "customer_cdc"),
+                            ["customer_id"], CHANGE_ORDER)
+    return persist(current.select(*CUSTOMER_COLUMNS), new_work_dir(spark, "customers_current"))
+
+
+def snapshot_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """First snapshot of the five source tables, each read in parallel by a split column.
+
+    The source here is the tables' Parquet export; ``larder.sources.jdbc``
+    reads the same tables from the operational database.
+    """
+    from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
+    out = new_work_dir(spark, "snapshot")
+    return snapshot_tables(spark, lambda name: read_source(spark, folder, name),
+                           SNAPSHOT_TABLES, out)
+
+
+# --- files ----------------------------------------------------------------
+
+def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export historical orders as sorted CSV with a header, then read it back."""
+    from larder.sources.files import scan_csv, write_csv
+    from larder.sources.tables import SCHEMAS
+    path = new_work_dir(spark, "historical_orders_csv")
+    write_csv(read_source(spark, folder, "historical_orders"), path,
+              ["order_timestamp", "order_id"])
+    return scan_csv(spark, path, SCHEMAS["historical_orders"])
+
+
+def partitioned_order_write(spark: SparkSession, folder: str,
+                            split: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Fact orders as a date-partitioned table: overwrite earlier dates, append later ones."""
+    from larder.sources.files import write_parquet
+    facts = fact_orders(spark, folder)
+    path = new_work_dir(spark, "fact_orders_by_date")
+    before = facts.filter(F.col("order_date") < F.lit(split))
+    after = facts.filter(F.col("order_date") >= F.lit(split))
+    write_parquet(before.repartition("order_date"), path, "overwrite", ["order_date"])
+    write_parquet(after.repartition("order_date"), path, "append", ["order_date"])
+    return spark.read.parquet(path).select(*silver.FACT_ORDER_COLUMNS)
+
+
+def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.plans.pipeline import run_all_layers as run
+    return run(spark, folder, new_work_dir(spark, "warehouse"))
