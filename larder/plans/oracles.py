@@ -1,12 +1,434 @@
 """DuckDB SQL that states what the pipeline queries return, for tests.
 
-Each constant is named for the query it checks and reads the source tables
-as views under their own names. Shared pieces (decoding messages, the fact
-tables) are spelled once and composed.
+Each query's SQL reads the source tables as views under their own names.
+The shared pieces (decoding messages, the fact tables) are spelled once as
+constants and composed into each query's SQL.
 """
 
 from __future__ import annotations
 
 
+def _text(field: str) -> str:
+    """A JSON field as text: strings as is, other values as JSON text, null as NULL."""
+    return (f"CASE json_type(j->'{field}') WHEN 'VARCHAR' THEN j->>'{field}' "
+            f"WHEN 'NULL' THEN NULL ELSE (j->'{field}')::VARCHAR END")
+
+
+def _etext(field: str) -> str:
+    return (f"CASE json_type(e->'{field}') WHEN 'VARCHAR' THEN e->>'{field}' "
+            f"WHEN 'NULL' THEN NULL ELSE (e->'{field}')::VARCHAR END")
+
+
+NUMERIC_JSON = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')"
+
+
+def _money(expr: str, precision: int = 10) -> str:
+    """Round half up to cents from the number's shortest text; NULL when it does not fit."""
+    return f"TRY_CAST(round(TRY_CAST(({expr})::VARCHAR AS DECIMAL(38,10)), 2) AS DECIMAL({precision},2))"
+
+
+BRONZE_ORDERS = f"""
+SELECT {_text('order_id')} AS order_id,
+       {_text('timestamp')} AS order_timestamp,
+       {_text('restaurant_id')} AS restaurant_id,
+       {_text('customer_id')} AS customer_id,
+       {_text('order_type')} AS order_type,
+       {_text('items')} AS items,
+       CASE WHEN json_type(j->'total_amount') IN {NUMERIC_JSON}
+            THEN (j->>'total_amount')::DOUBLE END AS total_amount,
+       {_text('payment_method')} AS payment_method,
+       {_text('order_status')} AS order_status
+FROM (SELECT CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT' THEN s::JSON END AS j
+      FROM (SELECT TRY(decode(value)) AS s FROM order_messages))
+"""
+
+ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+
+PARSED_TS = (f"CASE WHEN regexp_matches(order_timestamp, '{ISO}') THEN TRY_CAST("
+             f"CASE WHEN regexp_matches(order_timestamp, '{ZONE}') THEN order_timestamp "
+             f"ELSE order_timestamp || 'Z' END AS TIMESTAMPTZ) END")
+
+ITEM_LIST = """
+CASE WHEN json_valid(items) THEN
+  CASE json_type(items::JSON)
+    WHEN 'OBJECT' THEN [items::JSON]
+    WHEN 'ARRAY' THEN CASE WHEN len(list_filter(json_extract(items, '$[*]'),
+                                                lambda x: json_type(x) <> 'OBJECT')) = 0
+                           THEN json_extract(items, '$[*]') END
+  END
+END"""
+
+SHAPED_ORDERS = f"""
+SELECT order_id, ts AS order_timestamp,
+       (timezone('UTC', ts))::DATE AS order_date,
+       hour(timezone('UTC', ts))::INTEGER AS order_hour,
+       dayname(timezone('UTC', ts)) AS day_of_week,
+       dayofweek(timezone('UTC', ts)) IN (0, 6) AS is_weekend,
+       restaurant_id, customer_id, order_type,
+       len({ITEM_LIST})::INTEGER AS item_count,
+       {_money('total_amount')} AS total_amount,
+       payment_method, order_status
+FROM (SELECT *, {PARSED_TS} AS ts FROM ({BRONZE_ORDERS}))
+"""
+
+ORDER_RULES = {
+    "valid_order_id": "order_id IS NOT NULL",
+    "valid_order_timestamp": "order_timestamp IS NOT NULL",
+    "valid_customer_id": "customer_id IS NOT NULL",
+    "valid_restaurant_id": "restaurant_id IS NOT NULL",
+    "valid_item_count": "item_count > 0",
+    "valid_order_status": "order_status IN ('completed', 'pending', 'ready', 'delivered', "
+                          "'preparing', 'confirmed')",
+    "valid_payment_method": "payment_method IN ('cash', 'card', 'wallet')",
+    "valid_amount": "total_amount > 0",
+}
+
+FACT_ORDERS = (f"SELECT * FROM ({SHAPED_ORDERS}) WHERE "
+               + " AND ".join(f"coalesce({r}, false)" for r in ORDER_RULES.values()))
+
+FACT_ORDER_ITEMS = f"""
+SELECT * FROM (
+  SELECT order_id, {_etext('item_id')} AS item_id, restaurant_id, order_timestamp,
+         (timezone('UTC', order_timestamp))::DATE AS order_date,
+         {_etext('name')} AS item_name, {_etext('category')} AS category,
+         CASE WHEN json_type(e->'quantity') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(e->>'quantity' AS INTEGER) END AS quantity,
+         CASE WHEN json_type(e->'unit_price') IN {NUMERIC_JSON}
+              THEN {_money("e->>'unit_price'")} END AS unit_price,
+         CASE WHEN json_type(e->'subtotal') IN {NUMERIC_JSON}
+              THEN {_money("e->>'subtotal'")} END AS subtotal
+  FROM (SELECT order_id, restaurant_id, {PARSED_TS} AS order_timestamp,
+               unnest({ITEM_LIST}) AS e
+        FROM ({BRONZE_ORDERS})))
+WHERE coalesce(order_id IS NOT NULL AND order_timestamp IS NOT NULL AND item_id IS NOT NULL
+               AND restaurant_id IS NOT NULL AND quantity > 0 AND unit_price > 0
+               AND subtotal > 0, false)
+"""
+
+
+def _mean_half_up(total: str, n: str, precision: int = 10) -> str:
+    """Exact mean of a cents-valued sum, rounded half up, from integer arithmetic."""
+    cents = f"(({total}) * 100)::HUGEINT"
+    return (f"CASE WHEN ({n}) > 0 THEN (((2 * {cents} + ({n})) // (2 * ({n})))::DECIMAL(38,0)"
+            f" / 100)::DECIMAL({precision},2) END")
+
+
+SALES_SUMMARY = f"""
+SELECT order_date,
+       count(DISTINCT order_id)::BIGINT AS total_orders,
+       sum(total_amount)::DECIMAL(18,2) AS total_revenue,
+       {_mean_half_up('sum(total_amount)', 'count(total_amount)')} AS avg_order_value,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers,
+       count(DISTINCT restaurant_id)::BIGINT AS unique_restaurants,
+       count_if(order_type = 'dine_in')::BIGINT AS dine_in_orders,
+       count_if(order_type = 'takeaway')::BIGINT AS takeaway_orders,
+       count_if(order_type = 'delivery')::BIGINT AS delivery_orders
+FROM ({FACT_ORDERS})
+GROUP BY order_date
+"""
+
+IN_RANGE = "order_date BETWEEN DATE '2025-04-01' AND DATE '2025-09-30'"
+
+EXPECTATION_METRICS = " UNION ALL ".join(
+    f"SELECT '{name}' AS rule, count_if(coalesce({rule}, false))::BIGINT AS passed, "
+    f"count_if(NOT coalesce({rule}, false))::BIGINT AS failed FROM ({SHAPED_ORDERS})"
+    for name, rule in ORDER_RULES.items())
+
+SALES_KPIS = f"""
+SELECT count(DISTINCT order_id)::BIGINT AS total_orders,
+       coalesce(sum(total_amount), 0)::DECIMAL(18,2) AS total_revenue,
+       {_mean_half_up('coalesce(sum(total_amount), 0)', 'count(DISTINCT order_id)', 18)}
+         AS average_order_value,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers
+FROM ({FACT_ORDERS}) WHERE {IN_RANGE}
+"""
+
+ACTIVE_CUSTOMERS = f"""
+SELECT count(DISTINCT customer_id)::BIGINT AS active_customers
+FROM ({FACT_ORDERS})
+WHERE order_date BETWEEN DATE '2025-07-03' AND DATE '2025-09-30'
+"""
+
+DAILY_SALES = f"""
+SELECT order_date, total_revenue, total_orders FROM ({SALES_SUMMARY}) WHERE {IN_RANGE}
+"""
+
+BEST_SELLING_ITEMS = f"""
+SELECT row_number() OVER (ORDER BY quantity DESC, item_name)::INTEGER AS rank, item_name, quantity
+FROM (SELECT item_name, sum(quantity)::BIGINT AS quantity FROM ({FACT_ORDER_ITEMS})
+      WHERE {IN_RANGE} AND item_name IS NOT NULL GROUP BY item_name)
+ORDER BY quantity DESC, item_name LIMIT 10
+"""
+
+ORDERS_BY_WEEKDAY = f"""
+SELECT day_of_week, count(DISTINCT order_id)::BIGINT AS orders
+FROM ({FACT_ORDERS}) WHERE {IN_RANGE} GROUP BY day_of_week
+"""
+
+PEAK_HOURS = f"""
+SELECT day_of_week, order_hour, count(DISTINCT order_id)::BIGINT AS orders
+FROM ({FACT_ORDERS}) WHERE {IN_RANGE} GROUP BY day_of_week, order_hour
+"""
+
+REVENUE_BY_ORDER_TYPE = f"""
+SELECT order_type, sum(total_amount)::DECIMAL(18,2) AS revenue,
+       count(DISTINCT order_id)::BIGINT AS orders
+FROM ({FACT_ORDERS}) WHERE {IN_RANGE} GROUP BY order_type
+"""
+
+REVENUE_BY_CATEGORY = f"""
+SELECT category, sum(subtotal)::DECIMAL(18,2) AS revenue
+FROM ({FACT_ORDER_ITEMS}) WHERE {IN_RANGE} GROUP BY category
+"""
+
+CHOSEN = """(SELECT restaurant_id FROM restaurants
+  WHERE trim(name) = (SELECT trim(name) FROM restaurants WHERE restaurant_id = 'REST-QAS-001'))"""
+
+RATED_CHOSEN = f"(SELECT * FROM reviews WHERE rating >= 0 AND restaurant_id IN {CHOSEN})"
+
+SENTIMENT = ("CASE WHEN rating >= 4 THEN 'positive' WHEN rating = 3 THEN 'neutral' "
+             "WHEN rating IS NOT NULL THEN 'negative' END")
+
+# Issue words of the stand-in scorer, as in the library.
+ISSUE_WORDS = {
+    "delivery": ["late", "delivery", "driver"],
+    "food_quality": ["cold", "undercooked", "stale", "burnt", "oily"],
+    "pricing": ["expensive", "overpriced", "price"],
+    "portion_size": ["portion", "tiny", "small"],
+}
+
+
+def _flag(words: list[str]) -> str:
+    listed = ", ".join(f"'{w}'" for w in words)
+    return (f"len(list_intersect(regexp_split_to_array(lower(coalesce(review_text, '')), "
+            f"'[^[:alpha:]]+'), [{listed}])) > 0")
+
+
+FACT_REVIEWS_CORE = f"""
+SELECT review_id, order_id, customer_id, restaurant_id, rating, review_text,
+       {SENTIMENT} AS sentiment,
+       {', '.join(f'{_flag(w)} AS issue_{i}' for i, w in ISSUE_WORDS.items())},
+       review_timestamp
+FROM reviews WHERE rating >= 0
+"""
+
+FACT_REVIEWS_CHOSEN = f"(SELECT * FROM ({FACT_REVIEWS_CORE}) WHERE restaurant_id IN {CHOSEN})"
+
+REVIEW_VOLUME = f"""
+SELECT date_trunc('month', timezone('UTC', review_timestamp))::DATE AS month,
+       count(*)::BIGINT AS reviews
+FROM {RATED_CHOSEN} GROUP BY 1
+"""
+
+AVERAGE_RATING = f"""
+SELECT count(*)::BIGINT AS reviews, {_mean_half_up('sum(rating)', 'count(*)')} AS avg_rating
+FROM {RATED_CHOSEN}
+"""
+
+RESTAURANT_CITY = f"SELECT restaurant_id, city FROM restaurants WHERE restaurant_id IN {CHOSEN}"
+
+REVIEW_SENTIMENT_COUNTS = f"""
+SELECT count_if(sentiment = 'positive')::BIGINT AS positive_reviews,
+       count_if(sentiment = 'neutral')::BIGINT AS neutral_reviews,
+       count_if(sentiment = 'negative')::BIGINT AS negative_reviews
+FROM {FACT_REVIEWS_CHOSEN}
+"""
+
+SENTIMENT_TREND = f"""
+SELECT date_trunc('month', timezone('UTC', review_timestamp))::DATE AS month, sentiment,
+       count(*)::BIGINT AS reviews
+FROM {FACT_REVIEWS_CHOSEN} GROUP BY 1, 2
+"""
+
+RATING_DISTRIBUTION = f"""
+SELECT rating, count(*)::BIGINT AS reviews FROM {RATED_CHOSEN} GROUP BY rating
+"""
+
+ISSUE_CATEGORIES = " UNION ALL ".join(
+    f"SELECT '{i}' AS issue, count_if(issue_{i})::BIGINT AS reviews FROM {FACT_REVIEWS_CHOSEN}"
+    for i in ISSUE_WORDS)
+
+RECENT_REVIEWS = f"""
+SELECT sentiment, rank, review_id, review_timestamp, rating, review_text FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment
+                               ORDER BY review_timestamp DESC NULLS LAST, review_id)::INTEGER AS rank
+  FROM {FACT_REVIEWS_CHOSEN} WHERE sentiment IN ('positive', 'negative'))
+WHERE rank <= 10
+"""
+
+RESTAURANT_REVIEWS = f"""
+SELECT r.restaurant_id, r.name AS restaurant_name, r.city,
+       coalesce(a.total_reviews, 0)::BIGINT AS total_reviews,
+       coalesce(a.avg_rating, 0)::DECIMAL(10,2) AS avg_rating,
+       {', '.join(f'coalesce(a.rating_{k}_count, 0)::BIGINT AS rating_{k}_count' for k in (5, 4, 3, 2, 1))},
+       {', '.join(f'coalesce(a.sentiment_{s}_count, 0)::BIGINT AS sentiment_{s}_count' for s in ('positive', 'neutral', 'negative'))}
+FROM restaurants r LEFT JOIN (
+  SELECT restaurant_id, count(*) AS total_reviews,
+         {_mean_half_up('sum(rating)', 'count(rating)')} AS avg_rating,
+         {', '.join(f'count_if(rating = {k}) AS rating_{k}_count' for k in (5, 4, 3, 2, 1))},
+         {', '.join(f"count_if(sentiment = '{s}') AS sentiment_{s}_count" for s in ('positive', 'neutral', 'negative'))}
+  FROM ({FACT_REVIEWS_CORE}) GROUP BY restaurant_id) a USING (restaurant_id)
+"""
+
+CUSTOMER_360 = f"""
+WITH f AS ({FACT_ORDERS}), i AS ({FACT_ORDER_ITEMS}),
+stats AS (
+  SELECT customer_id, count(DISTINCT order_id) AS total_orders,
+         sum(total_amount) AS spend,
+         {_mean_half_up('sum(total_amount)', 'count(total_amount)')} AS aov,
+         max(order_date) AS last_order_date
+  FROM f GROUP BY customer_id),
+fav_r2 AS (
+  SELECT customer_id, first(restaurant_id ORDER BY n DESC, restaurant_id) AS rid FROM (
+    SELECT customer_id, restaurant_id, count(DISTINCT order_id) AS n FROM f
+    GROUP BY customer_id, restaurant_id) x GROUP BY customer_id),
+fav_i AS (
+  SELECT customer_id, first(item_name ORDER BY q DESC, item_name) AS item FROM (
+    SELECT f.customer_id, i.item_name, sum(i.quantity) AS q
+    FROM f JOIN i USING (order_id) GROUP BY f.customer_id, i.item_name) x
+  GROUP BY customer_id),
+rv AS (
+  SELECT customer_id, count(DISTINCT review_id) AS total_reviews,
+         {_mean_half_up('sum(rating)', 'count(rating)')} AS avg_rating
+  FROM reviews WHERE rating >= 0 GROUP BY customer_id)
+SELECT c.customer_id, c.name AS customer_name, c.email, c.city, c.join_date,
+       coalesce(s.total_orders, 0)::BIGINT AS total_orders,
+       coalesce(s.spend, 0)::DECIMAL(18,2) AS lifetime_spend,
+       coalesce(s.aov, 0)::DECIMAL(10,2) AS avg_order_value,
+       s.last_order_date,
+       CASE WHEN coalesce(s.spend, 0) >= 5000 THEN 'Platinum'
+            WHEN coalesce(s.spend, 0) >= 2000 THEN 'Gold'
+            WHEN coalesce(s.spend, 0) >= 500 THEN 'Silver' ELSE 'Bronze' END AS loyalty_tier,
+       r.name AS favorite_restaurant,
+       fi.item AS favorite_item,
+       coalesce(rv.avg_rating, 0)::DECIMAL(10,2) AS avg_rating_given,
+       coalesce(rv.total_reviews, 0)::BIGINT AS total_reviews,
+       coalesce(s.spend, 0) >= 5000 AS is_vip
+FROM customers c
+LEFT JOIN stats s USING (customer_id)
+LEFT JOIN fav_r2 fr USING (customer_id)
+LEFT JOIN restaurants r ON r.restaurant_id = fr.rid
+LEFT JOIN fav_i fi USING (customer_id)
+LEFT JOIN rv USING (customer_id)
+"""
+
+CUSTOMERS_AT_RISK = f"""
+SELECT customer_id, customer_name, last_order_date,
+       date_diff('day', coalesce(last_order_date, join_date), DATE '2026-07-01')::INTEGER AS days_since
+FROM ({CUSTOMER_360})
+WHERE date_diff('day', coalesce(last_order_date, join_date), DATE '2026-07-01') >= 90
+"""
+
+APPLY_CUSTOMER_CHANGES = """
+WITH ch AS (SELECT DISTINCT * FROM customer_cdc WHERE operation <> 3),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY start_lsn DESC, seqval DESC, operation DESC) AS rn
+    FROM ch) WHERE rn = 1)
+SELECT customer_id, name, email, phone, city, join_date FROM customers
+WHERE customer_id NOT IN (SELECT customer_id FROM last)
+UNION ALL
+SELECT customer_id, name, email, phone, city, join_date FROM last WHERE operation <> 1
+"""
+
+REFRESH_LOG = """
+SELECT row_number() OVER (ORDER BY "timestamp" DESC, id)::INTEGER AS rank, "timestamp",
+       json_extract_string(details, '$.flow_definition.output_dataset') AS output_dataset,
+       json_extract_string(details, '$.flow_progress.status') AS status,
+       json_extract(details, '$.planning_information')::VARCHAR AS planning_information
+FROM flow_events
+WHERE json_type(json_extract(details, '$.planning_information')) IS NOT NULL
+  AND json_type(json_extract(details, '$.planning_information')) <> 'NULL'
+ORDER BY "timestamp" DESC, id LIMIT 10
+"""
+
+DIM_RESTAURANTS = """
+SELECT restaurant_id, name, city, country, address, opening_date, phone
+FROM restaurants WHERE restaurant_id IS NOT NULL
+"""
+
+DIM_MENU_ITEMS = """
+SELECT restaurant_id, item_id, name, category, price, ingredients, is_vegetarian, spice_level
+FROM menu_items WHERE restaurant_id IS NOT NULL AND item_id IS NOT NULL
+"""
+
+NEST_ORDER_LINES_COUNTS = f"""
+SELECT order_id, count(*)::INTEGER AS item_count, sum(subtotal)::DECIMAL(18,2) AS total_amount
+FROM ({FACT_ORDER_ITEMS}) GROUP BY order_id
+"""
+
+INVOICE_UPDATE_WHERE = """
+SELECT customer_id, invoice_no, gender,
+       CASE WHEN age > 60 THEN age + 1 ELSE age END AS age, category,
+       CASE WHEN age > 60 THEN 25 ELSE quantity END AS quantity,
+       price, payment_method, invoice_date, shopping_mall, note
+FROM invoices
+"""
+
+INVOICE_DELETE_WHERE = """
+SELECT * FROM invoices WHERE NOT coalesce(age < 18 OR quantity = 0, false)
+"""
+
+CATEGORY_SALES = """
+SELECT category, sum(price * quantity)::DOUBLE AS total FROM invoices
+WHERE customer_id = 201 AND invoice_date BETWEEN DATE '2021-01-01' AND DATE '2023-12-31'
+GROUP BY category
+"""
+
+REPLICATE_ROWS = "SELECT i.* FROM invoices i, range(16)"
+
+ADD_COLUMNS = "SELECT *, NULL::DOUBLE AS discount, NULL::VARCHAR AS loyalty_id FROM invoices"
+
+POSITION_COLUMN = """
+SELECT NULL::VARCHAR AS region, customer_id, invoice_no, NULL::VARCHAR AS channel, gender, age,
+       category, quantity, price, payment_method, invoice_date, shopping_mall, note
+FROM invoices
+"""
+
+WHOLE_INVOICES = "SELECT * FROM invoices"
+
+
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """SQL per query name, for the queries whose result SQL states exactly."""
+    return {
+        "ingest_order_messages": BRONZE_ORDERS,
+        "build_fact_orders": FACT_ORDERS,
+        "build_fact_order_items": FACT_ORDER_ITEMS,
+        "expectation_metrics": EXPECTATION_METRICS,
+        "sales_summary": SALES_SUMMARY,
+        "sales_kpis": SALES_KPIS,
+        "active_customers": ACTIVE_CUSTOMERS,
+        "daily_sales": DAILY_SALES,
+        "best_selling_items": BEST_SELLING_ITEMS,
+        "orders_by_weekday": ORDERS_BY_WEEKDAY,
+        "peak_hours": PEAK_HOURS,
+        "revenue_by_order_type": REVENUE_BY_ORDER_TYPE,
+        "revenue_by_category": REVENUE_BY_CATEGORY,
+        "review_volume": REVIEW_VOLUME,
+        "average_rating": AVERAGE_RATING,
+        "restaurant_city": RESTAURANT_CITY,
+        "review_sentiment_counts": REVIEW_SENTIMENT_COUNTS,
+        "sentiment_trend": SENTIMENT_TREND,
+        "rating_distribution": RATING_DISTRIBUTION,
+        "issue_categories": ISSUE_CATEGORIES,
+        "recent_reviews": RECENT_REVIEWS,
+        "restaurant_reviews": RESTAURANT_REVIEWS,
+        "customer_360": CUSTOMER_360,
+        "customers_at_risk": CUSTOMERS_AT_RISK,
+        "apply_customer_changes": APPLY_CUSTOMER_CHANGES,
+        "refresh_log": REFRESH_LOG,
+        "build_dim_restaurants": DIM_RESTAURANTS,
+        "build_dim_menu_items": DIM_MENU_ITEMS,
+        "update_where": INVOICE_UPDATE_WHERE,
+        "delete_where": INVOICE_DELETE_WHERE,
+        "category_sales": CATEGORY_SALES,
+        "replicate_rows": REPLICATE_ROWS,
+        "add_columns": ADD_COLUMNS,
+        "position_column": POSITION_COLUMN,
+        "start_history": WHOLE_INVOICES,
+        "optimized_write": WHOLE_INVOICES,
+        "zorder": WHOLE_INVOICES,
+        "cluster_by": WHOLE_INVOICES,
+    }
