@@ -1,43 +1,34 @@
-"""JSON field access with exact type rules, built on Spark's variant type.
+"""JSON parsing with exact type rules.
 
-A message is parsed once with ``try_parse_json`` into a variant; fields are
-then read by path without re-parsing the text. ``schema_of_variant`` tells
-the JSON type of a field, which lets a text price (``"45.50"``) be told
-apart from a number (``45.50``) even though both would cast to 45.5.
+Messages are parsed once with ``try_parse_json`` into Spark's variant type:
+the parse validates the whole text (a truncated or junk message gives NULL),
+and fields are then read by path without re-parsing. ``schema_of_variant``
+of a scalar field tells a number from text, so a price written as text
+(``"45.50"``) can be refused even though it would cast to 45.5.
+
+Item arrays are parsed with ``from_json`` into a declared element type: a
+lone object reads as a one-element array, a non-object element makes the
+whole array NULL, and a field of the wrong JSON type is NULL on its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+ANY_OBJECTS = T.ArrayType(T.StructType([]))
 NUMERIC_PREFIXES = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of a JSON object; NULL for invalid UTF-8, bad JSON or non-objects."""
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
+    """Variant of a JSON object; NULL for invalid UTF-8, bad JSON or other JSON types.
 
-def parse_array_of_objects(text: Column) -> Column:
-    """``array<variant>`` of JSON objects; a lone object counts as one element.
-
-    NULL when the text is not JSON, is another JSON type, or the array holds
-    anything but objects. An empty array gives an empty array.
+    Valid JSON whose first character is ``{`` is an object, so the type test
+    needs no walk over the parsed value.
     """
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    all_objects = F.forall(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return (
-        F.when(kind.startswith("OBJECT"), F.array(v))
-        .when(kind.startswith("ARRAY") & all_objects, arr)
-    )
-
-
-def field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    valid = F.when(F.is_valid_utf8(text), text)
+    return F.when(F.ltrim(valid).startswith("{"), F.try_parse_json(valid))
 
 
 def text_field(v: Column, name: str) -> Column:
@@ -45,25 +36,31 @@ def text_field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def is_json_number(x: Column) -> Column:
-    kind = F.schema_of_variant(x)
-    cond = F.lit(False)
-    for p in NUMERIC_PREFIXES:
-        cond = cond | kind.startswith(p)
-    return cond
-
-
 def number_field(v: Column, name: str, spark_type: str) -> Column:
     """A JSON number cast to ``spark_type``; NULL for text, absent or null values.
 
     The cast rounds half up to the type's scale and gives NULL on overflow.
     """
-    x = field(v, name)
-    return F.when(is_json_number(x), F.try_variant_get(x, "$", spark_type))
+    x = F.try_variant_get(v, f"$.{name}", "variant")
+    kind = F.schema_of_variant(x)
+    is_number = F.lit(False)
+    for p in NUMERIC_PREFIXES:
+        is_number = is_number | kind.startswith(p)
+    return F.when(is_number, F.try_variant_get(x, "$", spark_type))
 
 
-def integer_field(v: Column, name: str) -> Column:
-    """A JSON integer as INT; fractions, text and overflow give NULL."""
-    x = field(v, name)
-    return F.when(F.schema_of_variant(x).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                  F.try_variant_get(x, "$", "int"))
+def parse_objects(text: Column, element: str | T.StructType | None = None) -> Column:
+    """Array of objects (a lone object counts as one element).
+
+    NULL when the text is not JSON, is another JSON type, or the array holds
+    anything but objects. An empty array gives an empty array. Without
+    ``element`` the objects are only validated, not materialized.
+    """
+    if element is None:
+        schema = ANY_OBJECTS
+    elif isinstance(element, str):
+        schema = T.ArrayType(T._parse_datatype_string(element))
+    else:
+        schema = T.ArrayType(element)
+    arr = F.from_json(text, schema)
+    return F.when(~F.exists(arr, lambda e: e.isNull()), arr)

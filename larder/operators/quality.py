@@ -20,8 +20,18 @@ def all_pass(rules: Mapping[str, Column]) -> Column:
 
 
 def expect_or_drop(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Keep the rows for which every rule is true; one ``filter`` node."""
-    return df.filter(all_pass(rules))
+    """Keep the rows for which every rule is true.
+
+    The verdict is computed next to the row's values and carried through a
+    one-row ``inline`` generator before the filter. A plain ``filter`` would
+    be pushed below the projection that derives the values, so every rule
+    would re-run the parsing behind its column (one full JSON parse per rule);
+    behind the generator each value is computed once per row.
+    """
+    verdict = all_pass(rules).alias("_passed")
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns], verdict)
+    return (df.select(F.inline(F.array(row)))
+            .filter(F.col("_passed")).drop("_passed"))
 
 
 def expectation_metrics(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -16,24 +16,25 @@ BRONZE_COLUMNS = ("order_id", "order_timestamp", "restaurant_id", "customer_id",
 def decode_orders(messages: DataFrame) -> DataFrame:
     """One bronze order row per message, in the nine-field order shape.
 
-    The value is parsed once as UTF-8 JSON. When it is not a JSON object every
-    column is NULL. Text columns take a string field as is and any other JSON
-    value as its JSON text; ``total_amount`` takes only JSON numbers. The key,
+    The value is parsed once as UTF-8 JSON into a variant. When it is not a
+    JSON object every column is NULL. Text columns take a string
+    field as is and any other JSON value as its JSON text; ``total_amount``
+    takes only JSON numbers. The key,
     topic metadata and any other fields are dropped. The plan is a single
     projection, so it runs in the scan's stage with no shuffle, in batch and
     in streams alike.
     """
-    v = J.parse_object(F.col("value").cast("string"))
-    return messages.select(v.alias("_v")).select(
-        J.text_field(F.col("_v"), "order_id").alias("order_id"),
-        J.text_field(F.col("_v"), "timestamp").alias("order_timestamp"),
-        J.text_field(F.col("_v"), "restaurant_id").alias("restaurant_id"),
-        J.text_field(F.col("_v"), "customer_id").alias("customer_id"),
-        J.text_field(F.col("_v"), "order_type").alias("order_type"),
-        J.text_field(F.col("_v"), "items").alias("items"),
-        J.number_field(F.col("_v"), "total_amount", "double").alias("total_amount"),
-        J.text_field(F.col("_v"), "payment_method").alias("payment_method"),
-        J.text_field(F.col("_v"), "order_status").alias("order_status"),
+    v = F.col("_v")
+    return messages.select(J.parse_object(F.col("value").cast("string")).alias("_v")).select(
+        J.text_field(v, "order_id").alias("order_id"),
+        J.text_field(v, "timestamp").alias("order_timestamp"),
+        J.text_field(v, "restaurant_id").alias("restaurant_id"),
+        J.text_field(v, "customer_id").alias("customer_id"),
+        J.text_field(v, "order_type").alias("order_type"),
+        J.text_field(v, "items").alias("items"),
+        J.number_field(v, "total_amount", "double").alias("total_amount"),
+        J.text_field(v, "payment_method").alias("payment_method"),
+        J.text_field(v, "order_status").alias("order_status"),
     )
 
 

@@ -16,7 +16,7 @@ from larder.operators.quality import expectation_metrics as rule_metrics
 from larder.plans import bronze, dashboard, gold, silver
 from larder.session import new_work_dir
 from larder.sources.files import persist
-from larder.sources.tables import read_source
+from larder.sources.tables import read_source, spread
 
 RANGE_START = dt.date(2025, 4, 1)
 RANGE_END = dt.date(2025, 9, 30)
@@ -25,7 +25,7 @@ FEATURED_RESTAURANT = "REST-QAS-001"
 
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze.decode_orders(read_source(spark, folder, "order_messages"))
+    return bronze.decode_orders(spread(read_source(spark, folder, "order_messages")))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def shape_orders(bronze: DataFrame) -> DataFrame:
         "restaurant_id",
         "customer_id",
         "order_type",
-        F.size(J.parse_array_of_objects(F.col("items"))).cast("int").alias("item_count"),
+        F.size(J.parse_objects(F.col("items"))).cast("int").alias("item_count"),
         to_money(F.col("total_amount")).alias("total_amount"),
         "payment_method",
         "order_status",
@@ -66,6 +66,12 @@ def fact_orders(bronze: DataFrame) -> DataFrame:
     return expect_or_drop(shape_orders(bronze), order_rules())
 
 
+# One element of an order's item array. Prices are read as JSON numbers and
+# rounded half up to cents from their shortest decimal form.
+ITEM_SCHEMA = ("item_id STRING, name STRING, category STRING, quantity INT, "
+               "unit_price DOUBLE, subtotal DOUBLE")
+
+
 def item_rules() -> dict[str, Column]:
     c = F.col
     return {
@@ -85,20 +91,19 @@ def shape_order_items(bronze: DataFrame) -> DataFrame:
         if dict(bronze.dtypes)["order_timestamp"] == "string" else F.col("order_timestamp")
     lines = bronze.select(
         "order_id", "restaurant_id", ts.alias("order_timestamp"),
-        F.explode(J.parse_array_of_objects(F.col("items"))).alias("_e"),
+        F.explode(J.parse_objects(F.col("items"), ITEM_SCHEMA)).alias("_e"),
     )
-    e = F.col("_e")
     return lines.select(
         "order_id",
-        J.text_field(e, "item_id").alias("item_id"),
+        F.col("_e.item_id").alias("item_id"),
         "restaurant_id",
         "order_timestamp",
         utc_date(F.col("order_timestamp")).alias("order_date"),
-        J.text_field(e, "name").alias("item_name"),
-        J.text_field(e, "category").alias("category"),
-        J.integer_field(e, "quantity").alias("quantity"),
-        J.number_field(e, "unit_price", "decimal(10,2)").alias("unit_price"),
-        J.number_field(e, "subtotal", "decimal(10,2)").alias("subtotal"),
+        F.col("_e.name").alias("item_name"),
+        F.col("_e.category").alias("category"),
+        F.col("_e.quantity").alias("quantity"),
+        to_money(F.col("_e.unit_price")).alias("unit_price"),
+        to_money(F.col("_e.subtotal")).alias("subtotal"),
     )
 
 

@@ -45,3 +45,16 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one task per core for CPU-heavy work on a scan with few splits.
+
+    A small table stored in few row groups is read by few tasks; parsing it
+    then leaves cores idle. Large inputs already have many splits and pass
+    through untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
