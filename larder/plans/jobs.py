@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.quality import expectation_metrics as rule_metrics
 from larder.plans import bronze, dashboard, gold, silver
-from larder.session import new_work_dir
+from larder.session import ensure_checkpoint_dir, new_work_dir
 from larder.sources.files import persist
 from larder.sources.tables import read_source, spread
 
@@ -99,7 +99,14 @@ def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    bronze_df = bronze_orders(spark, folder)
+    """Customer profile mart from raw messages.
+
+    The decoded messages feed four aggregates; they are checkpointed to the
+    shared folder once, so each message is parsed once and a lost executor
+    never forces a re-read of the topic.
+    """
+    ensure_checkpoint_dir(spark)
+    bronze_df = bronze_orders(spark, folder).checkpoint()
     profiles = gold.customer_360(
         read_source(spark, folder, "customers"), read_source(spark, folder, "restaurants"),
         silver.fact_orders(bronze_df), silver.fact_order_items(bronze_df),
@@ -303,3 +310,49 @@ def partitioned_order_write(spark: SparkSession, folder: str,
 def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     from larder.plans.pipeline import run_all_layers as run
     return run(spark, folder, new_work_dir(spark, "warehouse"))
+
+
+# --- additional views of the order topic ------------------------------------
+
+def message_delivery_quality(spark: SparkSession, folder: str,
+                             late_after_minutes: int = 60) -> DataFrame:
+    """Per topic partition: messages, redeliveries, undecodable and late messages.
+
+    A redelivery is a message whose key and value bytes equal an earlier
+    offset's in the same partition; a late message reached the broker more
+    than ``late_after_minutes`` after its order time. Redeliveries are found
+    with one aggregate per (partition, key, value digest) group, never by
+    pairing messages; the SHA-256 digest keeps the shuffle narrow.
+    """
+    from larder.functions.time import parse_iso_timestamp
+    msgs = spread(read_source(spark, folder, "order_messages"))
+    orders = msgs.select("topic", "partition", "key", "value", "timestamp",
+                         F.col("value").cast("string").alias("_s"))
+    parsed = orders.select(
+        "topic", "partition", "key", "value", "timestamp",
+        F.try_parse_json(F.when(F.is_valid_utf8("_s"), F.col("_s"))).alias("_v"))
+    order_time = parse_iso_timestamp(F.try_variant_get("_v", "$.timestamp", "string"))
+    flagged = parsed.select(
+        "topic", "partition", "key", F.sha2(F.col("value"), 256).alias("value_digest"),
+        F.col("_v").isNull().alias("undecodable"),
+        (F.col("timestamp") > order_time + F.expr(f"INTERVAL {late_after_minutes} MINUTES"))
+        .alias("late"))
+    copies = flagged.groupBy("topic", "partition", "key", "value_digest").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("undecodable").alias("bad"),
+        F.count_if("late").alias("late"))
+    return copies.groupBy("topic", "partition").agg(
+        F.sum("n").cast("bigint").alias("messages"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("redeliveries"),
+        F.sum("bad").cast("bigint").alias("undecodable"),
+        F.sum("late").cast("bigint").alias("late"))
+
+
+def restaurant_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant and order date: distinct orders, revenue and mean order value."""
+    from larder.functions.money import mean_half_up
+    agg = fact_orders(spark, folder).groupBy("restaurant_id", "order_date").agg(
+        F.countDistinct("order_id").cast("bigint").alias("orders"),
+        F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_n"))
+    return agg.select("restaurant_id", "order_date", "orders",
+                      F.col("_sum").cast("decimal(18,2)").alias("revenue"),
+                      mean_half_up(F.col("_sum"), F.col("_n")).alias("avg_order_value"))

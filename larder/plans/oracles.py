@@ -431,4 +431,33 @@ def oracle_queries() -> dict[str, str]:
         "optimized_write": WHOLE_INVOICES,
         "zorder": WHOLE_INVOICES,
         "cluster_by": WHOLE_INVOICES,
+        "restaurant_daily_sales": RESTAURANT_DAILY_SALES,
+        "message_delivery_quality": MESSAGE_DELIVERY_QUALITY,
     }
+
+
+RESTAURANT_DAILY_SALES = f"""
+SELECT restaurant_id, order_date, count(DISTINCT order_id)::BIGINT AS orders,
+       sum(total_amount)::DECIMAL(18,2) AS revenue,
+       {_mean_half_up('sum(total_amount)', 'count(total_amount)')} AS avg_order_value
+FROM ({FACT_ORDERS}) GROUP BY restaurant_id, order_date
+"""
+
+MESSAGE_DELIVERY_QUALITY = f"""
+WITH m AS (
+  SELECT topic, "partition", key, value, "timestamp",
+         TRY(decode(value)) AS s FROM order_messages),
+p AS (
+  SELECT *, CASE WHEN json_valid(s) THEN s::JSON END AS j FROM m),
+f AS (
+  SELECT topic, "partition", key, value, j IS NULL AS undecodable,
+         "timestamp" > {PARSED_TS.replace('order_timestamp', "(j->>'timestamp')")}
+           + INTERVAL 60 MINUTE AS late
+  FROM p),
+g AS (
+  SELECT topic, "partition", key, value, count(*) AS n, count_if(undecodable) AS bad,
+         count_if(late) AS late FROM f GROUP BY ALL)
+SELECT topic, "partition", sum(n)::BIGINT AS messages, sum(n - 1)::BIGINT AS redeliveries,
+       sum(bad)::BIGINT AS undecodable, sum(late)::BIGINT AS late
+FROM g GROUP BY topic, "partition"
+"""
