@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.time import utc_date
 from larder.operators.changes import last_change_per_key
 from larder.operators.joins import bounded_broadcast
 from larder.plans import bronze, silver
 from larder.plans.gold import sales_summary
+from larder.session import ensure_checkpoint_dir
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -69,41 +71,79 @@ def hourly_volume(facts: DataFrame) -> DataFrame:
              F.col("_rev").cast("decimal(18,2)").alias("revenue"))
 
 
+def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str],
+                      partition_col: str) -> None:
+    """Replace rows of ``batch``'s keys in a partitioned table, touching only its partitions.
+
+    The stored rows of the partitions the batch touches are read (partition
+    pruning), rows whose key the batch carries are replaced, and the result
+    is checkpointed to the shared folder before a dynamic partition
+    overwrite, so the write never reads the files it replaces. Applying the
+    same batch twice gives the same table.
+    """
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    touched = batch.select(partition_col).distinct()
+    try:
+        stored = spark.read.parquet(target).select(*batch.columns)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        stored = None
+    if stored is None:
+        merged = batch
+    else:
+        kept = (stored.join(bounded_broadcast(touched, 100_000), partition_col, "left_semi")
+                .join(batch.select(*keys), list(keys), "left_anti"))
+        merged = kept.unionByName(batch)
+    merged = merged.checkpoint()
+    (merged.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
+
+
 def live_order_volume(messages: DataFrame, target: str, checkpoint: str,
                       trigger: dict | None = None) -> None:
     """Keep per-restaurant hourly volume current as messages arrive, late ones included.
 
     The aggregation state is keyed by restaurant and hour and has no
-    watermark, so a message counts however late it comes. Each batch's
-    complete result replaces the table, which makes a replayed batch
-    harmless.
+    watermark, so a message counts however late it comes. Each micro-batch
+    emits only the windows it changed (update mode), and those rows replace
+    their predecessors in a table partitioned by window date; a replayed
+    batch writes the same values again.
     """
     counts = hourly_volume(silver.fact_orders(bronze.decode_orders(messages)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        dated = batch.withColumn("window_date", utc_date(F.col("window_start")))
+        upsert_partitions(dated, target, ["restaurant_id", "window_start"], "window_date")
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (counts.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
 
 
+def read_live_volume(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(
+        "restaurant_id", "window_start", "window_end", "orders", "revenue")
+
+
 class ReplicaUpkeep:
     """Keep a keyed replica current from a change stream, batch by batch.
 
     The state table holds, per key, the position of the last applied change,
-    whether that change removed the key, and the row values. A batch reduces
-    its changes to the last one per key, merges them with the state by
-    position (the higher position wins, so a late update cannot revive a key
-    deleted later) and writes the next state to a folder named after the
-    batch id, then records the batch as committed. A replayed batch id is
-    skipped, and a restart resumes from the stream's checkpoint.
+    whether that change removed the key, and the row values; it is
+    partitioned into ``buckets`` by a hash of the key. A batch reduces its
+    changes to the last one per key and merges them with the stored state of
+    the buckets it touches only: the higher position wins, so a late update
+    cannot revive a key deleted later, and re-applying a batch changes
+    nothing. Batch ids are recorded once applied, so a replayed id is skipped,
+    and a restart resumes from the stream's checkpoint.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  order: Sequence[str], value_cols: Sequence[str], op_col: str = "operation",
-                 delete_op: int = 1, before_image_op: int = 3) -> None:
+                 delete_op: int = 1, before_image_op: int = 3, buckets: int = 64) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
@@ -112,9 +152,15 @@ class ReplicaUpkeep:
         self.op_col = op_col
         self.delete_op = delete_op
         self.before_image_op = before_image_op
+        self.buckets = buckets
+
+    @property
+    def state_path(self) -> str:
+        return f"{self.root}/state"
 
-    def _state_path(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch={batch_id}"
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)) \
+            .cast("int")
 
     def _committed(self) -> list[int]:
         try:
@@ -129,7 +175,7 @@ class ReplicaUpkeep:
         self.spark.createDataFrame([(batch_id,)], "b BIGINT").select(F.col("b").alias("batch")) \
             .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/b={batch_id}")
 
-    def _position(self) -> F.Column:
+    def _position(self) -> Column:
         return F.struct(*[F.col(c) for c in self.order])
 
     def initialize(self, snapshot: DataFrame, changes_schema: DataFrame) -> None:
@@ -142,31 +188,36 @@ class ReplicaUpkeep:
             return
         types = dict(changes_schema.dtypes)
         pos_type = "struct<" + ",".join(f"{c}:{types[c]}" for c in self.order) + ">"
-        null_pos = F.lit(None).cast(pos_type)
-        state = snapshot.select(*self.keys, *self.values, null_pos.alias("_pos"),
-                                F.lit(False).alias("_deleted"))
-        state.write.mode("overwrite").parquet(self._state_path(-1))
+        state = snapshot.select(*self.keys, *self.values,
+                                F.lit(None).cast(pos_type).alias("_pos"),
+                                F.lit(False).alias("_deleted"), self._bucket().alias("_bucket"))
+        state.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket") \
+            .parquet(self.state_path)
         self._commit(-1)
 
     def current_state(self) -> DataFrame:
-        last = self._committed()[-1]
-        return self.spark.read.parquet(self._state_path(last)).drop("batch")
+        return self.spark.read.parquet(self.state_path)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self._committed():
             return
-        prev = self.current_state()
         last = last_change_per_key(batch, self.keys, self.order,
                                    F.col(self.op_col) == self.before_image_op)
         incoming = last.select(*self.keys, *self.values, self._position().alias("_pos"),
-                               (F.col(self.op_col) == self.delete_op).alias("_deleted"))
-        both = prev.unionByName(incoming)
-        packed = F.struct(F.col("_pos").alias("_pos"), F.col("_deleted"),
-                          *[F.col(c) for c in self.values])
-        merged = both.groupBy(*self.keys).agg(F.max(packed).alias("_s")).select(
+                               (F.col(self.op_col) == self.delete_op).alias("_deleted"),
+                               self._bucket().alias("_bucket"))
+        touched = incoming.select("_bucket").distinct()
+        stored = self.current_state().join(F.broadcast(touched), "_bucket", "left_semi")
+        packed = F.struct(F.col("_pos"), F.col("_deleted"), *[F.col(c) for c in self.values])
+        merged = stored.unionByName(incoming).groupBy(*self.keys, "_bucket").agg(
+            F.max(packed).alias("_s")).select(
             *self.keys, *[F.col(f"_s.{c}").alias(c) for c in self.values],
-            F.col("_s._pos").alias("_pos"), F.col("_s._deleted").alias("_deleted"))
-        merged.write.mode("overwrite").parquet(self._state_path(batch_id))
+            F.col("_s._pos").alias("_pos"), F.col("_s._deleted").alias("_deleted"), "_bucket")
+        ensure_checkpoint_dir(self.spark)
+        merged = merged.checkpoint()
+        (merged.repartition("_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
+         .parquet(self.state_path))
         self._commit(batch_id)
 
     def run(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None) -> None:

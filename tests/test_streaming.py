@@ -41,7 +41,7 @@ def test_live_volume_equals_batch_and_survives_restart(spark, tmp_path):
     target, ck = str(tmp_path / "live"), str(tmp_path / "ck")
     streams.live_order_volume(stream, target, ck)
     streams.live_order_volume(stream, target, ck)
-    got = spark.read.parquet(target)
+    got = streams.read_live_volume(spark, target)
     want = streams.hourly_volume(silver.fact_orders(bronze.decode_orders(msgs)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
