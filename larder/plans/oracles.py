@@ -432,6 +432,10 @@ def oracle_queries() -> dict[str, str]:
         "zorder": WHOLE_INVOICES,
         "cluster_by": WHOLE_INVOICES,
         "restaurant_daily_sales": RESTAURANT_DAILY_SALES,
+        "backfill_order_history": BACKFILL_ORDER_HISTORY,
+        "export_orders_csv": HISTORICAL_ORDERS,
+        "partitioned_order_write": FACT_ORDERS,
+        "nest_order_lines": NEST_ORDER_LINES,
         "message_delivery_quality": MESSAGE_DELIVERY_QUALITY,
     }
 
@@ -461,3 +465,26 @@ SELECT topic, "partition", sum(n)::BIGINT AS messages, sum(n - 1)::BIGINT AS red
        sum(bad)::BIGINT AS undecodable, sum(late)::BIGINT AS late
 FROM g GROUP BY topic, "partition"
 """
+
+
+BACKFILL_ORDER_HISTORY = f"""
+SELECT 'history' AS source, order_id, order_timestamp, restaurant_id, customer_id, order_type,
+       items, total_amount, payment_method, order_status
+FROM historical_orders
+UNION ALL
+SELECT 'live', order_id, {PARSED_TS}, restaurant_id, customer_id, order_type, items,
+       {_money('total_amount')}, payment_method, order_status
+FROM ({BRONZE_ORDERS})
+"""
+
+HISTORICAL_ORDERS = "SELECT * FROM historical_orders"
+
+NEST_ORDER_LINES = f"""
+SELECT order_id,
+       to_json(list({{'item_id': item_id, 'name': item_name, 'category': category,
+                      'quantity': quantity, 'unit_price': unit_price, 'subtotal': subtotal}}
+                    ORDER BY item_id, item_name, category, quantity, unit_price, subtotal))
+         AS items,
+       count(*)::INTEGER AS item_count, sum(subtotal)::DECIMAL(18,2) AS total_amount
+FROM ({FACT_ORDER_ITEMS}) GROUP BY order_id
+"""
