@@ -1,6 +1,5 @@
 """Row changes, merges, change feeds and schema rules on small hand-made tables."""
 
-import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
