@@ -46,9 +46,19 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- ingestion and silver -------------------------------------------------
 
+def _warehouse(spark: SparkSession, folder: str):
+    from larder.plans.pipeline import Warehouse
+    return Warehouse(spark, folder, new_work_dir(spark, "warehouse"))
+
+
 def ingest_order_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every message of the order topic into the bronze order shape."""
-    return bronze_orders(spark, folder)
+    """Stream every message of the order topic into the bronze orders table.
+
+    The stream starts from the earliest data, appends through a checkpointed
+    file sink (each message lands once, a restart resumes) and the written
+    table is returned.
+    """
+    return _warehouse(spark, folder).ingest()
 
 
 def backfill_order_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,11 +68,13 @@ def backfill_order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_orders(spark, folder)
+    """Ingest the topic, then stream new bronze rows into validated fact orders."""
+    return _warehouse(spark, folder).fact_orders()
 
 
 def build_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_order_items(spark, folder)
+    """Ingest the topic, then stream new bronze rows into validated order lines."""
+    return _warehouse(spark, folder).fact_order_items()
 
 
 def classify_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +85,8 @@ def classify_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_reviews(spark, folder)
+    """Score each review once, store the raw analysis, then keep valid fact reviews."""
+    return _warehouse(spark, folder).fact_reviews()
 
 
 def build_dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,57 @@ from larder.streaming.sources import file_stream
 REVIEW_ANALYSIS_SCHEMA = SCHEMAS["reviews"] + ", analysis_json STRING"
 
 
+class Warehouse:
+    """The pipeline's tables under one folder, each kept current by its own stream."""
+
+    def __init__(self, spark: SparkSession, source_folder: str, warehouse: str,
+                 trigger: dict | None = None) -> None:
+        self.spark = spark
+        self.source = source_folder
+        self.root = warehouse.rstrip("/")
+        self.trigger = trigger
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _ck(self, table: str) -> str:
+        return f"{self.root}/_checkpoints/{table}"
+
+    def ingest(self) -> DataFrame:
+        """Append new topic messages to ``bronze_orders``, decoded."""
+        streams.ingest_messages(file_stream(self.spark, self.source, "order_messages"),
+                                self.path("bronze_orders"), self._ck("bronze_orders"),
+                                self.trigger)
+        return self.spark.read.parquet(self.path("bronze_orders"))
+
+    def fact_orders(self) -> DataFrame:
+        self.ingest()
+        streams.stream_fact_orders(self.spark, self.path("bronze_orders"),
+                                   self.path("fact_orders"), self._ck("fact_orders"),
+                                   self.trigger, self.path("fact_order_rule_counts"))
+        return self.spark.read.parquet(self.path("fact_orders")).select(
+            *silver.FACT_ORDER_COLUMNS)
+
+    def fact_order_items(self) -> DataFrame:
+        self.ingest()
+        streams.stream_fact_order_items(self.spark, self.path("bronze_orders"),
+                                        self.path("fact_order_items"),
+                                        self._ck("fact_order_items"), self.trigger)
+        return self.spark.read.parquet(self.path("fact_order_items"))
+
+    def fact_reviews(self) -> DataFrame:
+        """Score new reviews once (raw output stored first), then parse and validate."""
+        streams.run_append(file_stream(self.spark, self.source, "reviews"),
+                           self.path("review_analysis"), self._ck("review_analysis"),
+                           silver.keyword_scorer, self.trigger)
+        analysed = self.spark.readStream.schema(REVIEW_ANALYSIS_SCHEMA).parquet(
+            self.path("review_analysis"))
+        streams.run_append(analysed, self.path("fact_reviews"), self._ck("fact_reviews"),
+                           silver.fact_reviews, self.trigger)
+        return self.spark.read.parquet(self.path("fact_reviews")).select(
+            *silver.FACT_REVIEW_COLUMNS)
+
+
 def run_all_layers(spark: SparkSession, source_folder: str, warehouse: str,
                    trigger: dict | None = None) -> DataFrame:
     """Run ingestion, facts and marts; return each written table's row count."""
@@ -28,7 +79,7 @@ def run_all_layers(spark: SparkSession, source_folder: str, warehouse: str,
     streams.ingest_messages(file_stream(spark, source_folder, "order_messages"),
                             f"{wh}/bronze_orders", f"{ck}/bronze_orders", trigger)
     streams.stream_fact_orders(spark, f"{wh}/bronze_orders", f"{wh}/fact_orders",
-                               f"{ck}/fact_orders", trigger)
+                               f"{ck}/fact_orders", trigger, f"{wh}/fact_order_rule_counts")
     streams.stream_fact_order_items(spark, f"{wh}/bronze_orders", f"{wh}/fact_order_items",
                                     f"{ck}/fact_order_items", trigger)
     # The scorer's raw output is stored before it is parsed, so a restart

@@ -7,14 +7,17 @@ resumes from the last committed batch and each input row lands once.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from larder.functions.time import utc_date
 from larder.operators.changes import last_change_per_key
 from larder.operators.joins import bounded_broadcast
+from larder.operators.quality import expect_or_drop
 from larder.plans import bronze, silver
 from larder.plans.gold import sales_summary
 from larder.session import ensure_checkpoint_dir
@@ -42,11 +45,63 @@ def ingest_messages(messages: DataFrame, bronze_path: str, checkpoint: str,
     run_append(messages, bronze_path, checkpoint, bronze.decode_orders, trigger)
 
 
+class RuleCounts(StreamingQueryListener):
+    """Sums the observed rule counts of every micro-batch of one query."""
+
+    def __init__(self, name: str) -> None:
+        self.name = name
+        self.totals: dict[str, int] = {}
+        self.finished = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        row = event.progress.observedMetrics.get(self.name)
+        if row is not None:
+            for k, v in row.asDict().items():
+                self.totals[k] = self.totals.get(k, 0) + int(v or 0)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.finished.set()
+
+
 def stream_fact_orders(spark: SparkSession, bronze_path: str, target: str, checkpoint: str,
-                       trigger: dict | None = None) -> None:
-    """Read only new bronze rows and append validated fact orders."""
+                       trigger: dict | None = None,
+                       metrics_path: str | None = None) -> dict[str, tuple[int, int]]:
+    """Read only new bronze rows and append validated fact orders.
+
+    Each micro-batch also counts the rows passing each rule with
+    ``observe`` (computed in the same pass as the facts); the counts of this
+    run are returned per rule as ``(passed, failed)`` and, with
+    ``metrics_path``, appended there as one row per rule.
+    """
+    rules = silver.order_rules()
     src = spark.readStream.schema(_bronze_schema()).parquet(bronze_path)
-    run_append(src, target, checkpoint, silver.fact_orders, trigger)
+    shaped = silver.shape_orders(src)
+    observed = shaped.observe(
+        "order_rules", F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.coalesce(r, F.lit(False))).alias(n) for n, r in rules.items()])
+    listener = RuleCounts("order_rules")
+    spark.streams.addListener(listener)
+    try:
+        run_append(observed, target, checkpoint,
+                   lambda df: expect_or_drop(df, rules), trigger)
+        # Listener events arrive in order after the query returns; the
+        # termination event comes last.
+        listener.finished.wait(timeout=120)
+    finally:
+        spark.streams.removeListener(listener)
+    rows = listener.totals.get("_rows", 0)
+    counts = {n: (listener.totals.get(n, 0), rows - listener.totals.get(n, 0)) for n in rules}
+    if metrics_path:
+        spark.createDataFrame([(n, p, f) for n, (p, f) in counts.items()],
+                              "rule STRING, passed BIGINT, failed BIGINT") \
+            .coalesce(1).write.mode("append").parquet(metrics_path)
+    return counts
 
 
 def stream_fact_order_items(spark: SparkSession, bronze_path: str, target: str,

@@ -6,8 +6,8 @@ import pytest
 
 from larder.plans import jobs, tables
 
-PIPELINE_JOBS = ["ingest_order_messages", "build_fact_orders", "build_fact_order_items",
-                 "build_fact_reviews", "expectation_metrics", "sales_kpis",
+PIPELINE_JOBS = ["bronze_orders", "fact_orders", "fact_order_items",
+                 "fact_reviews", "expectation_metrics", "sales_kpis",
                  "best_selling_items", "peak_hours", "recent_reviews", "issue_categories",
                  "approx_order_value_quantiles", "nest_order_lines", "restaurant_daily_sales"]
 
@@ -39,6 +39,6 @@ def test_category_sales_pushes_filters_to_scan(spark, sf001):
 
 
 def test_fact_rules_run_after_the_parse_not_inside_the_scan(spark, sf001):
-    text = plan_text(jobs.build_fact_orders(spark, sf001))
+    text = plan_text(jobs.fact_orders(spark, sf001))
     assert "Generate inline" in text
     assert text.count("try_parse_json") + text.count("parseJson") <= 1

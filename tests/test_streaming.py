@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from larder.operators.quality import expectation_metrics
 from larder.plans import bronze, gold, silver
 from larder.plans.pipeline import run_all_layers
 from larder.sources.tables import SCHEMAS, read_source
@@ -26,6 +27,13 @@ def test_run_all_layers_twice_changes_nothing(spark, tmp_path):
     assert first["bronze_orders"] == msgs.count()
     assert first["fact_orders"] == silver.fact_orders(bronze.decode_orders(msgs)).count()
     assert first["restaurant_reviews"] == read_source(spark, small_dir(), "restaurants").count()
+    streamed = spark.read.parquet(str(tmp_path / "wh" / "fact_order_rule_counts"))
+    batch = expectation_metrics(silver.shape_orders(bronze.decode_orders(msgs)),
+                                silver.order_rules())
+    first_run = streamed.groupBy("rule").agg(F.max("passed").alias("passed"),
+                                             F.max("failed").alias("failed"))
+    assert sorted(map(tuple, first_run.collect())) == sorted(map(tuple, batch.collect()))
+    assert streamed.filter("passed + failed = 0").count() == len(silver.order_rules())
 
 
 def replay(spark, tmp_path, files):
