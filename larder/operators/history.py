@@ -354,14 +354,21 @@ class VersionedTable:
         when no row is left).
         """
         stored = self._stored_schema(schema)
-        out = {}
         drop_ids = drop.select(*ID_COLS)
+        out = {f: [f] for f in folders}
+        if not folders:
+            return out
+        # One job finds the folders that hold dropped rows.
+        scan = self.spark.read.schema(stored).parquet(*folders).select(
+            *ID_COLS, F.col("_metadata.file_path").alias("_file"))
+        hit_dirs = {r["d"].removeprefix("file:") for r in
+                    scan.join(drop_ids, ID_COLS, "left_semi")
+                    .select(F.regexp_extract("_file", r"^(.*)/[^/]*$", 1).alias("d"))
+                    .distinct().collect()}
         for folder in folders:
-            rows = self._read_folders([folder], stored)
-            hit = rows.join(drop_ids, ID_COLS, "left_semi").limit(1).count()
-            if not hit:
-                out[folder] = [folder]
+            if folder.rstrip("/").removeprefix("file:") not in hit_dirs:
                 continue
+            rows = self._read_folders([folder], stored)
             kept = rows.join(drop_ids, ID_COLS, "left_anti")
             out[folder] = self._write_partitioned(kept, version)
         return out
