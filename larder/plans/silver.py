@@ -6,8 +6,11 @@ shuffle, so the same function serves a batch read and a stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions import json as J
 from larder.functions.money import to_money
@@ -146,6 +149,28 @@ def keyword_scorer(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("analysis_json", F.to_json(F.struct(*parts)))
 
 
+def model_scorer(reviews: DataFrame,
+                 score_texts: Callable[[list[str | None]], list[str | None]]) -> DataFrame:
+    """Add ``analysis_json`` from a caller's model, called on Arrow batches of texts.
+
+    ``score_texts`` receives the review texts of one batch and returns one
+    JSON analysis per text (sentiment, four flags and four reasons), or any
+    text at all: unparseable output simply fails the review rules later. The
+    model runs inside ``mapInPandas`` tasks, so each executor scores its own
+    partitions and no text passes through the driver. Store the result before
+    parsing it, so that each review is scored once.
+    """
+    out_schema = T.StructType(list(reviews.schema.fields) + [
+        T.StructField("analysis_json", T.StringType())])
+
+    def score(batches):
+        for pdf in batches:
+            texts = pdf["review_text"].where(pdf["review_text"].notna(), None).tolist()
+            yield pdf.assign(analysis_json=score_texts(texts))
+
+    return reviews.mapInPandas(score, out_schema)
+
+
 ANALYSIS_SCHEMA = ("sentiment STRING, " + ", ".join(
     f"issue_{i} STRING, issue_{i}_reason STRING" for i in ISSUES))
 

@@ -212,3 +212,24 @@ def test_broken_scorer_output_is_dropped(spark):
          ("V-2", None, None, "R", "x", 4, None, '{"sentiment": "Positive"}')],
         SCHEMAS["reviews"] + ", analysis_json STRING")
     assert silver.fact_reviews(scored).count() == 0
+
+
+def test_model_scorer_runs_a_callers_model_per_batch(spark):
+    # Made-up reviews and a made-up model that only looks at the text length.
+    reviews = spark.createDataFrame(
+        [("V-1", None, None, "R", "short", 5, None), ("V-2", None, None, "R", None, 2, None)],
+        SCHEMAS["reviews"])
+
+    def fake_model(texts):
+        out = []
+        for t in texts:
+            body = {"sentiment": "positive" if t else "negative"}
+            for issue in silver.ISSUES:
+                body[f"issue_{issue}"] = False
+                body[f"issue_{issue}_reason"] = ""
+            out.append(json.dumps(body))
+        return out
+
+    facts = silver.fact_reviews(silver.model_scorer(reviews, fake_model))
+    assert {r["review_id"]: r["sentiment"] for r in facts.collect()} == {
+        "V-1": "positive", "V-2": "negative"}
