@@ -298,12 +298,16 @@ def snapshot_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 # --- files ----------------------------------------------------------------
 
 def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export historical orders as sorted CSV with a header, then read it back."""
+    """Export historical orders as one sorted CSV file with a header, then read it back.
+
+    The history is a bounded backlog, so the export is a single file with a
+    single header line.
+    """
     from larder.sources.files import scan_csv, write_csv
     from larder.sources.tables import SCHEMAS
     path = new_work_dir(spark, "historical_orders_csv")
     write_csv(read_source(spark, folder, "historical_orders"), path,
-              ["order_timestamp", "order_id"])
+              ["order_timestamp", "order_id"], single_file=True)
     return scan_csv(spark, path, SCHEMAS["historical_orders"])
 
 

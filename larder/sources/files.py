@@ -44,15 +44,21 @@ def persist(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
         df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """One sorted CSV data set with a header line.
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (),
+              single_file: bool = False) -> None:
+    """A sorted CSV data set with a header line.
 
     Fields with commas, quotes or line breaks are quoted and quotes doubled;
     NULL is an empty field and an empty string is ``""``. A global sort is a
-    range-partitioned shuffle, so part files are written in parallel and
-    concatenate in order.
+    range-partitioned shuffle, so part files are written in parallel, each
+    with its header, and concatenate in order. ``single_file`` writes one file
+    with one header instead: the range partitioning still runs in parallel,
+    but one task sorts the ranges in turn and writes them, so keep it for
+    bounded exports.
     """
     out = df.orderBy(*order_by) if order_by else df
+    if single_file:
+        out = out.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
