@@ -23,11 +23,15 @@ class Warehouse:
     """The pipeline's tables under one folder, each kept current by its own stream."""
 
     def __init__(self, spark: SparkSession, source_folder: str, warehouse: str,
-                 trigger: dict | None = None) -> None:
+                 trigger: dict | None = None, messages: DataFrame | None = None) -> None:
+        """``messages`` is the order topic as a stream (for example
+        ``streaming.sources.kafka_messages``); by default the topic's files in
+        ``source_folder`` are streamed."""
         self.spark = spark
         self.source = source_folder
         self.root = warehouse.rstrip("/")
         self.trigger = trigger
+        self.messages = messages
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -37,8 +41,10 @@ class Warehouse:
 
     def ingest(self) -> DataFrame:
         """Append new topic messages to ``bronze_orders``, decoded."""
-        streams.ingest_messages(file_stream(self.spark, self.source, "order_messages"),
-                                self.path("bronze_orders"), self._ck("bronze_orders"),
+        topic = self.messages
+        if topic is None:
+            topic = file_stream(self.spark, self.source, "order_messages")
+        streams.ingest_messages(topic, self.path("bronze_orders"), self._ck("bronze_orders"),
                                 self.trigger)
         return self.spark.read.parquet(self.path("bronze_orders"))
 
