@@ -77,38 +77,23 @@ class Warehouse:
 
 
 def run_all_layers(spark: SparkSession, source_folder: str, warehouse: str,
-                   trigger: dict | None = None) -> DataFrame:
-    """Run ingestion, facts and marts; return each written table's row count."""
-    wh = warehouse.rstrip("/")
-    ck = f"{wh}/_checkpoints"
-
-    streams.ingest_messages(file_stream(spark, source_folder, "order_messages"),
-                            f"{wh}/bronze_orders", f"{ck}/bronze_orders", trigger)
-    streams.stream_fact_orders(spark, f"{wh}/bronze_orders", f"{wh}/fact_orders",
-                               f"{ck}/fact_orders", trigger, f"{wh}/fact_order_rule_counts")
-    streams.stream_fact_order_items(spark, f"{wh}/bronze_orders", f"{wh}/fact_order_items",
-                                    f"{ck}/fact_order_items", trigger)
-    # The scorer's raw output is stored before it is parsed, so a restart
-    # never scores a review twice.
-    streams.run_append(file_stream(spark, source_folder, "reviews"), f"{wh}/review_analysis",
-                       f"{ck}/review_analysis", silver.keyword_scorer, trigger)
-    analysed = spark.readStream.schema(REVIEW_ANALYSIS_SCHEMA).parquet(f"{wh}/review_analysis")
-    streams.run_append(analysed, f"{wh}/fact_reviews", f"{ck}/fact_reviews",
-                       silver.fact_reviews, trigger)
-
-    facts = spark.read.parquet(f"{wh}/fact_orders")
-    items = spark.read.parquet(f"{wh}/fact_order_items")
-    reviews = spark.read.parquet(f"{wh}/fact_reviews")
+                   trigger: dict | None = None, messages: DataFrame | None = None) -> DataFrame:
+    """Run ingestion, facts and marts in order; return each written table's row count."""
+    wh = Warehouse(spark, source_folder, warehouse, trigger, messages)
+    wh.ingest()
+    facts = wh.fact_orders()
+    items = wh.fact_order_items()
+    reviews = wh.fact_reviews()
     restaurants = read_source(spark, source_folder, "restaurants")
-    persist(gold.sales_summary(facts).repartition("order_date"), f"{wh}/sales_summary",
+    persist(gold.sales_summary(facts).repartition("order_date"), wh.path("sales_summary"),
             ["order_date"])
     persist(gold.customer_360(read_source(spark, source_folder, "customers"), restaurants,
                               facts, items, read_source(spark, source_folder, "reviews")),
-            f"{wh}/customer_360")
-    persist(gold.restaurant_reviews(restaurants, reviews), f"{wh}/restaurant_reviews")
+            wh.path("customer_360"))
+    persist(gold.restaurant_reviews(restaurants, reviews), wh.path("restaurant_reviews"))
 
     tables = ["bronze_orders", "fact_orders", "fact_order_items", "fact_reviews",
               "sales_summary", "customer_360", "restaurant_reviews"]
-    counts = [(t, spark.read.parquet(f"{wh}/{t}").count()) for t in tables]
+    counts = [(t, spark.read.parquet(wh.path(t)).count()) for t in tables]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT").select(
         "table_name", F.col("row_count").cast("bigint"))
