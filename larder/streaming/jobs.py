@@ -163,14 +163,16 @@ def live_order_volume(messages: DataFrame, target: str, checkpoint: str,
     The aggregation state is keyed by restaurant and hour and has no
     watermark, so a message counts however late it comes. Each micro-batch
     emits only the windows it changed (update mode), and those rows replace
-    their predecessors in a table partitioned by window date; a replayed
-    batch writes the same values again.
+    their predecessors in a table partitioned by window month, so a batch
+    rewrites only the months it touched; a replayed batch writes the same
+    values again.
     """
     counts = hourly_volume(silver.fact_orders(bronze.decode_orders(messages)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("window_date", utc_date(F.col("window_start")))
-        upsert_partitions(dated, target, ["restaurant_id", "window_start"], "window_date")
+        dated = batch.withColumn("window_month",
+                                 F.trunc(utc_date(F.col("window_start")), "month"))
+        upsert_partitions(dated, target, ["restaurant_id", "window_start"], "window_month")
 
     query = (counts.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)

@@ -17,8 +17,13 @@ MAX_OFFSETS_PER_TRIGGER = 50_000
 
 
 def kafka_options(bootstrap: str, topic: str, jaas_config: str | None = None,
-                  max_offsets: int = MAX_OFFSETS_PER_TRIGGER) -> dict[str, str]:
-    """Options for one Kafka-protocol topic: earliest offsets, bounded batches, no data loss."""
+                  max_offsets: int = MAX_OFFSETS_PER_TRIGGER,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Options for one Kafka-protocol topic: earliest offsets, bounded batches, no data loss.
+
+    ``min_partitions`` splits large topic partitions over more Spark tasks,
+    so decoding uses every core even when the topic has few partitions.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap,
         "subscribe": topic,
@@ -26,6 +31,8 @@ def kafka_options(bootstrap: str, topic: str, jaas_config: str | None = None,
         "maxOffsetsPerTrigger": str(max_offsets),
         "failOnDataLoss": "true",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     if jaas_config:
         opts.update({"kafka.security.protocol": "SASL_SSL",
                      "kafka.sasl.mechanism": "PLAIN",
