@@ -55,3 +55,9 @@ def is_weekend(d: Column) -> Column:
 
 def utc_month_start(ts: Column) -> Column:
     return F.trunc(utc_date(ts), "month")
+
+
+def shift_days(ts: Column, days: Column | int) -> Column:
+    """A timestamp moved by whole days (negative moves back)."""
+    d = F.lit(days) if isinstance(days, int) else days
+    return ts + F.make_dt_interval(days=d)

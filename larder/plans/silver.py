@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from larder.functions import json as J
 from larder.functions.money import to_money
-from larder.functions.text import has_any_word, letter_words
+from larder.functions.text import has_any_word, letter_words, review_prompt
 from larder.functions.time import is_weekend, parse_iso_timestamp, utc_date, utc_hour, weekday_name
 from larder.operators.quality import expect_or_drop
 
@@ -151,9 +151,10 @@ def keyword_scorer(reviews: DataFrame) -> DataFrame:
 
 def model_scorer(reviews: DataFrame,
                  score_texts: Callable[[list[str | None]], list[str | None]]) -> DataFrame:
-    """Add ``analysis_json`` from a caller's model, called on Arrow batches of texts.
+    """Add ``analysis_json`` from a caller's model, called on Arrow batches of prompts.
 
-    ``score_texts`` receives the review texts of one batch and returns one
+    ``score_texts`` receives the prompts (``review_prompt`` of each review
+    text, NULL for NULL text) of one batch and returns one
     JSON analysis per text (sentiment, four flags and four reasons), or any
     text at all: unparseable output simply fails the review rules later. The
     model runs inside ``mapInPandas`` tasks, so each executor scores its own
@@ -165,10 +166,12 @@ def model_scorer(reviews: DataFrame,
 
     def score(batches):
         for pdf in batches:
-            texts = pdf["review_text"].where(pdf["review_text"].notna(), None).tolist()
-            yield pdf.assign(analysis_json=score_texts(texts))
+            prompts = pdf.pop("_prompt")
+            yield pdf.assign(analysis_json=score_texts(prompts.where(prompts.notna(), None)
+                                                       .tolist()))
 
-    return reviews.mapInPandas(score, out_schema)
+    prompted = reviews.withColumn("_prompt", review_prompt(F.col("review_text")))
+    return prompted.mapInPandas(score, out_schema)
 
 
 ANALYSIS_SCHEMA = ("sentiment STRING, " + ", ".join(
