@@ -16,6 +16,9 @@ from larder.functions.money import mean_half_up
 from larder.operators.joins import bounded_broadcast
 
 ORDER_TYPES = ["dine_in", "takeaway", "delivery"]
+SALES_SUMMARY_COLUMNS = ["order_date", "total_orders", "total_revenue", "avg_order_value",
+                         "unique_customers", "unique_restaurants", "dine_in_orders",
+                         "takeaway_orders", "delivery_orders"]
 
 
 def sales_summary(facts: DataFrame) -> DataFrame:

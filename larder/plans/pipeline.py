@@ -76,6 +76,30 @@ class Warehouse:
             *silver.FACT_REVIEW_COLUMNS)
 
 
+    def refresh_sales_summary(self) -> DataFrame:
+        """Bring the daily sales mart up to date from the fact rows added since last time.
+
+        A stream over the fact orders table hands each micro-batch of new
+        rows to ``refresh_dates``, which recomputes only the dates those rows
+        touch from the whole fact table; other dates keep their files. The
+        first run builds every date.
+        """
+        facts_path = self.path("fact_orders")
+        schema = self.spark.read.parquet(facts_path).schema
+        new_rows = self.spark.readStream.schema(schema).parquet(facts_path)
+
+        def refresh(batch: DataFrame, batch_id: int) -> None:
+            streams.refresh_dates(self.path("sales_summary"),
+                                  self.spark.read.parquet(facts_path), batch)
+
+        query = (new_rows.writeStream.foreachBatch(refresh)
+                 .option("checkpointLocation", self._ck("sales_summary"))
+                 .trigger(**(self.trigger or {"availableNow": True})).start())
+        query.awaitTermination()
+        return self.spark.read.parquet(self.path("sales_summary")).select(
+            *gold.SALES_SUMMARY_COLUMNS)
+
+
 def run_all_layers(spark: SparkSession, source_folder: str, warehouse: str,
                    trigger: dict | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Run ingestion, facts and marts in order; return each written table's row count."""
