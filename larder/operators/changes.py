@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import DEFAULT_BROADCAST_ROWS
@@ -55,54 +55,34 @@ def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str],
     row are inserted. NULL keys never match. Two source rows matching one
     target row make the whole result fail when it is computed.
 
-    A source of at most ``broadcast_rows`` rows is broadcast, so the target is
-    read without a shuffle; a larger source is merged through one full outer
-    join on the key.
+    The source is first reduced to one row per key with its row count (a
+    partial aggregate, so a hot key costs one row per task). Target rows then
+    take their update through a left join on the key: broadcast when the
+    source has at most ``broadcast_rows`` rows, otherwise a shuffle join that
+    adaptive execution can split when one key holds a large share of the
+    target. Unmatched source rows, copies included, are found with an anti
+    join against the target's distinct keys.
     """
     on = list(on)
-    src = conform_by_name(source, target.schema)
-    per_key = Window.partitionBy(*on)
-    counted = src.withColumn("_n", F.count(F.lit(1)).over(per_key))
-    n = src.limit(broadcast_rows + 1).count()
-    if n <= broadcast_rows:
-        return _merge_broadcast(target, counted, on)
-    return _merge_shuffle(target, counted, on)
-
-
-def _checked(counted_value: Column) -> Column:
-    return F.when(F.col("_n") > 1, F.raise_error(F.lit(DUPLICATE_MATCH))).otherwise(counted_value)
-
-
-def _merge_broadcast(target: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
     cols = target.columns
-    src_b = F.broadcast(counted)
-    src_keys = F.broadcast(counted.select(*on).distinct())
-    untouched = target.join(src_keys, on, "left_anti").select(*cols)
-    matched = target.select(*on).join(src_b, on, "inner").select(
-        *[_checked(F.col(c)).alias(c) if c not in on else F.col(c) for c in cols])
-    hit_keys = target.select(*on).join(src_keys, on, "left_semi").distinct()
-    inserted = counted.join(F.broadcast(hit_keys), on, "left_anti").select(*cols)
-    return untouched.unionByName(matched).unionByName(inserted)
-
-
-def _merge_shuffle(target: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
-    cols = target.columns
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_t"))
-    s = counted.select(*[F.col(c).alias(f"_s_{c}") for c in cols], "_n",
-                       F.lit(True).alias("_s"))
-    cond = None
-    for k in on:
-        eq = F.col(f"_t_{k}") == F.col(f"_s_{k}")
-        cond = eq if cond is None else cond & eq
-    joined = t.join(s, cond, "full_outer")
-    both = F.col("_t").isNotNull() & F.col("_s").isNotNull()
-    out = []
-    for c in cols:
-        value = (F.when(both, _checked(F.col(f"_s_{c}")))
-                 .when(F.col("_t").isNotNull(), F.col(f"_t_{c}"))
-                 .otherwise(F.col(f"_s_{c}")))
-        out.append(value.alias(c))
-    return joined.select(*out)
+    src = conform_by_name(source, target.schema)
+    values = [c for c in cols if c not in on]
+    per_key = src.groupBy(*on).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.first(F.struct(*[F.col(c) for c in values]), ignorenulls=False).alias("_s"))
+    small = src.limit(broadcast_rows + 1).count() <= broadcast_rows
+    if small:
+        per_key = F.broadcast(per_key)
+    joined = target.join(per_key, on, "left")
+    matched = F.col("_n").isNotNull()
+    updated = joined.select(*[
+        F.col(c) if c in on else
+        F.when(matched & (F.col("_n") > 1), F.raise_error(F.lit(DUPLICATE_MATCH)))
+        .when(matched, F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c)
+        for c in cols])
+    target_keys = target.select(*on).distinct()
+    inserted = src.join(target_keys, on, "left_anti").select(*cols)
+    return updated.unionByName(inserted)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -140,10 +140,16 @@ def z_value(df: DataFrame, cols: Sequence[str]) -> Column:
 
 
 def cluster(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
-    """Range-partition rows on their Z-order key into ``files`` sorted partitions."""
+    """Range-partition rows on their Z-order key into ``files`` sorted partitions.
+
+    A hash of the whole row breaks ties in the range key, so a key value that
+    holds a large share of the rows is spread over several files instead of
+    landing in one task.
+    """
     z = z_value(df, cols)
-    keyed = df.withColumn("_z", z)
-    return keyed.repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
+    keyed = df.withColumn("_z", z).withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    return (keyed.repartitionByRange(files, "_z", "_tie").sortWithinPartitions("_z", "_tie")
+            .drop("_z", "_tie"))
 
 
 def zorder(table: VersionedTable, cols: Sequence[str], at: dt.datetime,

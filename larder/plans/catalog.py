@@ -12,20 +12,24 @@ LINE_FIELDS = ["item_id", "name", "category", "quantity", "unit_price", "subtota
 
 
 def nest_order_lines(lines: DataFrame) -> DataFrame:
-    """Pack flat order lines into one JSON order per order id.
+    """Pack flat order lines into one JSON order per order id, repeated lines kept.
 
-    The lines of one order are collected by a single aggregate; an order's
-    line count is bounded by the size of a basket, never by the table.
+    Identical copies of a line (a redelivered order) are first folded into
+    one row with a count by a partial aggregate, so the shuffle and the
+    per-order buffer hold distinct lines only, however many copies arrive;
+    the copies are laid back out with ``array_repeat`` when the JSON is built.
     """
     line = F.struct(F.col("item_id"), F.col("item_name").alias("name"), F.col("category"),
                     F.col("quantity"), F.col("unit_price"), F.col("subtotal"))
-    agg = lines.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(line)).alias("_items"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("subtotal").alias("_total"))
-    return agg.select("order_id", F.to_json("_items").alias("items"),
-                      F.col("_n").cast("int").alias("item_count"),
-                      F.col("_total").cast("decimal(18,2)").alias("total_amount"))
+    copies = lines.groupBy("order_id", line.alias("line")).agg(F.count(F.lit(1)).alias("n"))
+    per_order = copies.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("line", "n"))).alias("_runs"),
+        F.sum("n").alias("_n"),
+        F.sum(F.col("line.subtotal") * F.col("n")).alias("_total"))
+    items = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["line"], r["n"].cast("int"))))
+    return per_order.select("order_id", F.to_json(items).alias("items"),
+                            F.col("_n").cast("int").alias("item_count"),
+                            F.col("_total").cast("decimal(18,2)").alias("total_amount"))
 
 
 def expand_price_list(restaurants: DataFrame, base_menu: DataFrame,
