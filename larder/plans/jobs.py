@@ -313,14 +313,19 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def partitioned_order_write(spark: SparkSession, folder: str,
                             split: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """Fact orders as a date-partitioned table: overwrite earlier dates, append later ones."""
-    from larder.sources.files import write_parquet
+    """Fact orders as a date-partitioned table: overwrite earlier dates, append later ones.
+
+    Rows are rebalanced by date before each write, so every date folder gets
+    few files and a date holding a large share of the rows is split over
+    several tasks.
+    """
+    from larder.operators.layout import write_optimized
     facts = fact_orders(spark, folder)
     path = new_work_dir(spark, "fact_orders_by_date")
     before = facts.filter(F.col("order_date") < F.lit(split))
     after = facts.filter(F.col("order_date") >= F.lit(split))
-    write_parquet(before.repartition("order_date"), path, "overwrite", ["order_date"])
-    write_parquet(after.repartition("order_date"), path, "append", ["order_date"])
+    write_optimized(before, path, ["order_date"], "overwrite")
+    write_optimized(after, path, ["order_date"], "append")
     return spark.read.parquet(path).select(*silver.FACT_ORDER_COLUMNS)
 
 

@@ -50,7 +50,7 @@ def read_jdbc_hashed(spark: SparkSession, url: str, table: str, split_column: st
 def snapshot_tables(spark: SparkSession, read: Callable[[str], DataFrame],
                     tables: Mapping[str, str], target: str,
                     partitions: int | None = None) -> DataFrame:
-    """Copy each source table into ``target/<name>``, spread by its split column.
+    """Copy each source table into ``target/<name>``, spread evenly over tasks.
 
     Returns one row per table with its row count and the number of files
     written. The snapshot time is taken once, before the first read, and
@@ -60,7 +60,7 @@ def snapshot_tables(spark: SparkSession, read: Callable[[str], DataFrame],
     taken_at = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
     out = []
     for name, split in tables.items():
-        df = read(name).repartition(n, split)
+        df = read(name).repartition(n)
         df.withColumn("_snapshot_at", F.lit(taken_at)).write.mode("overwrite") \
             .parquet(f"{target}/{name}")
         written = spark.read.parquet(f"{target}/{name}")
