@@ -57,6 +57,13 @@ def utc_month_start(ts: Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def utc_period_start(ts: Column, grain: str = "month") -> Column:
+    """First UTC day of the ``day``, ``week``, ``month``, ``quarter`` or ``year`` holding ``ts``."""
+    if grain == "day":
+        return utc_date(ts)
+    return F.trunc(utc_date(ts), grain)
+
+
 def shift_days(ts: Column, days: Column | int) -> Column:
     """A timestamp moved by whole days (negative moves back)."""
     d = F.lit(days) if isinstance(days, int) else days

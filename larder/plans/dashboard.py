@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import mean_half_up
-from larder.functions.time import utc_month_start
+from larder.functions.time import utc_period_start
 from larder.operators.joins import bounded_broadcast
 from larder.plans.silver import ISSUES
 
@@ -70,6 +70,19 @@ def peak_hours(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         F.countDistinct("order_id").cast("bigint").alias("orders"))
 
 
+def peak_hours_grid(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct orders per weekday (rows) and UTC hour (columns ``h00`` to ``h23``).
+
+    The hour values are fixed, so the pivot needs no extra job to find them;
+    missing cells are 0.
+    """
+    per_cell = peak_hours(facts, start, end)
+    grid = per_cell.groupBy("day_of_week").pivot("order_hour", list(range(24))).agg(
+        F.first("orders"))
+    return grid.select("day_of_week", *[F.coalesce(F.col(str(h)), F.lit(0)).cast("bigint")
+                                        .alias(f"h{h:02d}") for h in range(24)])
+
+
 def revenue_by_order_type(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return in_range(facts, start, end).groupBy("order_type").agg(
         F.sum("total_amount").cast("decimal(18,2)").alias("revenue"),
@@ -116,9 +129,11 @@ def rated(reviews: DataFrame) -> DataFrame:
     return reviews.filter(F.col("rating") >= 0)
 
 
-def review_volume(reviews: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+def review_volume(reviews: DataFrame, restaurants: DataFrame, name: RestaurantName,
+                  grain: str = "month") -> DataFrame:
+    """Reviews per period (UTC), the period named by its first day."""
     r = for_restaurants(rated(reviews), restaurants, name)
-    return r.groupBy(utc_month_start(F.col("review_timestamp")).alias("month")).agg(
+    return r.groupBy(utc_period_start(F.col("review_timestamp"), grain).alias(grain)).agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"))
 
 
@@ -140,10 +155,12 @@ def review_sentiment_counts(fact_reviews: DataFrame, restaurants: DataFrame,
                    for s in ("positive", "neutral", "negative")])
 
 
-def sentiment_trend(fact_reviews: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+def sentiment_trend(fact_reviews: DataFrame, restaurants: DataFrame, name: RestaurantName,
+                    grain: str = "month") -> DataFrame:
+    """Reviews per period (UTC) and sentiment."""
     r = for_restaurants(fact_reviews, restaurants, name)
-    return r.groupBy(utc_month_start(F.col("review_timestamp")).alias("month"), "sentiment") \
-        .agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    period = utc_period_start(F.col("review_timestamp"), grain).alias(grain)
+    return r.groupBy(period, "sentiment").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
 
 
 def rating_distribution(reviews: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:

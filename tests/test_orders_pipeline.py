@@ -233,3 +233,14 @@ def test_model_scorer_runs_a_callers_model_per_batch(spark):
     facts = silver.fact_reviews(silver.model_scorer(reviews, fake_model))
     assert {r["review_id"]: r["sentiment"] for r in facts.collect()} == {
         "V-1": "positive", "V-2": "negative"}
+
+
+def test_peak_hours_grid_has_every_hour(spark):
+    from larder.plans.dashboard import peak_hours_grid
+    values = [order("A", ts="2025-05-05T09:10:00Z"), order("B", ts="2025-05-05T09:50:00Z"),
+              order("C", ts="2025-05-06T23:00:00Z")]
+    grid = {r["day_of_week"]: r for r in peak_hours_grid(
+        facts_of(spark, values), dt.date(2025, 5, 1), dt.date(2025, 5, 31)).collect()}
+    assert grid["Monday"]["h09"] == 2 and grid["Monday"]["h10"] == 0
+    assert grid["Tuesday"]["h23"] == 1
+    assert len(grid["Monday"]) == 25
