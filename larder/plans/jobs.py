@@ -12,11 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.money import mean_half_up
+from larder.functions.time import parse_iso_timestamp
+from larder.operators.changes import apply_changes
+from larder.operators.layout import write_optimized
 from larder.operators.quality import expectation_metrics as rule_metrics
-from larder.plans import bronze, dashboard, gold, silver
+from larder.plans import bronze, dashboard, events, gold, pipeline, reshape, silver
 from larder.session import ensure_checkpoint_dir, new_work_dir
-from larder.sources.files import persist
-from larder.sources.tables import read_source, spread
+from larder.sources.files import persist, scan_csv, write_csv
+from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
+from larder.sources.tables import SCHEMAS, read_source, spread
 
 RANGE_START = dt.date(2025, 4, 1)
 RANGE_END = dt.date(2025, 9, 30)
@@ -47,8 +52,7 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingestion and silver -------------------------------------------------
 
 def _warehouse(spark: SparkSession, folder: str):
-    from larder.plans.pipeline import Warehouse
-    return Warehouse(spark, folder, new_work_dir(spark, "warehouse"))
+    return pipeline.Warehouse(spark, folder, new_work_dir(spark, "warehouse"))
 
 
 def ingest_order_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +223,7 @@ def recent_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_log(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.plans.events import refresh_log as latest
-    return latest(read_source(spark, folder, "flow_events"), 10)
+    return events.refresh_log(read_source(spark, folder, "flow_events"), 10)
 
 
 # --- estimates ------------------------------------------------------------
@@ -252,20 +255,17 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str,
 # --- reshaping ------------------------------------------------------------
 
 def nest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.plans.catalog import nest_order_lines as nest
-    return nest(fact_order_items(spark, folder))
+    return reshape.nest_order_lines(fact_order_items(spark, folder))
 
 
 def expand_price_list(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.plans.catalog import expand_price_list as expand
     menu = read_source(spark, folder, "menu_items")
     base = menu.filter(F.col("restaurant_id") == FEATURED_RESTAURANT)
-    return expand(read_source(spark, folder, "restaurants"), base)
+    return reshape.expand_price_list(read_source(spark, folder, "restaurants"), base)
 
 
 def sample_weighted_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.plans.catalog import sample_weighted_reviews as sample
-    return sample(read_source(spark, folder, "historical_orders"))
+    return reshape.sample_weighted_reviews(read_source(spark, folder, "historical_orders"))
 
 
 # --- replicas -------------------------------------------------------------
@@ -276,7 +276,6 @@ CHANGE_ORDER = ["start_lsn", "seqval", "operation"]
 
 def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The customer replica after applying every change row to the snapshot."""
-    from larder.operators.changes import apply_changes
     current = apply_changes(read_source(spark, folder, "customers"),
                             read_source(spark, folder, "customer_cdc"),
                             ["customer_id"], CHANGE_ORDER)
@@ -289,7 +288,6 @@ def snapshot_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     The source here is the tables' Parquet export; ``larder.sources.jdbc``
     reads the same tables from the operational database.
     """
-    from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
     out = new_work_dir(spark, "snapshot")
     return snapshot_tables(spark, lambda name: read_source(spark, folder, name),
                            SNAPSHOT_TABLES, out)
@@ -303,8 +301,6 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     The history is a bounded backlog, so the export is a single file with a
     single header line.
     """
-    from larder.sources.files import scan_csv, write_csv
-    from larder.sources.tables import SCHEMAS
     path = new_work_dir(spark, "historical_orders_csv")
     write_csv(read_source(spark, folder, "historical_orders"), path,
               ["order_timestamp", "order_id"], single_file=True)
@@ -319,7 +315,6 @@ def partitioned_order_write(spark: SparkSession, folder: str,
     few files and a date holding a large share of the rows is split over
     several tasks.
     """
-    from larder.operators.layout import write_optimized
     facts = fact_orders(spark, folder)
     path = new_work_dir(spark, "fact_orders_by_date")
     before = facts.filter(F.col("order_date") < F.lit(split))
@@ -330,8 +325,7 @@ def partitioned_order_write(spark: SparkSession, folder: str,
 
 
 def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.plans.pipeline import run_all_layers as run
-    return run(spark, folder, new_work_dir(spark, "warehouse"))
+    return pipeline.run_all_layers(spark, folder, new_work_dir(spark, "warehouse"))
 
 
 # --- additional views of the order topic ------------------------------------
@@ -346,7 +340,6 @@ def message_delivery_quality(spark: SparkSession, folder: str,
     with one aggregate per (partition, key, value digest) group, never by
     pairing messages; the SHA-256 digest keeps the shuffle narrow.
     """
-    from larder.functions.time import parse_iso_timestamp
     msgs = spread(read_source(spark, folder, "order_messages"))
     orders = msgs.select("topic", "partition", "key", "value", "timestamp",
                          F.col("value").cast("string").alias("_s"))
@@ -371,7 +364,6 @@ def message_delivery_quality(spark: SparkSession, folder: str,
 
 def restaurant_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per restaurant and order date: distinct orders, revenue and mean order value."""
-    from larder.functions.money import mean_half_up
     agg = fact_orders(spark, folder).groupBy("restaurant_id", "order_date").agg(
         F.countDistinct("order_id").cast("bigint").alias("orders"),
         F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_n"))
