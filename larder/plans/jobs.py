@@ -66,9 +66,8 @@ def ingest_order_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_order_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Historical and live orders in one typed bronze table."""
-    return bronze.backfill_orders(read_source(spark, folder, "historical_orders"),
-                                  bronze_orders(spark, folder))
+    """Historical and live orders streamed once into one typed bronze table."""
+    return _warehouse(spark, folder).backfill()
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import gold, silver
+from larder.plans import bronze, gold, silver
 from larder.sources.files import persist
 from larder.sources.tables import SCHEMAS, read_source
 from larder.streaming import jobs as streams
@@ -48,6 +48,21 @@ class Warehouse:
                                 self.trigger)
         return self.spark.read.parquet(self.path("bronze_orders"))
 
+    def backfill(self) -> DataFrame:
+        """Historical and live orders in one typed bronze table, each loaded once.
+
+        One streaming query unions the history table (read with its declared
+        schema) and the live bronze rows and appends to ``orders_typed``; its
+        checkpoint makes the history load happen once and a rerun add nothing.
+        """
+        self.ingest()
+        history = file_stream(self.spark, self.source, "historical_orders")
+        live = self.spark.readStream.schema(streams.BRONZE_SCHEMA).parquet(
+            self.path("bronze_orders"))
+        streams.run_append(bronze.backfill_orders(history, live), self.path("orders_typed"),
+                           self._ck("orders_typed"), trigger=self.trigger)
+        return self.spark.read.parquet(self.path("orders_typed"))
+
     def fact_orders(self) -> DataFrame:
         self.ingest()
         streams.stream_fact_orders(self.spark, self.path("bronze_orders"),

@@ -80,7 +80,7 @@ def stream_fact_orders(spark: SparkSession, bronze_path: str, target: str, check
     ``metrics_path``, appended there as one row per rule.
     """
     rules = silver.order_rules()
-    src = spark.readStream.schema(_bronze_schema()).parquet(bronze_path)
+    src = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     shaped = silver.shape_orders(src)
     observed = shaped.observe(
         "order_rules", F.count(F.lit(1)).alias("_rows"),
@@ -106,14 +106,13 @@ def stream_fact_orders(spark: SparkSession, bronze_path: str, target: str, check
 
 def stream_fact_order_items(spark: SparkSession, bronze_path: str, target: str,
                             checkpoint: str, trigger: dict | None = None) -> None:
-    src = spark.readStream.schema(_bronze_schema()).parquet(bronze_path)
+    src = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     run_append(src, target, checkpoint, silver.fact_order_items, trigger)
 
 
-def _bronze_schema() -> str:
-    return ("order_id STRING, order_timestamp STRING, restaurant_id STRING, "
-            "customer_id STRING, order_type STRING, items STRING, total_amount DOUBLE, "
-            "payment_method STRING, order_status STRING")
+BRONZE_SCHEMA = ("order_id STRING, order_timestamp STRING, restaurant_id STRING, "
+                 "customer_id STRING, order_type STRING, items STRING, total_amount DOUBLE, "
+                 "payment_method STRING, order_status STRING")
 
 
 def hourly_volume(facts: DataFrame) -> DataFrame:

@@ -72,3 +72,13 @@ def test_refresh_touches_only_new_dates_and_is_idempotent(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     after = {r["order_date"]: r for r in got.collect()}
     assert all(after[d] == r for d, r in before.items())
+
+
+def test_backfill_loads_history_once(spark, tmp_path):
+    from larder.plans.pipeline import Warehouse
+    wh = Warehouse(spark, small_dir(), str(tmp_path / "wh"))
+    first = wh.backfill().count()
+    again = wh.backfill().count()
+    history = read_source(spark, small_dir(), "historical_orders").count()
+    messages = read_source(spark, small_dir(), "order_messages").count()
+    assert first == again == history + messages
