@@ -93,11 +93,15 @@ def build_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.dim_restaurants(read_source(spark, folder, "restaurants"))
+    """Publish the typed restaurant dimension table."""
+    dim = silver.dim_restaurants(read_source(spark, folder, "restaurants"))
+    return persist(dim, new_work_dir(spark, "dim_restaurants"))
 
 
 def build_dim_menu_items(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.dim_menu_items(read_source(spark, folder, "menu_items"))
+    """Publish the typed menu dimension table, keyed by restaurant and item."""
+    dim = silver.dim_menu_items(read_source(spark, folder, "menu_items"))
+    return persist(dim, new_work_dir(spark, "dim_menu_items"))
 
 
 def expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
