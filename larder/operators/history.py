@@ -40,7 +40,7 @@ MIN_RETENTION_HOURS = 168
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("at", T.TimestampType()),
+    T.StructField("at_micros", T.LongType()),
     T.StructField("operation", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("schema_json", T.StringType()),
@@ -78,6 +78,18 @@ def partition_value(folder: str) -> str:
     return unquote(tail.split("=", 1)[1]) if tail.startswith("_part=") else ""
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _to_micros(at: dt.datetime) -> int:
+    """Epoch microseconds; the log stores instants as numbers so no time zone applies."""
+    return (_utc(at) - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def _from_micros(micros: int) -> dt.datetime:
+    return EPOCH + dt.timedelta(microseconds=int(micros))
+
+
 def _utc(at: dt.datetime) -> dt.datetime:
     if at.tzinfo is None:
         return at.replace(tzinfo=dt.timezone.utc)
@@ -112,13 +124,13 @@ class VersionedTable:
             raise
         out = []
         for r in rows:
-            out.append(Version(int(r["version"]), _utc(r["at"]), r["operation"],
+            out.append(Version(int(r["version"]), _from_micros(r["at_micros"]), r["operation"],
                                int(r["row_count"]), r["schema_json"], list(r["row_folders"]),
                                list(r["tomb_folders"]), bool(r["expired"]), r["parent"]))
         return sorted(out, key=lambda v: v.version)
 
     def _write_log(self, v: Version) -> None:
-        row = (v.version, v.at, v.operation, v.row_count, v.schema_json, v.row_folders,
+        row = (v.version, _to_micros(v.at), v.operation, v.row_count, v.schema_json, v.row_folders,
                v.tomb_folders, v.expired, v.parent)
         (self.spark.createDataFrame([row], LOG_SCHEMA).drop("version").coalesce(1)
          .write.mode("overwrite").parquet(self._log_path(v.version)))
@@ -179,10 +191,11 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """Version, time, operation and row count, newest first."""
-        rows = [(v.version, v.at, v.operation, v.row_count) for v in self.versions()]
+        rows = [(v.version, _to_micros(v.at), v.operation, v.row_count) for v in self.versions()]
         df = self.spark.createDataFrame(
-            rows, "version BIGINT, at TIMESTAMP, operation STRING, row_count BIGINT")
-        return df.orderBy(F.desc("version"))
+            rows, "version BIGINT, at_micros BIGINT, operation STRING, row_count BIGINT")
+        return df.select("version", F.timestamp_micros("at_micros").alias("at"), "operation",
+                         "row_count").orderBy(F.desc("version"))
 
     # --- writing -------------------------------------------------------
 
