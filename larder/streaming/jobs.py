@@ -8,11 +8,12 @@ resumes from the last committed batch and each input row lands once.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from larder.functions.time import utc_date
 from larder.operators.changes import last_change_per_key
@@ -26,7 +27,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def run_append(stream: DataFrame, target: str, checkpoint: str,
-               transform: Transform | None = None, trigger: dict | None = None) -> None:
+               transform: Transform | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append ``transform(stream)`` to a Parquet table; blocks until the trigger is done.
 
     The file sink records each batch in its own commit log, so a batch
@@ -37,6 +38,7 @@ def run_append(stream: DataFrame, target: str, checkpoint: str,
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
+    return query
 
 
 def ingest_messages(messages: DataFrame, bronze_path: str, checkpoint: str,
@@ -46,12 +48,17 @@ def ingest_messages(messages: DataFrame, bronze_path: str, checkpoint: str,
 
 
 class RuleCounts(StreamingQueryListener):
-    """Sums the observed rule counts of every micro-batch of one query."""
+    """Sums the observed rule counts of every micro-batch of one query.
+
+    The observation name is unique per run, so concurrent streams in the
+    same session do not mix their counts.
+    """
 
     def __init__(self, name: str) -> None:
         self.name = name
         self.totals: dict[str, int] = {}
-        self.finished = threading.Event()
+        self.terminated: set[str] = set()
+        self.changed = threading.Condition()
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -66,7 +73,14 @@ class RuleCounts(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event) -> None:
-        self.finished.set()
+        with self.changed:
+            self.terminated.add(str(event.id))
+            self.changed.notify_all()
+
+    def wait_for(self, query_id: str, timeout: float = 120.0) -> None:
+        """Block until this query's termination (posted after its last progress) arrives."""
+        with self.changed:
+            self.changed.wait_for(lambda: query_id in self.terminated, timeout=timeout)
 
 
 def stream_fact_orders(spark: SparkSession, bronze_path: str, target: str, checkpoint: str,
@@ -82,17 +96,16 @@ def stream_fact_orders(spark: SparkSession, bronze_path: str, target: str, check
     rules = silver.order_rules()
     src = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     shaped = silver.shape_orders(src)
+    name = f"order_rules_{uuid.uuid4().hex[:12]}"
     observed = shaped.observe(
-        "order_rules", F.count(F.lit(1)).alias("_rows"),
+        name, F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.coalesce(r, F.lit(False))).alias(n) for n, r in rules.items()])
-    listener = RuleCounts("order_rules")
+    listener = RuleCounts(name)
     spark.streams.addListener(listener)
     try:
-        run_append(observed, target, checkpoint,
-                   lambda df: expect_or_drop(df, rules), trigger)
-        # Listener events arrive in order after the query returns; the
-        # termination event comes last.
-        listener.finished.wait(timeout=120)
+        query = run_append(observed, target, checkpoint,
+                           lambda df: expect_or_drop(df, rules), trigger)
+        listener.wait_for(str(query.id))
     finally:
         spark.streams.removeListener(listener)
     rows = listener.totals.get("_rows", 0)
