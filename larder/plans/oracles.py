@@ -45,9 +45,10 @@ FROM (SELECT CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT' THEN s::J
 ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
-PARSED_TS = (f"CASE WHEN regexp_matches(order_timestamp, '{ISO}') THEN TRY_CAST("
+# Parsed order time as a UTC wall-clock TIMESTAMP (no zone attached).
+PARSED_TS = (f"timezone('UTC', CASE WHEN regexp_matches(order_timestamp, '{ISO}') THEN TRY_CAST("
              f"CASE WHEN regexp_matches(order_timestamp, '{ZONE}') THEN order_timestamp "
-             f"ELSE order_timestamp || 'Z' END AS TIMESTAMPTZ) END")
+             f"ELSE order_timestamp || 'Z' END AS TIMESTAMPTZ) END)")
 
 ITEM_LIST = """
 CASE WHEN json_valid(items) THEN
@@ -61,10 +62,10 @@ END"""
 
 SHAPED_ORDERS = f"""
 SELECT order_id, ts AS order_timestamp,
-       (timezone('UTC', ts))::DATE AS order_date,
-       hour(timezone('UTC', ts))::INTEGER AS order_hour,
-       dayname(timezone('UTC', ts)) AS day_of_week,
-       dayofweek(timezone('UTC', ts)) IN (0, 6) AS is_weekend,
+       ts::DATE AS order_date,
+       hour(ts)::INTEGER AS order_hour,
+       dayname(ts) AS day_of_week,
+       dayofweek(ts) IN (0, 6) AS is_weekend,
        restaurant_id, customer_id, order_type,
        len({ITEM_LIST})::INTEGER AS item_count,
        {_money('total_amount')} AS total_amount,
@@ -90,7 +91,7 @@ FACT_ORDERS = (f"SELECT * FROM ({SHAPED_ORDERS}) WHERE "
 FACT_ORDER_ITEMS = f"""
 SELECT * FROM (
   SELECT order_id, {_etext('item_id')} AS item_id, restaurant_id, order_timestamp,
-         (timezone('UTC', order_timestamp))::DATE AS order_date,
+         order_timestamp::DATE AS order_date,
          {_etext('name')} AS item_name, {_etext('category')} AS category,
          CASE WHEN json_type(e->'quantity') IN ('UBIGINT', 'BIGINT')
               THEN TRY_CAST(e->>'quantity' AS INTEGER) END AS quantity,
@@ -250,7 +251,8 @@ ISSUE_CATEGORIES = " UNION ALL ".join(
     for i in ISSUE_WORDS)
 
 RECENT_REVIEWS = f"""
-SELECT sentiment, rank, review_id, review_timestamp, rating, review_text FROM (
+SELECT sentiment, rank, review_id, timezone('UTC', review_timestamp) AS review_timestamp,
+       rating, review_text FROM (
   SELECT *, row_number() OVER (PARTITION BY sentiment
                                ORDER BY review_timestamp DESC NULLS LAST, review_id)::INTEGER AS rank
   FROM {FACT_REVIEWS_CHOSEN} WHERE sentiment IN ('positive', 'negative'))
@@ -334,7 +336,8 @@ SELECT customer_id, name, email, phone, city, join_date FROM last WHERE operatio
 """
 
 REFRESH_LOG = """
-SELECT row_number() OVER (ORDER BY "timestamp" DESC, id)::INTEGER AS rank, "timestamp",
+SELECT row_number() OVER (ORDER BY "timestamp" DESC, id)::INTEGER AS rank,
+       timezone('UTC', "timestamp") AS "timestamp",
        json_extract_string(details, '$.flow_definition.output_dataset') AS output_dataset,
        json_extract_string(details, '$.flow_progress.status') AS status,
        json_extract(details, '$.planning_information')::VARCHAR AS planning_information
@@ -455,8 +458,8 @@ p AS (
   SELECT *, CASE WHEN json_valid(s) THEN s::JSON END AS j FROM m),
 f AS (
   SELECT topic, "partition", key, value, j IS NULL AS undecodable,
-         "timestamp" > {PARSED_TS.replace('order_timestamp', "(j->>'timestamp')")}
-           + INTERVAL 60 MINUTE AS late
+         timezone('UTC', "timestamp") >
+           {PARSED_TS.replace('order_timestamp', "(j->>'timestamp')")} + INTERVAL 60 MINUTE AS late
   FROM p),
 g AS (
   SELECT topic, "partition", key, value, count(*) AS n, count_if(undecodable) AS bad,
@@ -468,7 +471,9 @@ FROM g GROUP BY topic, "partition"
 
 
 BACKFILL_ORDER_HISTORY = f"""
-SELECT 'history' AS source, order_id, order_timestamp, restaurant_id, customer_id, order_type,
+SELECT 'history' AS source, order_id, timezone('UTC', order_timestamp) AS order_timestamp,
+       restaurant_id,
+       customer_id, order_type,
        items, total_amount, payment_method, order_status
 FROM historical_orders
 UNION ALL
@@ -477,7 +482,11 @@ SELECT 'live', order_id, {PARSED_TS}, restaurant_id, customer_id, order_type, it
 FROM ({BRONZE_ORDERS})
 """
 
-HISTORICAL_ORDERS = "SELECT * FROM historical_orders"
+HISTORICAL_ORDERS = """
+SELECT order_id, timezone('UTC', order_timestamp) AS order_timestamp, restaurant_id, customer_id,
+       order_type, items, total_amount, payment_method, order_status
+FROM historical_orders
+"""
 
 NEST_ORDER_LINES = f"""
 SELECT order_id,
