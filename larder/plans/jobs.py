@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import mean_half_up
@@ -240,19 +240,32 @@ def approx_daily_unique_customers(spark: SparkSession, folder: str,
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str,
-                                 accuracy: int = 10_000) -> DataFrame:
+                                 quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Median, 90th and 99th percentile of order value per restaurant.
 
-    ``percentile_approx`` keeps a bounded quantile summary per group and
-    returns values from the data with rank error at most ``n / accuracy``.
+    Each quantile is the value at the rank nearest to ``q * n`` (rank error
+    at most one half), read from a per-restaurant frequency table: a partial
+    aggregate folds the orders into one row per distinct amount, and the
+    cumulative window runs over those rows only. A restaurant holding a large
+    share of the orders therefore costs its number of distinct amounts, not
+    its number of orders. (``percentile_approx`` picks the rank ``ceil(q * n)``,
+    which misses the bound on small restaurants.)
     """
-    f = fact_orders(spark, folder)
-    agg = f.groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("q"))
-    return agg.select("restaurant_id", "orders",
-                      *[F.col("q")[i].cast("decimal(10,2)").alias(n)
-                        for i, n in enumerate(["p50", "p90", "p99"])])
+    freq = fact_orders(spark, folder).groupBy("restaurant_id", "total_amount").agg(
+        F.count(F.lit(1)).alias("c"))
+    by_value = Window.partitionBy("restaurant_id").orderBy("total_amount").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("restaurant_id")
+    cum = freq.select("restaurant_id", "total_amount",
+                      F.sum("c").over(by_value).alias("cum"), F.sum("c").over(whole).alias("n"))
+    names = ["p50", "p90", "p99"] if len(quantiles) == 3 else [
+        f"p{int(round(q * 100))}" for q in quantiles]
+    picks = []
+    for name, q in zip(names, quantiles):
+        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * q + 0.5)))
+        picks.append(F.min(F.when(F.col("cum") >= rank, F.col("total_amount")))
+                     .cast("decimal(10,2)").alias(name))
+    return cum.groupBy("restaurant_id").agg(F.max("n").cast("bigint").alias("orders"), *picks)
 
 
 # --- reshaping ------------------------------------------------------------
