@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.tables import SCHEMAS
+from larder.sources.tables import SCHEMAS, table_path
 
 MAX_OFFSETS_PER_TRIGGER = 50_000
 
@@ -48,11 +48,17 @@ def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
                 max_files: int | None = None) -> DataFrame:
     """A table's Parquet files as a stream, read with the table's declared schema.
 
-    New files under ``folder`` that match ``glob`` (default ``<table>*.parquet``)
-    are picked up in arrival order, at most ``max_files`` per micro-batch.
+    When ``<folder>/<table>.parquet`` is a folder of part files, new files in it
+    are streamed; when it is a single file, the files in ``folder`` that match
+    ``glob`` (default ``<table>*.parquet``) are. Files are picked up in arrival
+    order, at most ``max_files`` per micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", glob or f"{table}*.parquet"))
+    path = table_path(folder, table)
+    first = (spark.read.format("binaryFile").load(path).select("path").limit(1).collect())
+    is_folder = bool(first) and not first[0]["path"].rstrip("/").endswith(f"/{table}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", glob or f"{table}*.parquet").parquet(folder)
