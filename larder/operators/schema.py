@@ -98,6 +98,7 @@ def enforce_not_null(df: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def enforce_not_null_report(df: DataFrame, required: Sequence[str],
                             show: Sequence[str]) -> DataFrame:
+    """Rows holding NULL in a required column."""
     cond = F.lit(False)
     for c in required:
         cond = cond | F.col(c).isNull()

@@ -20,6 +20,7 @@ from larder.plans.silver import ISSUES
 
 
 def in_range(df: DataFrame, start: dt.date, end: dt.date, col: str = "order_date") -> DataFrame:
+    """Rows whose date column lies in the inclusive range."""
     return df.filter(F.col(col).between(F.lit(start), F.lit(end)))
 
 
@@ -48,6 +49,7 @@ def active_customers(facts: DataFrame, start: dt.date, end: dt.date, days: int =
 
 
 def daily_sales(summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Revenue and orders per day of the range, read from the daily mart."""
     return in_range(summary, start, end).select("order_date", "total_revenue", "total_orders")
 
 
@@ -61,11 +63,13 @@ def best_selling_items(items: DataFrame, start: dt.date, end: dt.date, k: int =
 
 
 def orders_by_weekday(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct orders per weekday."""
     return in_range(facts, start, end).groupBy("day_of_week").agg(
         F.countDistinct("order_id").cast("bigint").alias("orders"))
 
 
 def peak_hours(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct orders per weekday and UTC hour (pairs without orders absent)."""
     return in_range(facts, start, end).groupBy("day_of_week", "order_hour").agg(
         F.countDistinct("order_id").cast("bigint").alias("orders"))
 
@@ -84,12 +88,14 @@ def peak_hours_grid(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame
 
 
 def revenue_by_order_type(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Revenue and distinct orders per channel (NULL is its own group)."""
     return in_range(facts, start, end).groupBy("order_type").agg(
         F.sum("total_amount").cast("decimal(18,2)").alias("revenue"),
         F.countDistinct("order_id").cast("bigint").alias("orders"))
 
 
 def revenue_by_category(items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Line revenue per category (NULL is its own group)."""
     return in_range(items, start, end).groupBy("category").agg(
         F.sum("subtotal").cast("decimal(18,2)").alias("revenue"))
 
@@ -121,11 +127,13 @@ def chosen_restaurants(restaurants: DataFrame, name: RestaurantName) -> DataFram
 
 
 def for_restaurants(rows: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+    """Rows of the chosen restaurants, as a broadcast semi join."""
     ids = bounded_broadcast(chosen_restaurants(restaurants, name))
     return rows.join(ids, "restaurant_id", "left_semi")
 
 
 def rated(reviews: DataFrame) -> DataFrame:
+    """Reviews with a rating of 0 or more."""
     return reviews.filter(F.col("rating") >= 0)
 
 
@@ -138,6 +146,7 @@ def review_volume(reviews: DataFrame, restaurants: DataFrame, name: RestaurantNa
 
 
 def average_rating(reviews: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+    """Review count and mean rating (NULL when there are none)."""
     r = for_restaurants(rated(reviews), restaurants, name)
     return r.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).select(
         F.col("n").cast("bigint").alias("reviews"),
@@ -145,11 +154,13 @@ def average_rating(reviews: DataFrame, restaurants: DataFrame, name: RestaurantN
 
 
 def restaurant_city(restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+    """Id and city of each chosen restaurant."""
     return _named(restaurants, name).select("restaurant_id", "city")
 
 
 def review_sentiment_counts(fact_reviews: DataFrame, restaurants: DataFrame,
                             name: RestaurantName) -> DataFrame:
+    """Positive, neutral and negative counts (0 when none)."""
     r = for_restaurants(fact_reviews, restaurants, name)
     return r.agg(*[F.count_if(F.col("sentiment") == s).cast("bigint").alias(f"{s}_reviews")
                    for s in ("positive", "neutral", "negative")])
@@ -163,12 +174,15 @@ def sentiment_trend(fact_reviews: DataFrame, restaurants: DataFrame, name: Resta
     return r.groupBy(period, "sentiment").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
 
 
-def rating_distribution(reviews: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+def rating_distribution(reviews: DataFrame, restaurants: DataFrame,
+                        name: RestaurantName) -> DataFrame:
+    """Reviews per rating value, values outside 1-5 included."""
     r = for_restaurants(rated(reviews), restaurants, name)
     return r.groupBy("rating").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
 
 
-def issue_categories(fact_reviews: DataFrame, restaurants: DataFrame, name: RestaurantName) -> DataFrame:
+def issue_categories(fact_reviews: DataFrame, restaurants: DataFrame,
+                     name: RestaurantName) -> DataFrame:
     """Exactly one row per issue with the number of flagged reviews (overlaps allowed)."""
     r = for_restaurants(fact_reviews, restaurants, name)
     counts = r.agg(*[F.count_if(F.col(f"issue_{i}")).alias(i) for i in ISSUES])

@@ -54,6 +54,7 @@ def loyalty_tier(spend: Column) -> Column:
 
 
 def customer_order_stats(facts: DataFrame) -> DataFrame:
+    """Per customer: distinct orders, spend, mean order value, last order date."""
     agg = facts.groupBy("customer_id").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.sum("total_amount").alias("_sum"),
@@ -104,6 +105,7 @@ def favorite_item(facts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def customer_review_stats(reviews: DataFrame) -> DataFrame:
+    """Per customer: distinct reviews and mean rating, ratings of 0 or more."""
     valid = reviews.filter(F.col("rating") >= 0)
     agg = valid.groupBy("customer_id").agg(
         F.countDistinct("review_id").alias("total_reviews"),

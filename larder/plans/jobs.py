@@ -30,22 +30,27 @@ FEATURED_RESTAURANT = "REST-QAS-001"
 
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded order messages (batch), spread over all cores for parsing."""
     return bronze.decode_orders(spread(read_source(spark, folder, "order_messages")))
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated fact orders computed from the order messages in one batch plan."""
     return silver.fact_orders(bronze_orders(spark, folder))
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated order lines computed from the order messages in one batch plan."""
     return silver.fact_order_items(bronze_orders(spark, folder))
 
 
 def scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews with the keyword scorer's JSON analysis."""
     return silver.keyword_scorer(read_source(spark, folder, "reviews"))
 
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated fact reviews computed from the reviews in one batch plan."""
     return silver.fact_reviews(scored_reviews(spark, folder))
 
 
@@ -135,48 +140,58 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurant_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant review mart, written and read back."""
     mart = gold.restaurant_reviews(read_source(spark, folder, "restaurants"),
                                    fact_reviews(spark, folder))
     return persist(mart, new_work_dir(spark, "restaurant_reviews"))
 
 
 def customers_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers without an order in the 90 days before the as-of date."""
     return gold.customers_at_risk(customer_360(spark, folder), AT_RISK_AS_OF, 90)
 
 
 # --- dashboards -----------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures over the dashboard date range."""
     return dashboard.sales_kpis(fact_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with an order in the last 90 days of the dashboard range."""
     return dashboard.active_customers(fact_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per day of the dashboard range, from the daily mart."""
     summary = gold.sales_summary(dashboard.in_range(fact_orders(spark, folder),
                                                     RANGE_START, RANGE_END))
     return dashboard.daily_sales(summary, RANGE_START, RANGE_END)
 
 
 def best_selling_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten item names by quantity over the dashboard range."""
     return dashboard.best_selling_items(fact_order_items(spark, folder), RANGE_START, RANGE_END)
 
 
 def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per weekday over the dashboard range."""
     return dashboard.orders_by_weekday(fact_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per weekday and UTC hour over the dashboard range."""
     return dashboard.peak_hours(fact_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def revenue_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and distinct orders per channel over the dashboard range."""
     return dashboard.revenue_by_order_type(fact_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Line revenue per food category over the dashboard range."""
     return dashboard.revenue_by_category(fact_order_items(spark, folder), RANGE_START, RANGE_END)
 
 
@@ -186,46 +201,55 @@ def _restaurants_and_name(spark: SparkSession, folder: str):
 
 
 def review_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly review counts for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.review_volume(read_source(spark, folder, "reviews"), restaurants, name)
 
 
 def average_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and review count for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.average_rating(read_source(spark, folder, "reviews"), restaurants, name)
 
 
 def restaurant_city(spark: SparkSession, folder: str) -> DataFrame:
+    """City of each restaurant with the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.restaurant_city(restaurants, name)
 
 
 def review_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment counts for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.review_sentiment_counts(fact_reviews(spark, folder), restaurants, name)
 
 
 def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sentiment counts for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.sentiment_trend(fact_reviews(spark, folder), restaurants, name)
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per rating value for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.rating_distribution(read_source(spark, folder, "reviews"), restaurants, name)
 
 
 def issue_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged reviews per issue for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.issue_categories(fact_reviews(spark, folder), restaurants, name)
 
 
 def recent_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest positive and negative reviews for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
     return dashboard.recent_reviews(fact_reviews(spark, folder), restaurants, name)
 
 
 def refresh_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest ten refresh events that carry planning information."""
     return events.refresh_log(read_source(spark, folder, "flow_events"), 10)
 
 
@@ -271,16 +295,19 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str,
 # --- reshaping ------------------------------------------------------------
 
 def nest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines packed back into one JSON order per order id."""
     return reshape.nest_order_lines(fact_order_items(spark, folder))
 
 
 def expand_price_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The featured restaurant's menu offered at every restaurant."""
     menu = read_source(spark, folder, "menu_items")
     base = menu.filter(F.col("restaurant_id") == FEATURED_RESTAURANT)
     return reshape.expand_price_list(read_source(spark, folder, "restaurants"), base)
 
 
 def sample_weighted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """About one percent of historical orders with weighted ratings."""
     return reshape.sample_weighted_reviews(read_source(spark, folder, "historical_orders"))
 
 
@@ -341,6 +368,7 @@ def partitioned_order_write(spark: SparkSession, folder: str,
 
 
 def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every layer into a fresh warehouse and report table row counts."""
     return pipeline.run_all_layers(spark, folder, new_work_dir(spark, "warehouse"))
 
 

@@ -76,6 +76,7 @@ ITEM_SCHEMA = ("item_id STRING, name STRING, category STRING, quantity INT, "
 
 
 def item_rules() -> dict[str, Column]:
+    """The seven quality rules of the order lines table."""
     c = F.col
     return {
         "valid_order_id": c("order_id").isNotNull(),
@@ -201,6 +202,7 @@ def parse_analysis(scored: DataFrame) -> DataFrame:
 
 
 def review_rules() -> dict[str, Column]:
+    """The two quality rules of the fact reviews table."""
     return {
         "valid_sentiment": F.col("sentiment").isin(SENTIMENTS),
         "valid_rating": F.col("rating") >= 0,
@@ -213,12 +215,14 @@ def fact_reviews(scored: DataFrame) -> DataFrame:
 
 
 def dim_restaurants(src: DataFrame) -> DataFrame:
+    """Typed restaurant dimension: rows with an id, values as stored."""
     return src.filter(F.col("restaurant_id").isNotNull()).select(
         "restaurant_id", "name", "city", "country", "address",
         F.col("opening_date").cast("date").alias("opening_date"), "phone")
 
 
 def dim_menu_items(src: DataFrame) -> DataFrame:
+    """Typed menu dimension keyed by restaurant and item, values as stored."""
     return src.filter(F.col("restaurant_id").isNotNull() & F.col("item_id").isNotNull()).select(
         "restaurant_id", "item_id", "name", "category",
         F.col("price").cast("decimal(10,2)").alias("price"), "ingredients",
@@ -226,6 +230,7 @@ def dim_menu_items(src: DataFrame) -> DataFrame:
 
 
 def dim_customers(src: DataFrame) -> DataFrame:
+    """Typed customer dimension: rows with an id, values as stored."""
     return src.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "name", "email", "phone", "city",
         F.col("join_date").cast("date").alias("join_date"))

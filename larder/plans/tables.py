@@ -21,6 +21,7 @@ EPOCH = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice table with its declared schema."""
     return read_source(spark, folder, "invoices")
 
 
@@ -37,11 +38,13 @@ def delete_where(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice table with discount and loyalty id columns added (NULL)."""
     return schema.add_columns(invoices(spark, folder),
                               [("discount", "double"), ("loyalty_id", "string")])
 
 
 def position_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice table with region first and channel after the invoice number."""
     df = schema.position_column(invoices(spark, folder), "region", "string", first=True)
     return schema.position_column(df, "channel", "string", after="invoice_no")
 
@@ -61,6 +64,7 @@ def category_sales(spark: SparkSession, folder: str, customer_id: int = 201,
 
 
 def sales_by_category(df: DataFrame) -> DataFrame:
+    """Sum of price times quantity per category."""
     return df.groupBy("category").agg(
         F.sum(F.col("price") * F.col("quantity")).cast("double").alias("total"))
 

@@ -119,6 +119,7 @@ def stream_fact_orders(spark: SparkSession, bronze_path: str, target: str, check
 
 def stream_fact_order_items(spark: SparkSession, bronze_path: str, target: str,
                             checkpoint: str, trigger: dict | None = None) -> None:
+    """Read only new bronze rows and append validated order lines."""
     src = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     run_append(src, target, checkpoint, silver.fact_order_items, trigger)
 
@@ -193,6 +194,7 @@ def live_order_volume(messages: DataFrame, target: str, checkpoint: str,
 
 
 def read_live_volume(spark: SparkSession, target: str) -> DataFrame:
+    """The live hourly volume table without its partition column."""
     return spark.read.parquet(target).select(
         "restaurant_id", "window_start", "window_end", "orders", "revenue")
 
