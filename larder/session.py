@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/larder/checkpoints")
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    A stateful stream fixes its number of state partitions when it first
+    starts; sizing it to the cluster's parallelism avoids running hundreds of
+    near-empty state tasks per micro-batch on a small cluster.
+    """
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -21,7 +21,7 @@ from larder.operators.joins import bounded_broadcast
 from larder.operators.quality import expect_or_drop
 from larder.plans import bronze, silver
 from larder.plans.gold import sales_summary
-from larder.session import ensure_checkpoint_dir
+from larder.session import ensure_checkpoint_dir, shuffle_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -170,7 +170,7 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str],
 
 
 def live_order_volume(messages: DataFrame, target: str, checkpoint: str,
-                      trigger: dict | None = None) -> None:
+                      trigger: dict | None = None, state_partitions: int | None = None) -> None:
     """Keep per-restaurant hourly volume current as messages arrive, late ones included.
 
     The aggregation state is keyed by restaurant and hour and has no
@@ -187,10 +187,13 @@ def live_order_volume(messages: DataFrame, target: str, checkpoint: str,
                                  F.trunc(utc_date(F.col("window_start")), "month"))
         upsert_partitions(dated, target, ["restaurant_id", "window_start"], "window_month")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start())
-    query.awaitTermination()
+    spark = messages.sparkSession
+    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with shuffle_partitions(spark, state_partitions):
+        query = (counts.writeStream.outputMode("update").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(**(trigger or {"availableNow": True})).start())
+        query.awaitTermination()
 
 
 def read_live_volume(spark: SparkSession, target: str) -> DataFrame:
