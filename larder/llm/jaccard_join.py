@@ -134,7 +134,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fra
     dealt = dealt.join(many, "a").withColumn("part", F.pmod("part", F.col("parts")))
     bases = many.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     rows = (dealt.select("a", "b", "part").union(bases)
-            .join(texts.select(F.col("id").alias("b"), "text"), "b"))
+            .join(texts.select(F.col("id").alias("b"), "text").hint("merge"), "b"))
     return (rows.select("a", "b", "part", "text").repartition("a", "part")
             .sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
             .mapInArrow(_verify(width, similarity), "a long, b long"))
