@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm import arrays
@@ -45,9 +45,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 @lru_cache(maxsize=4096)
 def band_limits(band: int) -> tuple[int, int]:
-    """Smallest and largest set size of a size band; each band is about a fifth wider than the last."""
+    """Smallest and largest set size of a size band; each band ends half as high again as it begins."""
     low = 1 if band == 0 else band_limits(band - 1)[1] + 1
-    return low, low + low // 5
+    return low, low + low // 2
 
 
 def bands_of(size: int, similarity: Fraction) -> list[int]:
@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .select("id", "n_shingles", F.inline("sketches")))
     keys = (banded.select("id", "band", F.posexplode("words").alias("at", "word"))
             .select("id", "band", F.xxhash64("band", "at", "word").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("top")).where("a < top").select("key", "a")
-    groups = stored(keys.join(shared, "key").select("key", "band", "a", F.col("id").alias("b")), "groups")
+    alike = Window.partitionBy("key")
+    groups = stored(keys.select("key", "band", F.min("id").over(alike).alias("a"), F.max("id").over(alike).alias("top"),
+                                F.col("id").alias("b")).where("a < top").drop("top"), "groups")
 
     tried = stored(groups.where("a <> b").select("a", "b").distinct(), "pairs")
     links = stored(linked_pairs(tried, texts, width, limit), "links")

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import jaccard_join, language_id, license_scan, packing, secret_scan, toxicity, vector_dedup
+from larder.llm import (
+    benchmark_leaks,
+    html_text,
+    jaccard_join,
+    language_id,
+    license_scan,
+    packing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+    vector_dedup,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +81,25 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, its links at cosine 0.98 within its label and its group of near copies."""
     return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per document and benchmark item that stands in it, with the share found and whether it is unchanged."""
+    found = benchmark_leaks.find_leaks(_table(spark, folder, "documents").select("doc_id", "text"),
+                                       _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its main text and how many characters that has."""
+    pages = _table(spark, folder, "pages")
+    return html_text.extract_text(pages, html_text.fit(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes covered by 400-byte passages that stand elsewhere too, and a digest of the rest."""
+    found = substring_dedup.repeated_passages(_table(spark, folder, "documents"))
+    lengths = F.transform("spans", lambda s: s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, n: a + n).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
