@@ -1,12 +1,13 @@
 """Near-duplicate texts by the Jaccard similarity of their word n-grams, without all-pairs work.
 
-Parity-sketch join. A text's distinct shingles are hashed into a bit sketch,
-each flipping one bit, so two sketches differ in at most as many bits as the
-sets differ in shingles. The similarity threshold bounds that difference for
-texts of similar size: with at most ``d`` differing shingles and ``d + 1``
-sketch words, at least one word must be the same in both. Joining on single
-sketch words per size band therefore finds every linked pair; the candidates
-are then verified on their exact sets.
+Parity-sketch join. A text's distinct shingles are dealt by their hash to the
+words of a sketch, and those of one word are XORed together. The similarity
+threshold bounds by how many shingles two linked texts of similar size can
+differ. With more words than that, some word is untouched and equal in both, so
+joining on single words per size band finds every linked pair. A second sketch,
+in which every shingle flips one bit, differs in at most as many bits as the
+sets do in shingles and rules out most other candidates; the rest are verified
+on their exact sets.
 
 Texts with equal shingle sets are folded into one representative first, so a
 group of copies costs one row. In a group that shares a sketch word, texts are
@@ -62,12 +63,41 @@ def bands_of(size: int, similarity: Fraction) -> list[int]:
     return found
 
 
-def sketch(hashes: np.ndarray, band: int, similarity: Fraction) -> np.ndarray:
-    """Parity sketch of a set as 64-bit words, one more than shingles may differ in this band."""
-    words = int((1 - similarity) / (1 + similarity) * 2 * band_limits(band)[1]) + 1
-    word = ((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
-    bits = np.bincount((word * np.uint64(64) + (hashes & np.uint64(63))).astype(np.int64), minlength=words * 64)
-    return np.packbits((bits & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+@lru_cache(maxsize=4096)
+def band_words(band: int, similarity: Fraction) -> tuple[int, int]:
+    """By how many shingles linked sets of a band can differ at most, and the words of its sketches.
+
+    Besides the one word that stays untouched there are spare ones, about
+    twice as many as get no shingle at all.
+    """
+    low, high = band_limits(band)
+    differ = int((1 - similarity) / (1 + similarity) * 2 * high)
+    return differ, differ + 1 + int(2 * differ * np.exp(-low / max(differ, 1)))
+
+
+def sketch(hashes: np.ndarray, band: int, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys, with the band in their top byte, and parity bits (as 64-bit numbers) of a set in one size band.
+
+    Empty words say little and would be shared by very many sets. Linked sets
+    have more untouched words than ``words - differ``, so unless that many are
+    empty a full one is among them and the empty ones can be left out.
+    """
+    differ, words = band_words(band, similarity)
+    word = (((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)).astype(np.int64)
+    filled, first = np.unique(word, return_index=True)  # hashes are sorted, and so are their words
+    values = np.bitwise_xor.reduceat(hashes, first)
+    if words - len(filled) >= words - differ:
+        values = np.r_[values, np.zeros(words - len(filled), np.uint64)]
+        filled = np.r_[filled, np.setdiff1d(np.arange(words), filled)]
+    keys = (arrays.mix(values + arrays.mix(filled.astype(np.uint64))) >> np.uint64(8)) | np.uint64(band << 56)
+    size = -(-words // 16) * 64
+    bits = np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return keys, np.packbits(bits.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _longs(parts: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]).astype(np.int32),
+                                    np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))
 
 
 def _sketches(width: int, similarity: Fraction):
@@ -75,12 +105,10 @@ def _sketches(width: int, similarity: Fraction):
         for batch in (part for whole in batches for part in arrays.slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), width)
             bands = [bands_of(len(s), similarity) if len(s) else [] for s in sets]
-            words = [sketch(s, band, similarity) for s, own in zip(sets, bands) for band in own]
-            sketches = pa.StructArray.from_arrays([
-                pa.array([band for own in bands for band in own], pa.int32()),
-                pa.ListArray.from_arrays(np.cumsum([0, *map(len, words)]).astype(np.int32),
-                                         np.concatenate([np.zeros(0, np.uint64), *words]).view(np.int64)),
-            ], ["band", "words"])
+            made = [sketch(s, band, similarity) for s, own in zip(sets, bands) for band in own]
+            sketches = pa.StructArray.from_arrays([pa.array([band for own in bands for band in own], pa.int32()),
+                                                   _longs([m[0] for m in made]), _longs([m[1] for m in made])],
+                                                  ["band", "keys", "bits"])
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([np.bitwise_xor.reduce(s) for s in sets], np.uint64).view(np.int64)),
@@ -89,7 +117,7 @@ def _sketches(width: int, similarity: Fraction):
             ], names=["id", "n_shingles", "set_a", "set_b", "sketches"])
 
     return run, ("id long, n_shingles long, set_a long, set_b long, "
-                 "sketches array<struct<band: int, words: array<long>>>")
+                 "sketches array<struct<band: int, keys: array<long>, bits: array<long>>>")
 
 
 def hamming(left: str, right: str) -> Column:
@@ -163,27 +191,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     only = first.where("copies > 1").select(*sets, "first")
     copies = members.join(only, sets).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     copies = stored(copies, "copies")
-    banded = (sketches.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-              .select("id", "n_shingles", F.inline("sketches")))
-    keys = (banded.select("id", "band", F.posexplode("words").alias("at", "word"))
-            .select("id", "band", F.xxhash64("band", "at", "word").alias("key")))
+    alone = sketches.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
+    keys = alone.select("id", F.explode("sketches.keys").alias("keys")).select("id", F.explode("keys").alias("key"))
     alike = Window.partitionBy("key")
-    groups = stored(keys.select("key", "band", F.min("id").over(alike).alias("a"), F.max("id").over(alike).alias("top"),
+    groups = stored(keys.select("key", F.min("id").over(alike).alias("a"), F.max("id").over(alike).alias("top"),
                                 F.col("id").alias("b")).where("a < top").drop("top"), "groups")
 
     tried = stored(groups.where("a <> b").select("a", "b").distinct(), "pairs")
     links = stored(linked_pairs(tried, texts, width, limit), "links")
     found = components(links)
     apart = (groups.join(found.withColumnRenamed("node", "b"), "b", "left")
-             .select("key", "band", "b", F.coalesce("component_id", "b").alias("part")))
+             .select("key", "b", F.coalesce("component_id", "b").alias("part")))
     split = apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = stored(apart.join(split.select("key"), "key")
-                   .join(banded.withColumnRenamed("id", "b"), ["b", "band"])
-                   .select("key", "b", "part", "n_shingles", "words"), "apart")
+                   .join(sketches.select(F.col("id").alias("b"), "n_shingles", F.transform(
+                       "sketches", lambda s: F.struct(s["band"].alias("band"), s["bits"].alias("bits"))).alias("bits")), "b")
+                   .select("key", "b", "part", "n_shingles", F.filter(
+                       "bits", lambda s: s["band"] == F.shiftrightunsigned("key", 56))[0]["bits"].alias("bits")), "apart")
     # |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) for linked sets, and the sketches differ in no more bits.
-    near = (hamming("words", "words2") * F.lit((1 + limit).numerator * (1 - limit).denominator)
+    near = (hamming("bits", "bits2") * F.lit((1 + limit).numerator * (1 - limit).denominator)
             <= (F.col("n_shingles") + F.col("n_shingles2")) * F.lit((1 - limit).numerator * (1 + limit).denominator))
-    rest = (apart.join(apart.toDF("key2", "b2", "part2", "n_shingles2", "words2"),
+    rest = (apart.join(apart.toDF("key2", "b2", "part2", "n_shingles2", "bits2"),
                        (F.col("key") == F.col("key2")) & (F.col("part") != F.col("part2")) & (F.col("b") < F.col("b2")) & near)
             .select(F.col("b").alias("a"), F.col("b2").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
