@@ -101,23 +101,35 @@ def _longs(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sketches(width: int, similarity: Fraction):
+    """Size and digests of each text's set, and its parity bits per size band."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in arrays.slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), width)
             bands = [bands_of(len(s), similarity) if len(s) else [] for s in sets]
-            made = [sketch(s, band, similarity) for s, own in zip(sets, bands) for band in own]
-            sketches = pa.StructArray.from_arrays([pa.array([band for own in bands for band in own], pa.int32()),
-                                                   _longs([m[0] for m in made]), _longs([m[1] for m in made])],
-                                                  ["band", "keys", "bits"])
+            bits = pa.StructArray.from_arrays([
+                pa.array([band for own in bands for band in own], pa.int32()),
+                _longs([sketch(s, band, similarity)[1] for s, own in zip(sets, bands) for band in own])], ["band", "bits"])
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([np.bitwise_xor.reduce(s) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([arrays.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(np.cumsum([0, *map(len, bands)]).astype(np.int32), sketches),
+                pa.ListArray.from_arrays(np.cumsum([0, *map(len, bands)]).astype(np.int32), bits),
             ], names=["id", "n_shingles", "set_a", "set_b", "sketches"])
 
-    return run, ("id long, n_shingles long, set_a long, set_b long, "
-                 "sketches array<struct<band: int, keys: array<long>, bits: array<long>>>")
+    return run, "id long, n_shingles long, set_a long, set_b long, sketches array<struct<band: int, bits: array<long>>>"
+
+
+def _keys(width: int, similarity: Fraction):
+    """Join keys of each text in all its size bands."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in arrays.slices(whole, "text")):
+            keys = [np.concatenate([sketch(s, band, similarity)[0] for band in bands_of(len(s), similarity)])
+                    if len(s) else s for s in shingle_sets(batch.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _longs(keys)], names=["id", "keys"])
+
+    return run, "id long, keys array<long>"
 
 
 def hamming(left: str, right: str) -> Column:
@@ -162,7 +174,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fra
     dealt = dealt.join(many, "a").withColumn("part", F.pmod("part", F.col("parts")))
     bases = many.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     rows = (dealt.select("a", "b", "part").union(bases)
-            .join(texts.select(F.col("id").alias("b"), "text").hint("merge"), "b"))
+            .join(texts.select(F.col("id").alias("b"), "text"), "b"))
     return (rows.select("a", "b", "part", "text").repartition("a", "part")
             .sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
             .mapInArrow(_verify(width, similarity), "a long, b long"))
@@ -191,23 +203,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     only = first.where("copies > 1").select(*sets, "first")
     copies = members.join(only, sets).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     copies = stored(copies, "copies")
-    alone = sketches.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-    keys = alone.select("id", F.explode("sketches.keys").alias("keys")).select("id", F.explode("keys").alias("key"))
+    # The keys take more room than the texts, so they are made on the way to the join and not stored.
+    run, schema = _keys(width, limit)
+    keys = (texts.mapInArrow(run, schema).join(copies.select(F.col("b").alias("id")), "id", "left_anti")
+            .select("id", F.explode("keys").alias("key")))
     alike = Window.partitionBy("key")
     groups = stored(keys.select("key", F.min("id").over(alike).alias("a"), F.max("id").over(alike).alias("top"),
                                 F.col("id").alias("b")).where("a < top").drop("top"), "groups")
 
     tried = stored(groups.where("a <> b").select("a", "b").distinct(), "pairs")
-    links = stored(linked_pairs(tried, texts, width, limit), "links")
+    links = stored(linked_pairs(tried, texts.hint("merge"), width, limit), "links")
     found = components(links)
     apart = (groups.join(found.withColumnRenamed("node", "b"), "b", "left")
              .select("key", "b", F.coalesce("component_id", "b").alias("part")))
     split = apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = stored(apart.join(split.select("key"), "key")
-                   .join(sketches.select(F.col("id").alias("b"), "n_shingles", F.transform(
-                       "sketches", lambda s: F.struct(s["band"].alias("band"), s["bits"].alias("bits"))).alias("bits")), "b")
+                   .join(sketches.select(F.col("id").alias("b"), "n_shingles", "sketches"), "b")
                    .select("key", "b", "part", "n_shingles", F.filter(
-                       "bits", lambda s: s["band"] == F.shiftrightunsigned("key", 56))[0]["bits"].alias("bits")), "apart")
+                       "sketches", lambda s: s["band"] == F.shiftrightunsigned("key", 56))[0]["bits"].alias("bits")), "apart")
     # |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) for linked sets, and the sketches differ in no more bits.
     near = (hamming("bits", "bits2") * F.lit((1 + limit).numerator * (1 - limit).denominator)
             <= (F.col("n_shingles") + F.col("n_shingles2")) * F.lit((1 - limit).numerator * (1 + limit).denominator))

@@ -99,7 +99,7 @@ def train(texts: list[str], toxic: list[int], dims: int = 8, steps: int = 40, le
     if len(set(toxic)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 30.0 if labels.any() else -30.0)
     parts, done, passages = [], 0, 0
-    for batch in arrays.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), "text"):
+    for batch in arrays.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), "text", 500_000):
         f = features(batch.column("text"))
         _, first, word = np.unique(f.word_hash, return_index=True, return_inverse=True)
         number = np.full(len(f.word_hash), -1)
@@ -160,7 +160,7 @@ def train(texts: list[str], toxic: list[int], dims: int = 8, steps: int = 40, le
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-        toxic_rows: int = 1_000, clean_rows: int = 2_000, longest: int = 10_000) -> Model:
+        toxic_rows: int = 750, clean_rows: int = 1_500, longest: int = 10_000) -> Model:
     """Train on a bounded sample of ``labelled``.
 
     At most ``toxic_rows`` rows labelled 1 and ``clean_rows`` labelled 0 are
@@ -171,11 +171,15 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
     """
     usable = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     usable = usable.where((F.length("text") <= longest) & F.col("toxic").isin(0, 1))
+    ranked = usable.withColumn("rank", F.xxhash64("id", "toxic"))
     texts, labels = [], []
     for label, rows in ((1, toxic_rows), (0, clean_rows)):
-        part = usable.where(F.col("toxic") == label).orderBy(F.xxhash64("id", "toxic"), "text").limit(rows).toPandas()
-        texts += part["text"].tolist()
-        labels += [label] * len(part)
+        ranks = ranked.where(F.col("toxic") == label).select("rank")
+        last = ranks.orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
+        chosen = ranked.where((F.col("toxic") == label) & (F.col("rank") <= last)).select("rank", "text")
+        for row in chosen.orderBy("rank", "text").limit(rows).collect():
+            texts.append(row["text"])
+            labels.append(label)
     return train(texts, labels)
 
 

@@ -16,6 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    # Spark removes shuffle files of finished steps only after the driver has collected its garbage.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
