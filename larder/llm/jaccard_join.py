@@ -211,7 +211,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(keys.select("key", F.min("id").over(alike).alias("a"), F.max("id").over(alike).alias("top"),
                                 F.col("id").alias("b")).where("a < top").drop("top"), "groups")
 
-    tried = stored(groups.where("a <> b").select("a", "b").distinct(), "pairs")
+    # |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) for linked sets, and their parity bits differ in no more.
+    near = (hamming("bits", "bits2") * F.lit((1 + limit).numerator * (1 - limit).denominator)
+            <= (F.col("n_shingles") + F.col("n_shingles2")) * F.lit((1 - limit).numerator * (1 + limit).denominator))
+    bits = sketches.select("id", "n_shingles", F.inline("sketches"))
+    tried = (groups.where("a <> b").groupBy("a", "b").agg(F.min(F.shiftrightunsigned("key", 56)).alias("band"))
+             .join(bits.toDF("a", "n_shingles", "band", "bits"), ["a", "band"])
+             .join(bits.toDF("b", "n_shingles2", "band", "bits2"), ["b", "band"]))
+    tried = stored(tried.where(near).select("a", "b"), "pairs")
     links = stored(linked_pairs(tried, texts.hint("merge"), width, limit), "links")
     found = components(links)
     apart = (groups.join(found.withColumnRenamed("node", "b"), "b", "left")
@@ -221,9 +228,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .join(sketches.select(F.col("id").alias("b"), "n_shingles", "sketches"), "b")
                    .select("key", "b", "part", "n_shingles", F.filter(
                        "sketches", lambda s: s["band"] == F.shiftrightunsigned("key", 56))[0]["bits"].alias("bits")), "apart")
-    # |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) for linked sets, and the sketches differ in no more bits.
-    near = (hamming("bits", "bits2") * F.lit((1 + limit).numerator * (1 - limit).denominator)
-            <= (F.col("n_shingles") + F.col("n_shingles2")) * F.lit((1 - limit).numerator * (1 + limit).denominator))
     rest = (apart.join(apart.toDF("key2", "b2", "part2", "n_shingles2", "bits2"),
                        (F.col("key") == F.col("key2")) & (F.col("part") != F.col("part2")) & (F.col("b") < F.col("b2")) & near)
             .select(F.col("b").alias("a"), F.col("b2").alias("b")).distinct()
