@@ -101,16 +101,18 @@ class Items:
                 continue
             values: dict[int, set] = defaultdict(set)
             back: dict[int, set] = defaultdict(set)
+            slots = []
             offset = max((d := [p - q for q, ps in places.items() for p in ps]), key=d.count)
             for q in range(int(self.counts[item])):
                 own, other = self.starts[item] + q, q + offset
                 if self.codes[own] in (NUMBER_SLOT, UNIT_SLOT, NAME_SLOT) and 0 <= other < counts[t] \
                         and codes[starts[t] + other] == self.codes[own]:
-                    values[int(self.words[own])].add(int(words[starts[t] + other]))
-                    back[int(words[starts[t] + other])].add(int(self.words[own]))
-            steady = sum(len(v) == 1 for v in (*values.values(), *back.values()))
-            if steady >= similarity * (len(values) + len(back)):
-                out[t].append({"item_id": self.ids[item], "overlap": share, "exact": all(v == {k} for k, v in values.items())})
+                    slots.append((int(self.words[own]), int(words[starts[t] + other])))
+                    values[slots[-1][0]].add(slots[-1][1])
+                    back[slots[-1][1]].add(slots[-1][0])
+            steady = sum(len(values[own]) == len(back[other]) == 1 for own, other in slots)
+            if steady >= similarity * len(slots):
+                out[t].append({"item_id": self.ids[item], "overlap": share, "exact": all(own == other for own, other in slots)})
         return out
 
 

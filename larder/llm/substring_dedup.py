@@ -39,7 +39,7 @@ RANGE = 64
 #: Variants beyond which an anchor is split over several shards.
 MANY = 200
 #: Bytes that a shard reads, about; its suffix array holds those in doubt.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 _LOW = np.uint64((1 << 28) - 1)
 
 
