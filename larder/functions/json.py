@@ -25,10 +25,15 @@ def parse_object(text: Column) -> Column:
     """Variant of a JSON object; NULL for invalid UTF-8, bad JSON or other JSON types.
 
     Valid JSON whose first character is ``{`` is an object, so the type test
-    needs no walk over the parsed value.
+    needs no walk over the parsed value. The parser stops behind the first
+    value; read as the only element of an array, text behind the object is an error.
     """
-    valid = F.when(F.is_valid_utf8(text), text)
-    return F.when(F.ltrim(valid).startswith("{"), F.try_parse_json(valid))
+    valid = F.btrim(F.when(F.is_valid_utf8(text), text), F.lit(" \t\r\n"))
+    listed = F.try_parse_json(F.concat(F.lit("["), valid, F.lit("]")))
+    # The lambda names the parsed value, so that the text is parsed once.
+    alone = F.transform(F.array(listed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(valid.startswith("{") & valid.endswith("}"), alone[0])
 
 
 def text_field(v: Column, name: str) -> Column:

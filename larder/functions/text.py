@@ -34,8 +34,9 @@ def render_text(template: Column, names: Column, placeholder: str = "{items}") -
 
 
 def format_id(prefix: str, day: Column | None, n: Column, width: int = 6) -> Column:
-    """Ids such as ``ORD-20250101-000042``: prefix, optional yyyyMMdd date, zero-padded number."""
-    number = F.lpad(n.cast("string"), width, "0")
+    """Ids such as ``ORD-20250101-000042``: prefix, optional yyyyMMdd date, zero-padded number (longer ones stay whole)."""
+    digits = n.cast("string")
+    number = F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
     if day is None:
         return F.concat(F.lit(prefix + "-"), number)
     return F.concat(F.lit(prefix + "-"), F.date_format(day, "yyyyMMdd"), F.lit("-"), number)

@@ -145,7 +145,7 @@ def position_column(df: DataFrame, name: str, data_type: str, first: bool = Fals
 WIDENINGS = {
     ("tinyint", "smallint"), ("tinyint", "int"), ("tinyint", "bigint"),
     ("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"),
-    ("float", "double"), ("int", "double"), ("smallint", "double"), ("tinyint", "double"),
+    ("float", "double"),
 }
 
 

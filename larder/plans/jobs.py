@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import mean_half_up
+from larder.functions.json import parse_object
 from larder.functions.time import parse_iso_timestamp
 from larder.operators.changes import apply_changes
 from larder.operators.layout import write_optimized
@@ -389,7 +390,7 @@ def message_delivery_quality(spark: SparkSession, folder: str,
                          F.col("value").cast("string").alias("_s"))
     parsed = orders.select(
         "topic", "partition", "key", "value", "timestamp",
-        F.try_parse_json(F.when(F.is_valid_utf8("_s"), F.col("_s"))).alias("_v"))
+        parse_object(F.col("_s")).alias("_v"))
     order_time = parse_iso_timestamp(F.try_variant_get("_v", "$.timestamp", "string"))
     flagged = parsed.select(
         "topic", "partition", "key", F.sha2(F.col("value"), 256).alias("value_digest"),

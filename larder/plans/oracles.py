@@ -455,7 +455,7 @@ WITH m AS (
   SELECT topic, "partition", key, value, "timestamp",
          TRY(decode(value)) AS s FROM order_messages),
 p AS (
-  SELECT *, CASE WHEN json_valid(s) THEN s::JSON END AS j FROM m),
+  SELECT *, CASE WHEN json_valid(s) AND json_type(s::JSON) = 'OBJECT' THEN s::JSON END AS j FROM m),
 f AS (
   SELECT topic, "partition", key, value, j IS NULL AS undecodable,
          timezone('UTC', "timestamp") >

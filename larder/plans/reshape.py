@@ -27,7 +27,7 @@ def nest_order_lines(lines: DataFrame) -> DataFrame:
         F.sum("n").alias("_n"),
         F.sum(F.col("line.subtotal") * F.col("n")).alias("_total"))
     items = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["line"], r["n"].cast("int"))))
-    return per_order.select("order_id", F.to_json(items).alias("items"),
+    return per_order.select("order_id", F.to_json(items, {"ignoreNullFields": "false"}).alias("items"),
                             F.col("_n").cast("int").alias("item_count"),
                             F.col("_total").cast("decimal(18,2)").alias("total_amount"))
 

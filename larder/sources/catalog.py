@@ -7,6 +7,7 @@ warehouse folder; external tables keep their files at a caller's path.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,11 @@ def inline_values(spark: SparkSession, rows: Sequence[Sequence], names: Sequence
         if v is None:
             return "NULL"
         if isinstance(v, str):
-            return "'" + v.replace("'", "''") + "'"
+            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if isinstance(v, dt.datetime):
+            return f"TIMESTAMP '{v.isoformat(sep=' ')}'"
+        if isinstance(v, dt.date):
+            return f"DATE '{v.isoformat()}'"
         return str(v)
     body = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
     return spark.sql(f"SELECT * FROM VALUES {body} AS t({', '.join(names)})")

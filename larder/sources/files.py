@@ -64,7 +64,9 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (),
 
 def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV with a header and a declared schema; text such as ``None`` stays text."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    # An unquoted empty field is NULL and a quoted one is empty text, so NULL needs a mark that no text is.
+    options = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\0"}
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def list_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
