@@ -13,7 +13,9 @@ Texts with equal shingle sets are folded into one representative first, so a
 group of copies costs one row. In a group that shares a sketch word, texts are
 verified against the group's smallest id first; only pairs that this leaves in
 different components are compared further. Groups of near copies so stay
-linear, and no link between components is lost.
+linear, and no link between components is lost. A phrase that very many texts
+share would still bring them all together; sketches therefore have some words
+to spare, and each text leaves out as many of its most common ones.
 """
 
 from __future__ import annotations
@@ -67,32 +69,36 @@ def bands_of(size: int, similarity: Fraction) -> list[int]:
 def band_words(band: int, similarity: Fraction) -> tuple[int, int]:
     """By how many shingles linked sets of a band can differ at most, and the words of its sketches.
 
-    Besides the one word that stays untouched there are spare ones, about
-    twice as many as get no shingle at all.
+    Besides the one word that stays untouched there are spare ones: about
+    twice as many as get no shingle at all, and a few for common phrases.
     """
     low, high = band_limits(band)
     differ = int((1 - similarity) / (1 + similarity) * 2 * high)
-    return differ, differ + 1 + int(2 * differ * np.exp(-low / max(differ, 1)))
+    return differ, differ + 1 + int(2 * differ * np.exp(-low / max(differ, 1))) + differ // 4
 
 
-def sketch(hashes: np.ndarray, band: int, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys, with the band in their top byte, and parity bits (as 64-bit numbers) of a set in one size band.
+def sketch(hashes: np.ndarray, band: int, similarity: Fraction) -> tuple[np.ndarray, np.ndarray, int]:
+    """Join keys, with the band in their top byte, parity bits (as 64-bit numbers) and spare keys of a set in one size band.
 
-    Empty words say little and would be shared by very many sets. Linked sets
-    have more untouched words than ``words - differ``, so unless that many are
-    empty a full one is among them and the empty ones can be left out.
+    Linked sets have at least ``words - differ`` untouched words in common. So
+    if every set leaves out one word fewer than that, beginning with those that
+    most sets share, a common one remains: of the words that both sets leave
+    out, one set's are among the other's. Empty words count as the most common
+    and are left out here unless there are too many; the number of further
+    keys that may go is returned last.
     """
     differ, words = band_words(band, similarity)
     word = (((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)).astype(np.int64)
     filled, first = np.unique(word, return_index=True)  # hashes are sorted, and so are their words
     values = np.bitwise_xor.reduceat(hashes, first)
-    if words - len(filled) >= words - differ:
+    spare = len(filled) - differ - 1
+    if spare < 0:
         values = np.r_[values, np.zeros(words - len(filled), np.uint64)]
         filled = np.r_[filled, np.setdiff1d(np.arange(words), filled)]
     keys = (arrays.mix(values + arrays.mix(filled.astype(np.uint64))) >> np.uint64(8)) | np.uint64(band << 56)
     size = -(-words // 16) * 64
     bits = np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size) & 1
-    return keys, np.packbits(bits.astype(np.uint8), bitorder="little").view(np.uint64)
+    return keys, np.packbits(bits.astype(np.uint8), bitorder="little").view(np.uint64), max(spare, 0)
 
 
 def _longs(parts: list[np.ndarray]) -> pa.ListArray:
@@ -101,15 +107,16 @@ def _longs(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sketches(width: int, similarity: Fraction):
-    """Size and digests of each text's set, and its parity bits per size band."""
+    """Size and digests of each text's set, and its parity bits and number of spare keys per size band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in arrays.slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), width)
             bands = [bands_of(len(s), similarity) if len(s) else [] for s in sets]
+            made = [sketch(s, band, similarity)[1:] for s, own in zip(sets, bands) for band in own]
             bits = pa.StructArray.from_arrays([
-                pa.array([band for own in bands for band in own], pa.int32()),
-                _longs([sketch(s, band, similarity)[1] for s, own in zip(sets, bands) for band in own])], ["band", "bits"])
+                pa.array([band for own in bands for band in own], pa.int32()), _longs([bits for bits, _ in made]),
+                pa.array([spare for _, spare in made], pa.int32())], ["band", "bits", "spare"])
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([np.bitwise_xor.reduce(s) for s in sets], np.uint64).view(np.int64)),
@@ -117,7 +124,7 @@ def _sketches(width: int, similarity: Fraction):
                 pa.ListArray.from_arrays(np.cumsum([0, *map(len, bands)]).astype(np.int32), bits),
             ], names=["id", "n_shingles", "set_a", "set_b", "sketches"])
 
-    return run, "id long, n_shingles long, set_a long, set_b long, sketches array<struct<band: int, bits: array<long>>>"
+    return run, "id long, n_shingles long, set_a long, set_b long, sketches array<struct<band: int, bits: array<long>, spare: int>>"
 
 
 def _keys(width: int, similarity: Fraction):
@@ -209,19 +216,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("id", F.explode("keys").alias("key")))
     alike = Window.partitionBy("key")
     groups = stored(keys.select("key", F.min("id").over(alike).alias("a"), F.max("id").over(alike).alias("top"),
-                                F.col("id").alias("b")).where("a < top").drop("top"), "groups")
+                                F.count("*").over(alike).alias("n"), F.col("id").alias("b")).where("a < top").drop("top"), "groups")
 
     # |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) for linked sets, and their parity bits differ in no more.
     near = (hamming("bits", "bits2") * F.lit((1 + limit).numerator * (1 - limit).denominator)
             <= (F.col("n_shingles") + F.col("n_shingles2")) * F.lit((1 - limit).numerator * (1 + limit).denominator))
-    bits = sketches.select("id", "n_shingles", F.inline("sketches"))
+    inlined = sketches.select("id", "n_shingles", F.inline("sketches"))
+    bits = inlined.drop("spare")
     tried = (groups.where("a <> b").groupBy("a", "b").agg(F.min(F.shiftrightunsigned("key", 56)).alias("band"))
              .join(bits.toDF("a", "n_shingles", "band", "bits"), ["a", "band"])
              .join(bits.toDF("b", "n_shingles2", "band", "bits2"), ["b", "band"]))
     tried = stored(tried.where(near).select("a", "b"), "pairs")
     links = stored(linked_pairs(tried, texts.hint("merge"), width, limit), "links")
     found = components(links)
-    apart = (groups.join(found.withColumnRenamed("node", "b"), "b", "left")
+    common = Window.partitionBy("b", "band").orderBy(F.desc("n"), "key")
+    telling = (groups.select("b", F.shiftrightunsigned("key", 56).cast("int").alias("band"), "key", "n")
+               .withColumn("place", F.row_number().over(common))
+               .join(inlined.select(F.col("id").alias("b"), "band", "spare"), ["b", "band"]).where("place > spare"))
+    apart = (telling.join(found.withColumnRenamed("node", "b"), "b", "left")
              .select("key", "b", F.coalesce("component_id", "b").alias("part")))
     split = apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = stored(apart.join(split.select("key"), "key")

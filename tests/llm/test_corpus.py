@@ -100,21 +100,40 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
-@pytest.mark.parametrize("width,similarity", [(3, 0.9), (5, 0.8)])
-def test_near_duplicates_match_brute_force(docs, empty, width, similarity):
+def near_groups(data, width, similarity):
+    """Number of shingles and smallest linked text of each text, from all pairs."""
     sets = []
-    for t in texts():
+    for t in data:
         words = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split()
         sets.append({tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     links = [(a, b) for a, b in combinations(range(len(sets)), 2)
              if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= round(100 * similarity) * len(sets[a] | sets[b])]
-    expected = groups(len(sets), links)
+    return {n: (len(s), first) for n, (s, first) in enumerate(zip(sets, groups(len(sets), links)))}
+
+
+@pytest.mark.parametrize("width,similarity", [(3, 0.9), (5, 0.8)])
+def test_near_duplicates_match_brute_force(docs, empty, width, similarity):
     found = jaccard_join.near_duplicates(docs, width=width, similarity=str(similarity)).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
-        n: (len(s), expected[n]) for n, s in enumerate(sets)}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == near_groups(texts(), width, similarity)
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    rnd = np.random.default_rng(4)
+    passage = [f"p{n}" for n in range(60)]
+    data = [passage + [f"w{n}" for n in rnd.integers(0, 5000, size)] for size in rnd.integers(60, 160, 90)]
+    for words in data[:40]:  # near copies, some of them just too different
+        near = list(words)
+        for at in rnd.integers(0, len(near), int(rnd.integers(1, 6))):
+            near[at] = "changed"
+        data.append(near)
+    data = [" ".join(words) for words in data]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")).collect()
+    expected = near_groups(data, 5, 0.8)
+    assert len({first for _, first in expected.values()}) < len(data)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     rnd = np.random.default_rng(2)
     base = rnd.normal(size=(20, 20))
