@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import DEFAULT_BROADCAST_ROWS
-from larder.operators.schema import conform_by_name, conform_by_position, evolve_schema
+from larder.operators.schema import conform_by_name, conform_by_position, evolve_schema, refuse
 
 
 def insert_rows(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -73,12 +73,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str],
     small = src.limit(broadcast_rows + 1).count() <= broadcast_rows
     if small:
         per_key = F.broadcast(per_key)
-    joined = target.join(per_key, on, "left")
+    joined = refuse(target.join(per_key, on, "left"), F.col("_n") > 1, DUPLICATE_MATCH)
     matched = F.col("_n").isNotNull()
     updated = joined.select(*[
         F.col(c) if c in on else
-        F.when(matched & (F.col("_n") > 1), F.raise_error(F.lit(DUPLICATE_MATCH)))
-        .when(matched, F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c)
+        F.when(matched, F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c)
         for c in cols])
     target_keys = target.select(*on).distinct()
     inserted = src.join(target_keys, on, "left_anti").select(*cols)

@@ -2,10 +2,13 @@
 
 A versioned table is a folder holding
 
-* row folders: Parquet rows with a generated identity ``(_added_in, _rid)``,
-  written once per change and partitioned by ``_part`` (the table's
-  partition value, or 0);
-* tombstone folders: ``(_added_in, _rid, _removed_in)`` marks of removed rows;
+* row folders: Parquet rows with a generated identity ``(_origin, _added_in,
+  _rid)``, written once per change and partitioned by ``_part`` (the table's
+  partition value, or 0); ``_origin`` tells a clone's own rows from those it
+  shares with its source;
+* tombstone folders: marks of removed rows, their identity and ``_removed_in``;
+* rewritten folders: the same marks for rows that a rewrite left out. Reads
+  need none of them; they tell an expiry which versions still hold such rows;
 * ``_log``: one small Parquet record per version with its time, operation,
   row count, schema and the list of row and tombstone folders that make up
   the version.
@@ -23,6 +26,7 @@ left for the storage's own lifecycle rules.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from urllib.parse import unquote
@@ -34,8 +38,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.changes import update_where
+from larder.operators.schema import conform_by_name
 
-ID_COLS = ["_added_in", "_rid"]
+ID_COLS = ["_origin", "_added_in", "_rid"]
+#: Folder value of rows whose partition value is NULL or empty text.
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MIN_RETENTION_HOURS = 168
 
 LOG_SCHEMA = T.StructType([
@@ -71,6 +78,11 @@ class Version:
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def masks(self) -> list[str]:
+        """Tombstone folders that reads apply to the row folders."""
+        return [f for f in self.tomb_folders if f.rsplit("/", 2)[-2] != "rewritten"]
+
 
 def partition_value(folder: str) -> str:
     """The ``_part`` value a leaf row folder holds, unescaped."""
@@ -109,6 +121,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by
+        self.origin = int.from_bytes(hashlib.sha256(self.root.encode()).digest()[:8], "big", signed=True)
 
     # --- log -----------------------------------------------------------
 
@@ -157,17 +170,15 @@ class VersionedTable:
 
     def _stored_schema(self, schema: T.StructType) -> T.StructType:
         return T.StructType(list(schema.fields) + [
-            T.StructField("_added_in", T.LongType()), T.StructField("_rid", T.LongType())])
+            T.StructField(c, T.LongType()) for c in ID_COLS])
 
-    _TOMB_SCHEMA = T.StructType([T.StructField("_added_in", T.LongType()),
-                                 T.StructField("_rid", T.LongType()),
-                                 T.StructField("_removed_in", T.LongType())])
+    _TOMB_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in [*ID_COLS, "_removed_in"]])
 
     def _state(self, v: Version) -> DataFrame:
         """Rows of a version with their identity columns."""
         rows = self._read_folders(v.row_folders, self._stored_schema(v.schema))
-        tombs = self._read_folders(v.tomb_folders, self._TOMB_SCHEMA)
-        if v.tomb_folders:
+        if v.masks:
+            tombs = self._read_folders(v.masks, self._TOMB_SCHEMA)
             rows = rows.join(tombs.select(*ID_COLS), ID_COLS, "left_anti")
         return rows
 
@@ -202,24 +213,29 @@ class VersionedTable:
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/v{version}-{uuid.uuid4().hex[:10]}"
 
+    def _partition(self) -> Column:
+        """The partition a row belongs to, as its folder is named."""
+        part = (self.partition_by if self.partition_by is not None else F.lit(0)).cast("string")
+        return F.when(part != "", part).otherwise(NO_PARTITION)
+
     def _write_partitioned(self, df: DataFrame, version: int) -> list[str]:
         """Write rows (identity columns included) and return their leaf folders."""
         folder = self._folder("rows", version)
-        part = self.partition_by if self.partition_by is not None else F.lit(0)
-        df.select("*", part.cast("string").alias("_part")).write.mode("overwrite") \
+        df.select("*", self._partition().alias("_part")).write.mode("overwrite") \
             .partitionBy("_part").parquet(folder)
         return [d for _, d in self._partition_folders([folder])]
 
     def _write_rows(self, df: DataFrame, version: int) -> tuple[list[str], int]:
-        out = df.select("*", F.lit(version).cast("long").alias("_added_in"),
+        out = df.select("*", F.lit(self.origin).alias("_origin"),
+                        F.lit(version).cast("long").alias("_added_in"),
                         F.monotonically_increasing_id().alias("_rid"))
         folders = self._write_partitioned(out, version)
         stored = self._stored_schema(df.schema)
         n = self._read_folders(folders, stored).count() if folders else 0
         return folders, n
 
-    def _write_tombs(self, ids: DataFrame, version: int) -> tuple[str, int]:
-        folder = self._folder("tombstones", version)
+    def _write_tombs(self, ids: DataFrame, version: int, kind: str = "tombstones") -> tuple[str, int]:
+        folder = self._folder(kind, version)
         ids.select(*ID_COLS, F.lit(version).cast("long").alias("_removed_in")) \
             .write.mode("overwrite").parquet(folder)
         n = self.spark.read.parquet(folder).count()
@@ -242,8 +258,9 @@ class VersionedTable:
         return self._commit(None, at, operation, n, df.schema, folders, [])
 
     def insert(self, df: DataFrame, at: dt.datetime) -> Version:
+        """Append rows by column name, cast to the table's types; a value that does not fit fails the insert."""
         prev = self.latest()
-        folders, n = self._write_rows(df.select(*prev.schema.fieldNames()), prev.version + 1)
+        folders, n = self._write_rows(conform_by_name(df, prev.schema), prev.version + 1)
         return self._commit(prev, at, "WRITE", prev.row_count + n, prev.schema,
                             prev.row_folders + folders, prev.tomb_folders)
 
@@ -317,7 +334,7 @@ class VersionedTable:
         version = prev.version + 1
         names = prev.schema.fieldNames()
         hit = F.coalesce(cond, F.lit(False))
-        state = self._state(prev).withColumn("_part", self.partition_by.cast("string"))
+        state = self._state(prev).withColumn("_part", self._partition())
         touched = [r["_part"] for r in
                    state.filter(hit).select("_part").distinct().collect()]
         if not touched:
@@ -330,10 +347,11 @@ class VersionedTable:
         else:
             changed = update_where(affected, cond, assignments)
         new_parts, _ = self._write_rows(changed, version)
+        gone, _ = self._write_tombs(state.filter(hit), version, "rewritten")
         kept = [d for d in prev.row_folders if partition_value(d) not in touched]
         count = self._state_count(kept + new_parts, prev)
         return self._commit(prev, at, "DELETE" if assignments is None else "UPDATE", count,
-                            prev.schema, kept + new_parts, prev.tomb_folders)
+                            prev.schema, kept + new_parts, [*prev.tomb_folders, gone])
 
     def _state_count(self, row_folders: list[str], prev: Version) -> int:
         v = Version(prev.version, prev.at, "", 0, prev.schema_json, row_folders,
@@ -389,7 +407,7 @@ class VersionedTable:
     def purge(self, at: dt.datetime) -> Version:
         """Fold removal marks into the data: a new version with no tombstones."""
         prev = self.latest()
-        tombs = self._read_folders(prev.tomb_folders, self._TOMB_SCHEMA)
+        tombs = self._read_folders(prev.masks, self._TOMB_SCHEMA)
         replaced = self._without(prev.row_folders, tombs, prev.schema, prev.version + 1)
         folders = [f for old in prev.row_folders for f in replaced[old]]
         return self._commit(prev, at, "PURGE", prev.row_count, prev.schema, folders, [])
@@ -408,11 +426,14 @@ class VersionedTable:
         versions = self.versions()
         latest = versions[-1]
         old_versions = [v.version for v in versions if v.at <= cutoff]
-        tombs = self._read_folders(latest.tomb_folders, self._TOMB_SCHEMA)
+        # Purged versions list no marks, so those of all versions count; a source's marks are its own.
+        marks = sorted({f for v in versions for f in v.tomb_folders if f.startswith(f"{self.root}/")})
+        tombs = self._read_folders(marks, self._TOMB_SCHEMA)
         dropped = tombs.filter(F.col("_removed_in").isin(old_versions)) if old_versions \
             else tombs.limit(0)
-        spans = [(int(r["_added_in"]), int(r["_removed_in"])) for r in
-                 dropped.select("_added_in", "_removed_in").distinct().collect()]
+        added = F.when(F.col("_origin") == self.origin, F.col("_added_in")).otherwise(0)  # shared rows came with the clone
+        spans = [(int(r["added"]), int(r["_removed_in"])) for r in
+                 dropped.select(added.alias("added"), "_removed_in").distinct().collect()]
         expired = {v.version for v in versions
                    if any(a <= v.version < r for a, r in spans)}
         if not spans:

@@ -26,11 +26,20 @@ def _parse(schema: T.StructType | str) -> T.StructType:
     return schema
 
 
-def _required(field: T.StructField, value: Column) -> Column:
-    if field.nullable:
-        return value
-    message = f"NULL in required column {field.name}"
-    return F.when(value.isNull(), F.raise_error(F.lit(message))).otherwise(value)
+def refuse(df: DataFrame, bad: Column, message: Column | str) -> DataFrame:
+    """Fail when ``bad`` is true for a row, whichever columns are read afterwards.
+
+    The check is a filter, which stays in the plan when columns are pruned.
+    """
+    message = F.lit(message) if isinstance(message, str) else message
+    return df.filter(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(True))
+
+
+def _refuse_nulls(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    for f in fields:
+        if not f.nullable:
+            df = refuse(df, F.col(f"`{f.name}`").isNull(), f"NULL in required column {f.name}")
+    return df
 
 
 def conform_by_position(df: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -43,9 +52,9 @@ def conform_by_position(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     if len(df.columns) != len(schema.fields):
         raise SchemaMismatch(
             f"insert has {len(df.columns)} columns, table has {len(schema.fields)}")
-    cols = [_required(f, F.col(f"`{src}`").cast(f.dataType)).alias(f.name)
+    cols = [F.col(f"`{src}`").cast(f.dataType).alias(f.name)
             for src, f in zip(df.columns, schema.fields)]
-    return df.select(*cols)
+    return _refuse_nulls(df.select(*cols), schema.fields)
 
 
 def conform_by_name(df: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -59,8 +68,8 @@ def conform_by_name(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise SchemaMismatch(f"source lacks table columns: {', '.join(missing)}")
-    return df.select(*[_required(f, F.col(f"`{f.name}`").cast(f.dataType)).alias(f.name)
-                       for f in schema.fields])
+    return _refuse_nulls(df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                                     for f in schema.fields]), schema.fields)
 
 
 def type_failures(df: DataFrame, column: str, to_type: str) -> Column:
@@ -93,7 +102,7 @@ def enforce_not_null(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Fail the write when a required column holds NULL."""
     req = set(required)
     fields = [T.StructField(f.name, f.dataType, f.name not in req) for f in df.schema.fields]
-    return df.select(*[_required(f, F.col(f.name)).alias(f.name) for f in fields])
+    return _refuse_nulls(df, fields)
 
 
 def enforce_not_null_report(df: DataFrame, required: Sequence[str],

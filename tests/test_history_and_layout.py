@@ -98,6 +98,49 @@ def test_expiry(spark, tmp_path):
     assert t.read(0).count() == t.read(2).count() == invoices(spark, 101, 150).count()
 
 
+def test_rewrite_of_rows_without_a_partition_value(spark, tmp_path):
+    rows = [(1, None, 1, None), (2, "", 2, None), (3, "Toys", 3, None), (4, None, 4, None)]
+    t = VersionedTable(spark, str(tmp_path / "n"), F.col("category"))
+    t.start(spark.createDataFrame(rows, SCHEMA), T0)
+    t.rewrite(F.col("invoice_id") == 1, T0 + H)
+    t.rewrite(F.col("category").isNull(), T0 + 2 * H, {"quantity": F.lit(9)})
+    t.rewrite(F.col("category") == "", T0 + 3 * H, {"quantity": F.lit(7)})
+    assert sorted((r["invoice_id"], r["quantity"]) for r in t.read().collect()) == [(2, 7), (3, 3), (4, 9)]
+    assert t.expire(0, T0 + 4 * H, force=True) == [0, 1, 2]
+    assert t.read().count() == 3
+
+
+def test_versions_before_a_purge_expire(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "p"))
+    t.start(invoices(spark), T0)
+    t.delete(F.col("invoice_id") > 50, T0 + H)
+    t.purge(T0 + 2 * H)
+    assert t.expire(0, T0 + 3 * H, force=True) == [0]
+    assert t.read(1).count() == t.read().count() == invoices(spark).filter("invoice_id <= 50").count()
+
+
+def test_changed_clone_keeps_the_rows_of_its_source(spark, tmp_path):
+    src = VersionedTable(spark, str(tmp_path / "s"))
+    src.start(invoices(spark, 1, 2), T0)
+    src.insert(invoices(spark, 3, 3).limit(1), T0 + H)
+    clone = src.shallow_clone(str(tmp_path / "c"), 1, T0 + 2 * H)
+    before = multiset(clone.read())
+    clone.insert(invoices(spark, 9, 9).limit(1), T0 + 3 * H)
+    clone.delete(F.col("invoice_id") == 9, T0 + 4 * H)
+    assert multiset(clone.read()) == before
+    clone.delete(F.col("invoice_id") == 3, T0 + 5 * H)
+    assert clone.expire(0, T0 + 6 * H, force=True) == [0, 1, 2]
+    assert clone.read().count() == len(before) - 1 and multiset(src.read()) == before
+
+
+def test_insert_refuses_values_of_another_type(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "i"))
+    t.start(invoices(spark, 1, 5), T0)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        t.insert(invoices(spark, 6, 6).withColumn("quantity", F.lit("many")), T0 + H)
+    assert len(t.versions()) == 1 and t.read().count() == invoices(spark, 1, 5).count()
+
+
 def test_compaction_and_zorder_keep_rows(spark, tmp_path):
     src = invoices(spark, 1, 400)
     t = VersionedTable(spark, str(tmp_path / "c"), F.col("category"))

@@ -189,3 +189,12 @@ def test_merge_change_feeds(spark):
         ("0003", 1), ("0004", 2), ("0004", 3)}
     empty = changes.merge_change_feeds(old, new.limit(0), ["start_lsn", "seqval", "operation"])
     assert empty.count() == old.count()
+
+
+def test_refusals_do_not_depend_on_the_columns_read(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "id INT, name STRING")
+    twice = spark.createDataFrame([(1, "x"), (1, "y")], "id INT, name STRING")
+    with pytest.raises(Exception, match="several source rows"):
+        changes.merge_upsert(target, twice, ["id"]).count()
+    with pytest.raises(Exception, match="NULL in required column name"):
+        schema.enforce_not_null(target.union(spark.sql("SELECT 3, NULL")), ["name"]).count()
