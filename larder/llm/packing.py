@@ -14,9 +14,11 @@ one number per range, tells a task where its first document begins.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -29,6 +31,8 @@ DIMS = 4
 BITS = 7
 #: Tokens that one range of the curve holds, about; bounds what a task reads.
 RANGE_TOKENS = 4_000_000
+#: Text bytes whose words are looked up together.
+TOKENIZED_BYTES = 8_000_000
 
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -58,6 +62,28 @@ def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
+def token_ids(encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts one after another, each text's closed by ``end_id``, and how many each has.
+
+    For tokenizers whose tokens never hold or depend on white space, nor mix
+    letters with punctuation: the distinct words between white space are
+    encoded once and looked up, without the mark that ends a clause.
+    """
+    apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"([A-Za-z])([.,;:!?]\s)", r"\1 \2")
+    split = pc.ascii_split_whitespace(apart)
+    words = split.flatten().dictionary_encode()
+    known = [e.ids for e in encoder.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+    sizes = np.array([*map(len, known), 1])
+    table = np.array([*chain.from_iterable(known), end_id], "<u4")
+    per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    # The end of a text is one more word, the last of the table.
+    spelled = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(per_text), len(known))
+    lengths = sizes[spelled]
+    ends = np.cumsum(lengths)
+    places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[spelled] - (ends - lengths), lengths)
+    return table[places], np.diff(ends[np.cumsum(per_text + 1) - 1], prepend=0)
+
+
 def _tokenize(tokenizer: str, end_id: int):
     """Tokens of each document with ``end_id`` behind them, and its hashed vector."""
 
@@ -67,13 +93,15 @@ def _tokenize(tokenizer: str, end_id: int):
         encoder = Tokenizer.from_str(tokenizer)
         encoder.encode_special_tokens = True
         signs = np.random.default_rng(11).normal(0, 1, (encoder.get_vocab_size() + 1, DIMS))
-        for batch in (part for whole in batches for part in arrays.slices(whole, "text")):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [np.array([*e.ids, end_id], "<u4") for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-            spots = [signs[np.minimum(i, len(signs) - 1)].mean(0) * np.sqrt(min(len(i), 256)) for i in ids]
+        for batch in (part for whole in batches for part in arrays.slices(whole, "text", TOKENIZED_BYTES)):
+            ids, counts = token_ids(encoder, batch.column("text"), end_id)
+            ends = np.cumsum(counts)
+            sums = np.add.reduceat(signs[np.minimum(ids, len(signs) - 1)], ends - counts)
+            spots = sums * (np.sqrt(np.minimum(counts, 256)) / counts)[:, None]
+            bounds = pa.py_buffer(np.r_[0, ends * 4].astype(np.int64))
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(map(len, ids), pa.int64()),
-                *(pa.array([s[k] for s in spots], pa.float64()) for k in range(DIMS))],
+                batch.column("id"), pa.Array.from_buffers(pa.large_binary(), len(batch), [None, bounds, pa.py_buffer(ids)]).cast(pa.binary()),
+                pa.array(counts, pa.int64()), *(pa.array(spots[:, k]) for k in range(DIMS))],
                 names=["id", "ids", "n", *(f"x{k}" for k in range(DIMS))])
 
     return run, "id long, ids binary, n long, " + ", ".join(f"x{k} double" for k in range(DIMS))
@@ -137,7 +165,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
     ``offset`` (its place there), and ``ids``, its tokens as little-endian
     unsigned 32-bit numbers. All sequences but the last are full; padding that
     one is left to the reader. Repeated rows and null ids are packed like any
-    other. ``tokenizer_file`` is read on the driver.
+    other. ``tokenizer_file`` is read on the driver; its tokens must neither
+    depend on white space nor mix letters with punctuation.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         run, schema = _tokenize(file.read(), end_id)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from larder.llm import (
     benchmark_leaks,
@@ -194,6 +195,16 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_tokens_equal_those_of_whole_texts():
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode_special_tokens = True
+    odd = ["", None, "Don't stop.Now, 'tis done!! ok.'s", " \u0301a. \u0301 \u0391\u03a3 <|endoftext|>\x1cb\x85c", "one\vtwo\fthree:\n4", *texts()]
+    ids, counts = packing.token_ids(encoder, pa.array(odd), 1)
+    whole = [[*encoder.encode(text or "", add_special_tokens=False).ids, 1] for text in odd]
+    assert counts.tolist() == [len(w) for w in whole]
+    assert ids.tolist() == [i for w in whole for i in w]
+
+
 def test_hilbert_places_are_neighbours():
     grid = np.array([(a, b) for a in range(16) for b in range(16)])
     order = grid[np.argsort(packing.hilbert(grid, bits=4))]
