@@ -72,7 +72,7 @@ def token_ids(encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.nda
     apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"([A-Za-z])([.,;:!?]\s)", r"\1 \2")
     split = pc.ascii_split_whitespace(apart)
     words = split.flatten().dictionary_encode()
-    known = [e.ids for e in encoder.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+    known = [encoder.encode(word, add_special_tokens=False).ids for word in words.dictionary.to_pylist()]
     sizes = np.array([*map(len, known), 1])
     table = np.array([*chain.from_iterable(known), end_id], "<u4")
     per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
@@ -92,12 +92,12 @@ def _tokenize(tokenizer: str, end_id: int):
 
         encoder = Tokenizer.from_str(tokenizer)
         encoder.encode_special_tokens = True
-        signs = np.random.default_rng(11).normal(0, 1, (encoder.get_vocab_size() + 1, DIMS))
+        signs = np.random.default_rng(11).normal(0, 1, (encoder.get_vocab_size() + 1, DIMS)).astype(np.float32)
         for batch in (part for whole in batches for part in arrays.slices(whole, "text", TOKENIZED_BYTES)):
             ids, counts = token_ids(encoder, batch.column("text"), end_id)
             ends = np.cumsum(counts)
             sums = np.add.reduceat(signs[np.minimum(ids, len(signs) - 1)], ends - counts)
-            spots = sums * (np.sqrt(np.minimum(counts, 256)) / counts)[:, None]
+            spots = sums.astype(np.float64) * (np.sqrt(np.minimum(counts, 256)) / counts)[:, None]
             bounds = pa.py_buffer(np.r_[0, ends * 4].astype(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.Array.from_buffers(pa.large_binary(), len(batch), [None, bounds, pa.py_buffer(ids)]).cast(pa.binary()),
