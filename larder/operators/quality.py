@@ -34,6 +34,16 @@ def expect_or_drop(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
             .filter(F.col("_passed")).drop("_passed"))
 
 
+def failed_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows that fail a rule, with ``failed_rules``, the names of all they fail in alphabetical order.
+
+    As in ``expect_or_drop``, a generator keeps the values from being derived twice.
+    """
+    failed = F.array_compact(F.array(*[
+        F.when(~F.coalesce(rules[name], F.lit(False)), F.lit(name)) for name in sorted(rules)]))
+    return df.select("*", F.explode(F.array(failed)).alias("failed_rules")).filter(F.size("failed_rules") > 0)
+
+
 def expectation_metrics(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule with ``passed`` and ``failed`` counts.
 

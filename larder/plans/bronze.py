@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,21 @@ BRONZE_COLUMNS = ("order_id", "order_timestamp", "restaurant_id", "customer_id",
                   "order_type", "items", "total_amount", "payment_method", "order_status")
 
 
-def decode_orders(messages: DataFrame) -> DataFrame:
+def decode_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One bronze order row per message, in the nine-field order shape.
 
     The value is parsed once as UTF-8 JSON into a variant. When it is not a
     JSON object every column is NULL. Text columns take a string
     field as is and any other JSON value as its JSON text; ``total_amount``
     takes only JSON numbers. The key,
-    topic metadata and any other fields are dropped. The plan is a single
+    topic metadata and any other fields are dropped, but for the message
+    columns in ``keep``, which come first. The plan is a single
     projection, so it runs in the scan's stage with no shuffle, in batch and
     in streams alike.
     """
     v = F.col("_v")
-    return messages.select(J.parse_object(F.col("value").cast("string")).alias("_v")).select(
+    return messages.select(*keep, J.parse_object(F.col("value").cast("string")).alias("_v")).select(
+        *keep,
         J.text_field(v, "order_id").alias("order_id"),
         J.text_field(v, "timestamp").alias("order_timestamp"),
         J.text_field(v, "restaurant_id").alias("restaurant_id"),

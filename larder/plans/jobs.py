@@ -18,7 +18,7 @@ from larder.functions.time import parse_iso_timestamp
 from larder.operators.changes import apply_changes
 from larder.operators.layout import write_optimized
 from larder.operators.quality import expectation_metrics as rule_metrics
-from larder.plans import bronze, dashboard, events, gold, pipeline, reshape, silver
+from larder.plans import bronze, dashboard, events, follow_up, gold, pipeline, reshape, silver
 from larder.session import ensure_checkpoint_dir, new_work_dir
 from larder.sources.files import persist, scan_csv, write_csv
 from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
@@ -415,3 +415,53 @@ def restaurant_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select("restaurant_id", "order_date", "orders",
                       F.col("_sum").cast("decimal(18,2)").alias("revenue"),
                       mean_half_up(F.col("_sum"), F.col("_n")).alias("avg_order_value"))
+
+
+# --- follow-up of orders ----------------------------------------------------
+
+def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the customer dimension as it stands after all changes; join dates are text."""
+    dim = silver.dim_customers(apply_customer_changes(spark, folder)).withColumn(
+        "join_date", F.col("join_date").cast("string"))
+    return persist(dim, new_work_dir(spark, "dim_customers"))
+
+
+def order_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The statuses each order went through, and how long each lasted."""
+    return follow_up.status_timeline(bronze_orders(spark, folder))
+
+
+def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that never became a fact order, with the rules they fail, stored for repair and replay."""
+    return _warehouse(spark, folder).rejected_orders()
+
+
+def menu_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far charged prices are off the menu; the lines that are off are stored beside the report.
+
+    Priced lines are written once, so the messages are parsed once for both.
+    """
+    priced = follow_up.with_menu_price(fact_order_items(spark, folder),
+                                       read_source(spark, folder, "menu_items"),
+                                       read_source(spark, folder, "menu_prices"))
+    priced = persist(priced, new_work_dir(spark, "priced_order_lines"))
+    persist(priced.filter("is_off").drop("is_off"), new_work_dir(spark, "order_lines_off_menu_price"))
+    return follow_up.price_drift(priced)
+
+
+def review_response_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between orders and their reviews per restaurant."""
+    orders = bronze.backfill_orders(read_source(spark, folder, "historical_orders"),
+                                    bronze_orders(spark, folder))
+    return follow_up.review_lag(read_source(spark, folder, "reviews"), orders)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers that order again in later months."""
+    return follow_up.retention(fact_orders(spark, folder))
+
+
+def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their stored lines."""
+    warehouse = _warehouse(spark, folder)
+    return follow_up.unreconciled_orders(warehouse.fact_orders(), warehouse.fact_order_items())

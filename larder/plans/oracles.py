@@ -440,6 +440,12 @@ def oracle_queries() -> dict[str, str]:
         "partitioned_order_write": FACT_ORDERS,
         "nest_order_lines": NEST_ORDER_LINES,
         "message_delivery_quality": MESSAGE_DELIVERY_QUALITY,
+        "build_dim_customers": DIM_CUSTOMERS,
+        "order_status_timeline": ORDER_STATUS_TIMELINE,
+        "menu_price_drift": MENU_PRICE_DRIFT,
+        "review_response_lag": REVIEW_RESPONSE_LAG,
+        "customer_retention": CUSTOMER_RETENTION,
+        "reconcile_order_totals": RECONCILE_ORDER_TOTALS,
     }
 
 
@@ -497,3 +503,61 @@ SELECT order_id,
        count(*)::INTEGER AS item_count, sum(subtotal)::DECIMAL(18,2) AS total_amount
 FROM ({FACT_ORDER_ITEMS}) GROUP BY order_id
 """
+
+DIM_CUSTOMERS = f"""
+SELECT customer_id, name, email, phone, city, join_date::VARCHAR AS join_date
+FROM ({APPLY_CUSTOMER_CHANGES})
+"""
+
+ORDER_STATUS_TIMELINE = f"""
+SELECT order_id, row_number() OVER w AS step, order_status, reported_at,
+       (epoch_us(lead(reported_at) OVER w) - epoch_us(reported_at)) / 1e6 AS seconds_in_status
+FROM (SELECT DISTINCT order_id, order_status, {PARSED_TS} AS reported_at FROM ({BRONZE_ORDERS}))
+WHERE order_id IS NOT NULL AND order_status IS NOT NULL AND reported_at IS NOT NULL
+WINDOW w AS (PARTITION BY order_id ORDER BY reported_at, order_status)
+"""
+
+MENU_PRICE_DRIFT = f"""
+SELECT restaurant_id, item_id, count(*) AS lines, count(*) FILTER (menu_price IS NULL) AS lines_unpriced,
+       count(*) FILTER (abs(unit_price - menu_price) > 0.05 * menu_price) AS lines_off,
+       min(unit_price - menu_price)::DECIMAL(10,2) AS min_gap,
+       max(unit_price - menu_price)::DECIMAL(10,2) AS max_gap
+FROM (SELECT l.*, p.price AS menu_price FROM ({FACT_ORDER_ITEMS}) l ASOF LEFT JOIN (
+        SELECT restaurant_id, item_id, timezone('UTC', valid_from) AS valid_from, price FROM menu_prices
+        UNION ALL SELECT restaurant_id, item_id, TIMESTAMP '0001-01-01', price FROM menu_items) p
+      ON l.restaurant_id = p.restaurant_id AND l.item_id = p.item_id AND l.order_timestamp >= p.valid_from)
+GROUP BY ALL
+"""
+
+REVIEW_RESPONSE_LAG = f"""
+SELECT restaurant_id, count(*) FILTER (lag >= 0) AS reviews_after,
+       avg(lag) FILTER (lag >= 0) AS avg_days_after, median(lag) FILTER (lag >= 0) AS median_days_after,
+       count(*) FILTER (lag < 0) AS reviews_before, avg(-lag) FILTER (lag < 0) AS avg_days_before,
+       count(*) FILTER (lag IS NULL) AS reviews_unmatched
+FROM (SELECT r.restaurant_id,
+             (epoch_us(timezone('UTC', r.review_timestamp)) - epoch_us(placed_at)) / 86400e6 AS lag
+      FROM reviews r LEFT JOIN (SELECT order_id, min(order_timestamp) AS placed_at
+                                FROM ({BACKFILL_ORDER_HISTORY}) GROUP BY order_id) USING (order_id))
+GROUP BY restaurant_id
+"""
+
+CUSTOMER_RETENTION = f"""
+WITH months AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS m FROM ({FACT_ORDERS})),
+     cohorts AS (SELECT customer_id, min(m) AS cohort_month FROM months GROUP BY customer_id),
+     sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, m) AS months_since, count(*) AS active_customers,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since
+"""
+
+RECONCILE_ORDER_TOTALS = f"""
+SELECT order_id, CASE WHEN line_total IS NULL THEN 'no_lines' WHEN order_total IS NULL THEN 'no_order'
+                      ELSE 'amount' END AS problem,
+       order_total, line_total,
+       (coalesce(order_total, 0) - coalesce(line_total, 0))::DECIMAL(18,2) AS difference
+FROM (SELECT order_id, sum(total_amount)::DECIMAL(18,2) AS order_total FROM ({FACT_ORDERS}) GROUP BY order_id)
+FULL JOIN (SELECT order_id, sum(subtotal)::DECIMAL(18,2) AS line_total FROM ({FACT_ORDER_ITEMS}) GROUP BY order_id)
+USING (order_id)
+WHERE order_total IS DISTINCT FROM line_total
+"""

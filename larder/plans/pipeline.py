@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import bronze, gold, silver
+from larder.plans import bronze, follow_up, gold, silver
 from larder.sources.files import persist
 from larder.sources.tables import SCHEMAS, read_source
 from larder.streaming import jobs as streams
@@ -71,6 +71,18 @@ class Warehouse:
         return self.spark.read.parquet(self.path("fact_orders")).select(
             *silver.FACT_ORDER_COLUMNS)
 
+    def rejected_orders(self) -> DataFrame:
+        """Append new topic messages that the fact rules reject to ``rejected_orders``.
+
+        The stream's checkpoint makes a rerun add no message twice.
+        """
+        topic = self.messages
+        if topic is None:
+            topic = file_stream(self.spark, self.source, "order_messages")
+        streams.run_append(topic, self.path("rejected_orders"), self._ck("rejected_orders"),
+                           follow_up.rejected_messages, self.trigger)
+        return self.spark.read.parquet(self.path("rejected_orders"))
+
     def fact_order_items(self) -> DataFrame:
         self.ingest()
         streams.stream_fact_order_items(self.spark, self.path("bronze_orders"),

@@ -6,7 +6,7 @@ shuffle, so the same function serves a batch read and a stream.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +41,14 @@ def order_rules() -> dict[str, Column]:
     }
 
 
-def shape_orders(bronze: DataFrame) -> DataFrame:
-    """Bronze orders with calendar fields, item counts and rounded amounts."""
+def shape_orders(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze orders with calendar fields, item counts and rounded amounts, behind the columns in ``keep``."""
     ts = parse_iso_timestamp(F.col("order_timestamp")) \
         if dict(bronze.dtypes)["order_timestamp"] == "string" else F.col("order_timestamp")
     with_ts = bronze.withColumn("order_timestamp", ts)
     d = utc_date(F.col("order_timestamp"))
     return with_ts.select(
+        *keep,
         "order_id",
         "order_timestamp",
         d.alias("order_date"),

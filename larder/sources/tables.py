@@ -23,6 +23,7 @@ SCHEMAS = {
     "address STRING, opening_date DATE, phone STRING",
     "menu_items": "restaurant_id STRING, item_id STRING, name STRING, category STRING, "
     "price DECIMAL(10,2), ingredients STRING, is_vegetarian BOOLEAN, spice_level STRING",
+    "menu_prices": "restaurant_id STRING, item_id STRING, valid_from TIMESTAMP, price DECIMAL(10,2)",
     "customer_cdc": "start_lsn BINARY, end_lsn BINARY, seqval BINARY, operation INT, "
     "update_mask BINARY, customer_id STRING, name STRING, email STRING, phone STRING, "
     "city STRING, join_date DATE, command_id INT",

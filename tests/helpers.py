@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["order_messages", "historical_orders", "reviews", "customers", "restaurants",
-          "menu_items", "customer_cdc", "invoices", "flow_events"]
+          "menu_items", "menu_prices", "customer_cdc", "invoices", "flow_events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
