@@ -67,12 +67,15 @@ def token_ids(encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.nda
 
     For tokenizers whose tokens never hold or depend on white space, nor mix
     letters with punctuation: the distinct words between white space are
-    encoded once and looked up, without the mark that ends a clause.
+    encoded once and looked up, without the mark that ends a clause. Words of
+    small ASCII letters need no normalising or splitting and go to the
+    tokenizer's model as they are.
     """
     apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"([A-Za-z])([.,;:!?]\s)", r"\1 \2")
     split = pc.ascii_split_whitespace(apart)
     words = split.flatten().dictionary_encode()
-    known = [encoder.encode(word, add_special_tokens=False).ids for word in words.dictionary.to_pylist()]
+    known = [[token.id for token in encoder.model.tokenize(word)] if word.isascii() and word.isalpha() and word.islower()
+             else encoder.encode(word, add_special_tokens=False).ids for word in words.dictionary.to_pylist()]
     sizes = np.array([*map(len, known), 1])
     table = np.array([*chain.from_iterable(known), end_id], "<u4")
     per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
