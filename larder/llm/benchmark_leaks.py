@@ -1,9 +1,11 @@
 """Benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts are canonicalised into templates: numbers, units behind numbers and names
-inside sentences become typed placeholders. The windows of consecutive template
-words of all benchmark items are a hash table; a document's windows are joined
-with it as the document is read. An item whose windows are mostly found is a
+inside sentences become typed placeholders. As names are told by their capitals,
+which a copy may have lost or put everywhere, each text is also read with its
+names as plain words. The windows of consecutive template words of all benchmark
+items are a hash table; a document's windows are joined with it as the document
+is read. An item whose windows are mostly found is a
 leak if its slots are filled consistently: one value of the item always
 corresponds to one value of the document, as in a re-parameterised question.
 
@@ -26,15 +28,16 @@ from larder.llm import arrays
 
 #: Characters of benchmark text that one block holds, about.
 BLOCK_CHARS = 20_000_000
+#: So many capitalised words in a row are a heading or a text in capitals, not names.
+CAPITALS = 5
 #: Units that count as such behind a number.
 UNITS = ("cm dollars euros feet ft g grams h hours inches kg kilograms kilometers km l liters m meters miles min "
          "minutes ml mm mph percent pounds s seconds usd years").split()
 
 WORD = arrays.byte_class((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 DIGIT = arrays.byte_class((ord("0"), ord("9")))
-CAPITAL = arrays.byte_class((ord("A"), ord("Z")))
 STOP = np.isin(np.arange(256), list(b".!?:;\n"))
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = np.array([3, 5, 7], np.uint64)
+SLOTS = NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = np.array([3, 5, 7], np.uint64)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -42,25 +45,43 @@ def _unit_hashes() -> np.ndarray:
     return arrays.Spans(data).hash(offsets[:-1], offsets[1:])
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of all texts its template code and its own hash, and the number of words of each text."""
+def _changed(data: np.ndarray, starts: np.ndarray, folded: np.ndarray, folded_starts: np.ndarray) -> np.ndarray:
+    """Whether case folding changed the first character of each word, as it does capitals of any alphabet."""
+    lead = data[starts]
+    out = lead != folded[folded_starts]
+    for k, least in enumerate((0xC0, 0xE0, 0xF0), 1):
+        longer = np.flatnonzero((lead >= least) & ~out)
+        out[longer] = data[starts[longer] + k] != folded[np.minimum(folded_starts[longer] + k, len(folded) - 1)]
+    return out
+
+
+def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word of all texts its template code, the same with names as plain words, and its own hash; words per text.
+
+    Case counts for telling names only; hashes are those of case-folded words.
+    """
     data, offsets = arrays.text_bytes(texts)
     starts, ends = arrays.runs(WORD[data], offsets)
     counts = np.diff(np.searchsorted(starts, offsets))
-    words = arrays.Spans(arrays.LOWER[data]).hash(starts, ends)
+    # Folding turns letters into letters, so the words stay the same in number and order.
+    folded, folded_offsets = arrays.text_bytes(pa.array([(t or "").casefold() for t in texts.to_pylist()], pa.large_string()))
+    folded_starts, folded_ends = arrays.runs(WORD[folded], folded_offsets)
+    words = arrays.Spans(folded).hash(folded_starts, folded_ends)
     if not len(words):
-        return words, words, counts
+        return words, words, words, counts
     first = np.zeros(len(words), bool)
     first[(np.cumsum(counts) - counts)[counts > 0]] = True
     stops = np.r_[0, np.cumsum(STOP[data])]
     opens = first | (stops[starts] > stops[np.r_[0, ends[:-1]]])
     number = DIGIT[data[starts]]
     behind = np.r_[False, number[:-1]] & ~first
-    codes = words.copy()
-    codes[CAPITAL[data[starts]] & ~opens] = NAME_SLOT
-    codes[np.isin(words, _unit_hashes()) & behind] = UNIT_SLOT
-    codes[number] = NUMBER_SLOT
-    return codes, words, counts
+    capital = _changed(data, starts, folded, folded_starts)
+    row = np.cumsum(opens | ~(capital | number))
+    name = capital & ~opens & (np.bincount(row, capital)[row] < CAPITALS)
+    plain = words.copy()
+    plain[np.isin(words, _unit_hashes()) & behind] = UNIT_SLOT
+    plain[number] = NUMBER_SLOT
+    return np.where(name & (plain == words), NAME_SLOT, plain), plain, words, counts
 
 
 class Items:
@@ -68,12 +89,14 @@ class Items:
 
     def __init__(self, ids: list[int], texts: list[str], width: int):
         self.ids, self.width = ids, width
-        codes, self.words, self.counts = templates(pa.array(texts, pa.large_string()))
-        self.codes = codes
-        hashes, self.windows = arrays.windows(codes, self.counts, width)
+        self.codes, plain, self.words, self.counts = templates(pa.array(texts, pa.large_string()))
+        hashes, self.windows = arrays.windows(self.codes, self.counts, width)
         self.starts = np.cumsum(self.counts) - self.counts
         owner = np.repeat(np.arange(len(ids)), self.windows)
         place = np.arange(len(hashes)) - np.repeat(np.cumsum(self.windows) - self.windows, self.windows)
+        others, _ = arrays.windows(plain, self.counts, width)
+        named = others != hashes
+        hashes, owner, place = np.r_[hashes, others[named]], np.r_[owner, owner[named]], np.r_[place, place[named]]
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owner, self.place = hashes[order], owner[order], place[order]
         self.seen = np.zeros(1 << 24, bool)
@@ -81,19 +104,23 @@ class Items:
 
     def leaks(self, texts: pa.Array, similarity: float) -> list[list[dict]]:
         """Per text the items it holds, with the share of their windows found and whether all slots are unchanged."""
-        codes, words, counts = templates(texts)
+        codes, plain, words, counts = templates(texts)
         hashes, windows = arrays.windows(codes, counts, self.width)
+        others, _ = arrays.windows(plain, counts, self.width)
         starts = np.cumsum(counts) - counts
-        at = np.flatnonzero(self.seen[(hashes >> np.uint64(40)).astype(np.int64)])
-        low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
+        named = np.flatnonzero(others != hashes)
+        at, hashes = np.r_[np.arange(len(hashes)), named], np.r_[hashes, others[named]]
+        likely = self.seen[(hashes >> np.uint64(40)).astype(np.int64)]
+        at, hashes = at[likely], hashes[likely]
+        low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
         at, low, many = at[high > low], low[high > low], (high - low)[high > low]
         entry = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         at = np.repeat(at, many)
         text = np.searchsorted(np.cumsum(windows), at, "right")
         place = at - (np.cumsum(windows) - windows)[text]
-        found: dict = defaultdict(lambda: defaultdict(list))
+        found: dict = defaultdict(lambda: defaultdict(set))
         for t, p, item, q in zip(text.tolist(), place.tolist(), self.owner[entry].tolist(), self.place[entry].tolist()):
-            found[t, item][q].append(p)
+            found[t, item][q].add(p)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for (t, item), places in sorted(found.items()):
             share = len(places) / int(self.windows[item])
@@ -103,16 +130,19 @@ class Items:
             back: dict[int, set] = defaultdict(set)
             slots = []
             offset = max((d := [p - q for q, ps in places.items() for p in ps]), key=d.count)
-            for q in range(int(self.counts[item])):
-                own, other = self.starts[item] + q, q + offset
-                if self.codes[own] in (NUMBER_SLOT, UNIT_SLOT, NAME_SLOT) and 0 <= other < counts[t] \
-                        and codes[starts[t] + other] == self.codes[own]:
-                    slots.append((int(self.words[own]), int(words[starts[t] + other])))
-                    values[slots[-1][0]].add(slots[-1][1])
-                    back[slots[-1][1]].add(slots[-1][0])
+            own = np.arange(max(0, -offset), min(int(self.counts[item]), int(counts[t]) - offset))
+            mine, other = self.starts[item] + own, starts[t] + own + offset
+            slot = np.isin(self.codes[mine], SLOTS)
+            same = (self.codes[mine] == codes[other]) | (self.words[mine] == words[other])
+            for pair in zip(self.words[mine[slot & same]].tolist(), words[other[slot & same]].tolist()):
+                slots.append(pair)
+                values[pair[0]].add(pair[1])
+                back[pair[1]].add(pair[0])
+            # A word between two that fit has taken the slot's place, also where capitals do not tell that it is a name.
+            replaced = slot & ~same & np.r_[True, same[:-1]] & np.r_[same[1:], True]
             steady = sum(len(values[own]) == len(back[other]) == 1 for own, other in slots)
             if steady >= similarity * len(slots):
-                out[t].append({"item_id": self.ids[item], "overlap": share, "exact": all(own == other for own, other in slots)})
+                out[t].append({"item_id": self.ids[item], "overlap": share, "exact": not replaced.any() and all(a == b for a, b in slots)})
         return out
 
 
@@ -122,7 +152,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
     An item leaks if at least ``similarity`` of its windows of ``width``
     template words stand in the text and as large a share of its slots is
-    filled consistently; ``exact`` says that no slot was changed. Items with
+    filled consistently; ``exact`` says that no slot was changed. Case does not
+    matter, but changed names are only known as such where names alone are
+    capitalised; elsewhere they count as changed words. Items with
     fewer words form one window; items and texts that are null or without
     words match nothing. Rows may repeat. An existing column ``leaks`` is
     replaced, all others stay as they are.

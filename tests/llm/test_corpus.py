@@ -181,6 +181,17 @@ def test_leaks_with_changed_numbers(spark):
     assert got == {1: [(7, True)], 2: [(7, False)], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_leaks_in_any_case(spark):
+    item = "Does the baker Éva Szűcs sell 12 rolls to Tom Müller before the café in Übersee opens at 9 or does Tom go home"
+    loud = "WHAT IS THE NAME OF THE LARGEST RIVER IN EUROPE"
+    bench = spark.createDataFrame([(7, item), (8, loud)], "item_id long, text string")
+    data = [(1, f"INTRO TEXT. {item.upper()}. MORE."), (2, item.lower()), (3, item.title()), (4, item.upper().replace("12", "15")),
+            (5, "THESE ARE QUITE DIFFERENT WORDS THAT ONLY HAPPEN TO STAND IN CAPITALS"), (6, item.replace("Tom", "Ödön")), (7, loud.lower())]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(data, "doc_id long, text string"), bench).collect()
+    got = {r["doc_id"]: [(x["item_id"], x["exact"]) for x in r["leaks"]] for r in found}
+    assert got == {1: [(7, True)], 2: [(7, True)], 3: [(7, True)], 4: [(7, False)], 5: [], 6: [(7, False)], 7: [(8, True)]}
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
