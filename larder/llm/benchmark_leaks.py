@@ -118,33 +118,67 @@ class Items:
         at = np.repeat(at, many)
         text = np.searchsorted(np.cumsum(windows), at, "right")
         place = at - (np.cumsum(windows) - windows)[text]
-        found: dict = defaultdict(lambda: defaultdict(set))
-        for t, p, item, q in zip(text.tolist(), place.tolist(), self.owner[entry].tolist(), self.place[entry].tolist()):
-            found[t, item][q].add(p)
+        item, own = self.owner[entry], self.place[entry]
+        order = np.lexsort((place, own, item, text))
+        hits = np.stack([text, item, own, place], 1)[order]
+        hits = hits[np.r_[True, (hits[1:] != hits[:-1]).any(1)][:len(hits)]]
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        for (t, item), places in sorted(found.items()):
-            share = len(places) / int(self.windows[item])
-            if share < similarity:
-                continue
-            values: dict[int, set] = defaultdict(set)
-            back: dict[int, set] = defaultdict(set)
-            slots = []
-            offset = max((d := [p - q for q, ps in places.items() for p in ps]), key=d.count)
-            own = np.arange(max(0, -offset), min(int(self.counts[item]), int(counts[t]) - offset))
-            mine, other = self.starts[item] + own, starts[t] + own + offset
-            slot = np.isin(self.codes[mine], SLOTS)
-            same = (self.codes[mine] == codes[other]) | (self.words[mine] == words[other])
-            for pair in zip(self.words[mine[slot & same]].tolist(), words[other[slot & same]].tolist()):
-                slots.append(pair)
-                values[pair[0]].add(pair[1])
-                back[pair[1]].add(pair[0])
-            # A word between two that fit has taken the slot's place, also where capitals do not tell that it is a name.
-            replaced = slot & ~same & np.r_[True, same[:-1]] & np.r_[same[1:], True]
-            steady = sum(len(values[own]) == len(back[other]) == 1 for own, other in slots)
-            if steady >= similarity * len(slots):
-                out[t].append({"item_id": self.ids[item], "overlap": share, "exact": not replaced.any() and all(a == b for a, b in slots)})
+        if not len(hits):
+            return out
+        pairs = np.flatnonzero(np.r_[True, (hits[1:, :2] != hits[:-1, :2]).any(1)])
+        found = np.add.reduceat(np.r_[True, (hits[1:, :3] != hits[:-1, :3]).any(1)].astype(np.int64), pairs)
+        ends = np.r_[pairs[1:], len(hits)]
+        shares = found / self.windows[hits[pairs, 1]]
+        for k in np.flatnonzero(shares >= similarity):
+            own, place = hits[pairs[k]:ends[k], 2:].T
+            t, item = hits[pairs[k], :2].tolist()
+            span = slice(starts[t], starts[t] + counts[t])
+            fits = [exact for offset in self.offsets(item, own, place, similarity)
+                    if (exact := self.fit(item, offset, codes[span], words[span], similarity)) is not None]
+            if fits:
+                out[t].append({"item_id": self.ids[item], "overlap": float(shares[k]), "exact": any(fits)})
         return out
 
+    def offsets(self, item: int, own: np.ndarray, place: np.ndarray, similarity: float) -> list[int]:
+        """Where in a text the item may begin, given its windows ``own`` found at ``place``.
+
+        These are all places with the required share of windows, also when
+        words were put in or left out, so that the windows lie at several
+        offsets: then the offset with most of them counts. If the windows are
+        scattered over the text, it is the first offset with most of them.
+        """
+        shift = place - own
+        order = np.argsort(shift, kind="stable")
+        offsets, many = np.unique(shift, return_counts=True)
+        needed, length = similarity * self.windows[item], self.counts[item]
+        chosen = many >= needed
+        low, high = np.searchsorted(offsets, offsets - length, "right"), np.searchsorted(offsets, offsets + length)
+        sums = np.r_[0, np.cumsum(many)]
+        for k in np.flatnonzero(~chosen & (sums[high] - sums[low] >= needed)):
+            if many[k] == many[low[k]:high[k]].max():
+                near = own[order[sums[low[k]]:sums[high[k]]]]
+                chosen[k] = len(np.unique(near)) >= needed
+        chosen[many.argmax()] = True
+        return offsets[chosen].tolist()
+
+    def fit(self, item: int, offset: int, codes: np.ndarray, words: np.ndarray, similarity: float) -> bool | None:
+        """Whether no slot is changed where the item begins at word ``offset`` of a text; None if slots are filled inconsistently."""
+        own = np.arange(max(0, -offset), min(int(self.counts[item]), len(words) - offset))
+        mine, other = self.starts[item] + own, own + offset
+        slot = np.isin(self.codes[mine], SLOTS)
+        same = (self.codes[mine] == codes[other]) | (self.words[mine] == words[other])
+        slots = list(zip(self.words[mine[slot & same]].tolist(), words[other[slot & same]].tolist()))
+        values: dict[int, set] = defaultdict(set)
+        back: dict[int, set] = defaultdict(set)
+        for a, b in slots:
+            values[a].add(b)
+            back[b].add(a)
+        if sum(len(values[a]) == len(back[b]) == 1 for a, b in slots) < similarity * len(slots):
+            return None
+        # A word between two that fit has taken the slot's place, also where capitals do not tell that it is a name.
+        replaced = slot & ~same & np.r_[True, same[:-1]] & np.r_[same[1:], True]
+        return not replaced.any() and all(a == b for a, b in slots)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:

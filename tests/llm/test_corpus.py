@@ -192,6 +192,19 @@ def test_leaks_in_any_case(spark):
     assert got == {1: [(7, True)], 2: [(7, True)], 3: [(7, True)], 4: [(7, False)], 5: [], 6: [(7, False)], 7: [(8, True)]}
 
 
+def test_leaks_behind_changed_variants(spark):
+    item = "How far does a train go in 3 hours if it runs 80 km each hour and then 80 km more " \
+           "when the driver has been told to be slow near each station and quick in the open fields"
+    mixed = item.replace("80", "95", 1)
+    longer = item.replace("it runs", "it always runs")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    data = [(1, f"{mixed}. {item}"), (2, f"{mixed}. {mixed}. {item.replace('80', '95')}"), (3, f"{mixed}. {mixed}"),
+            (4, f"{mixed}. {longer}"), (5, f"{item.replace('80', '95')}. {item}")]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(data, "doc_id long, text string"), bench).collect()
+    got = {r["doc_id"]: [(x["item_id"], x["exact"]) for x in r["leaks"]] for r in found}
+    assert got == {1: [(7, True)], 2: [(7, False)], 3: [], 4: [(7, True)], 5: [(7, True)]}
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
