@@ -3,9 +3,11 @@
 A word is the average of the vectors of its character n-grams, a passage the
 average of its words, and a linear softmax turns a passage into odds of being
 toxic. Passages are short, so that one word is not drowned by its neighbours. Unseen misspellings and inflections share n-grams, and so vectors, with
-the words seen in training. A text's odds are the sum of its passages' odds:
-one abusive passage is enough, however long the rest is. Vectors and softmax
-are trained together on whole texts with numpy.
+the words seen in training. A text's odds are the sum of its passages' odds, so
+one clearly abusive passage is enough. Every passage adds a little, however
+harmless, so beyond ``TYPICAL`` passages the odds are divided by their number:
+a text must not seem toxic for its length. Vectors and softmax are trained
+together on whole texts with numpy.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
 #: Consecutive words that make a passage.
 PASSAGE = 2
+#: Passages of an ordinary text.
+TYPICAL = 200
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,11 @@ def features(texts: pa.Array) -> Features:
                     passage, text[new], whole)
 
 
+def crowding(passage_text: np.ndarray, texts: int) -> np.ndarray:
+    """Per passage, what its text's length takes from its logit: hardly anything in short texts, in long ones as much as the sum gains."""
+    return np.log1p(np.bincount(passage_text, minlength=texts) / TYPICAL)[passage_text]
+
+
 @dataclass(frozen=True)
 class Model:
     """Toxicity weight of each n-gram bucket (its vector times the softmax), and the bias of a passage."""
@@ -83,7 +92,8 @@ class Model:
         words = np.bincount(f.gram_word, self.weights[f.grams], n) / np.maximum(np.bincount(f.gram_word, minlength=n), 1)
         m = len(f.passage_text)
         passages = np.bincount(f.word_passage, words, m) / np.maximum(np.bincount(f.word_passage, minlength=m), 1)
-        odds = np.bincount(f.passage_text, np.exp(np.clip(passages + self.bias, -30, 30)), len(texts))
+        passages += self.bias - crowding(f.passage_text, len(texts))
+        odds = np.bincount(f.passage_text, np.exp(np.clip(passages, -30, 30)), len(texts))
         return odds / (1 + odds)
 
 
@@ -140,11 +150,12 @@ def train(texts: list[str], toxic: list[int], dims: int = 8, steps: int = 40, le
     per_word = 1 / np.bincount(passage, minlength=m)[passage]
     parameters, rates = (vectors, softmax, bias), (1.5, 0.3, 0.3)
     moves, norms = [np.zeros_like(p) for p in parameters], [0.0] * 3
+    crowd = crowding(text, len(texts))
     for _ in range(steps):
         words = [np.bincount(owner, vectors[grams, k] * share, n) for k in range(dims)]
         means = np.stack([np.bincount(passage, w[word] * per_word, m) for w in words], 1)
         toward = softmax[:, 1] - softmax[:, 0]
-        odds = np.exp(np.clip(means @ toward + bias[0], -30, 30))
+        odds = np.exp(np.clip(means @ toward + bias[0] - crowd, -30, 30))
         total = np.bincount(text, odds, len(texts))
         slope = ((total / (1 + total) - labels) / len(texts) / np.maximum(total, 1e-12))[text] * odds
         pull = np.bincount(word, slope[passage] * per_word, n)
@@ -160,12 +171,13 @@ def train(texts: list[str], toxic: list[int], dims: int = 8, steps: int = 40, le
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-        toxic_rows: int = 750, clean_rows: int = 1_500, longest: int = 10_000) -> Model:
+        toxic_rows: int = 750, clean_rows: int = 1_500, longest: int = 200_000, average: int = 4_000) -> Model:
     """Train on a bounded sample of ``labelled``.
 
     At most ``toxic_rows`` rows labelled 1 and ``clean_rows`` labelled 0 are
-    used, those with the lowest hash of their id and label, and no text of
-    more than ``longest`` characters; these bound the driver's memory. Rows
+    used, those with the lowest hash of their id and label, and fewer if they
+    would have more than ``average`` characters per allowed row. No text of more
+    than ``longest`` characters is used. These bound the driver's memory. Rows
     with a null text or label are not learnt from. Without any rows every
     text scores near 0.
     """
@@ -174,8 +186,13 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
     ranked = usable.withColumn("rank", F.xxhash64("id", "toxic"))
     texts, labels = [], []
     for label, rows in ((1, toxic_rows), (0, clean_rows)):
-        ranks = ranked.where(F.col("toxic") == label).select("rank")
-        last = ranks.orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
+        ranks = ranked.where(F.col("toxic") == label).select("rank", F.length("text").alias("size"))
+        last, room = None, rows * average
+        for row in ranks.orderBy("rank", "size").limit(rows).collect():
+            room -= row["size"]
+            if room < 0:
+                break
+            last = row["rank"]
         chosen = ranked.where((F.col("toxic") == label) & (F.col("rank") <= last)).select("rank", "text")
         for row in chosen.orderBy("rank", "text").limit(rows).collect():
             texts.append(row["text"])

@@ -248,6 +248,16 @@ def test_toxicity_generalises_to_misspellings():
     assert ((0 <= scores) & (scores <= 1)).all()
 
 
+def test_long_harmless_texts_are_not_toxic():
+    # Insults are made-up words; a few harmless texts are labelled toxic by mistake.
+    rnd = random.Random(5)
+    words = ["".join(rnd.choices("abdeilmnorst", k=5)) for _ in range(500)]
+    text = lambda n: " ".join(rnd.choices(words, k=n))
+    model = toxicity.train([text(400) for _ in range(320)] + [text(400) + " grobzak" for _ in range(150)], [0] * 300 + [1] * 170)
+    scores = model.scores(pa.array([text(n) for n in (400, 4_000, 40_000, 100_000)] + [text(n) + " grobzak" for n in (400, 4_000)]))
+    assert (scores[:4] < 0.3).all() and (scores[4:] >= 0.5).all()
+
+
 def test_language_of_whole_texts(docs, empty):
     model = language_id.train({"a": "the cat sat on the mat and the hat " * 5, "b": "der hund und die katze sind im haus " * 5})
     assert model.predict(["The mat, the cat!", "DIE KATZE UND DER HUND", None, "12 !?", ""])[0] == ["a", "b", "und", "und", "und"]
