@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -186,15 +186,11 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
     ranked = usable.withColumn("rank", F.xxhash64("id", "toxic"))
     texts, labels = [], []
     for label, rows in ((1, toxic_rows), (0, clean_rows)):
-        ranks = ranked.where(F.col("toxic") == label).select("rank", F.length("text").alias("size"))
-        last, room = None, rows * average
-        for row in ranks.orderBy("rank", "size").limit(rows).collect():
-            room -= row["size"]
-            if room < 0:
-                break
-            last = row["rank"]
+        ranks = ranked.where(F.col("toxic") == label).select("rank")
+        last = ranks.orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
         chosen = ranked.where((F.col("toxic") == label) & (F.col("rank") <= last)).select("rank", "text")
-        for row in chosen.orderBy("rank", "text").limit(rows).collect():
+        size = F.sum(F.length("text")).over(Window.orderBy("rank", "text"))  # over the few rows chosen
+        for row in chosen.orderBy("rank", "text").limit(rows).withColumn("size", size).where(F.col("size") <= rows * average).collect():
             texts.append(row["text"])
             labels.append(label)
     return train(texts, labels)
