@@ -113,8 +113,8 @@ def windows(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
     """
     n = len(words)
     rolled = np.zeros(n, np.uint64)
-    for k in range(width):
-        rolled[:n - k] = rolled[:n - k] * _BASE + words[k:] if k < n else rolled
+    for k in range(min(width, n)):
+        rolled[:n - k] = rolled[:n - k] * _BASE + words[k:]
     ends = np.cumsum(counts)
     left = np.repeat(ends, counts) - np.arange(n)
     keep = left >= width

@@ -14,7 +14,8 @@ one number per range, tells a task where its first document begins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from struct import pack as packed
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ BITS = 7
 #: Tokens that one range of the curve holds, about; bounds what a task reads.
 RANGE_TOKENS = 4_000_000
 #: Text bytes whose words are looked up together.
-TOKENIZED_BYTES = 8_000_000
+TOKENIZED_BYTES = 4_000_000
+#: Words whose tokens a Python worker remembers, about; bounds its memory.
+KNOWN_WORDS = 400_000
 
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -62,42 +65,73 @@ def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
-def token_ids(encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of all texts one after another, each text's closed by ``end_id``, and how many each has.
+class WordTokens:
+    """A tokenizer that remembers the tokens of the words it met last.
 
     For tokenizers whose tokens never hold or depend on white space, nor mix
-    letters with punctuation: the distinct words between white space are
-    encoded once and looked up, without the mark that ends a clause. Words of
-    small ASCII letters need no normalising or splitting and go to the
-    tokenizer's model as they are.
+    letters with punctuation: texts are cut at white space and before the mark
+    that ends a clause, and each distinct word is encoded once. Words of ASCII
+    letters need no normalising but for their case, nor splitting, and go to
+    the tokenizer's model as they are.
     """
-    apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"([A-Za-z])([.,;:!?]\s)", r"\1 \2")
-    split = pc.ascii_split_whitespace(apart)
-    words = split.flatten().dictionary_encode()
-    known = [[token.id for token in encoder.model.tokenize(word)] if word.isascii() and word.isalpha() and word.islower()
-             else encoder.encode(word, add_special_tokens=False).ids for word in words.dictionary.to_pylist()]
-    sizes = np.array([*map(len, known), 1])
-    table = np.array([*chain.from_iterable(known), end_id], "<u4")
-    per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-    # The end of a text is one more word, the last of the table.
-    spelled = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(per_text), len(known))
-    lengths = sizes[spelled]
-    ends = np.cumsum(lengths)
-    places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[spelled] - (ends - lengths), lengths)
-    return table[places], np.diff(ends[np.cumsum(per_text + 1) - 1], prepend=0)
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.encoder.encode_special_tokens = True
+        normalizer = self.encoder.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.known: dict[str, bytes] = {}
+        self.latest: dict[str, bytes] = {}
+
+    def _encode(self, word: str) -> bytes:
+        plain = word.isascii() and word.isalpha()
+        if plain and self.folds_case and not word.islower():
+            spelled = self.known.get(word.lower()) or self._encode(word.lower())
+        else:
+            ids = ([t.id for t in self.encoder.model.tokenize(word)] if plain and word.islower()
+                   else self.encoder.encode(word, add_special_tokens=False).ids)
+            spelled = packed(f"<{len(ids)}I", *ids)
+        self.known[word] = spelled
+        return spelled
+
+    def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts one after another, each text's closed by ``end_id``, and how many each has."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known = self.latest
+        apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), r"(\pL)([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(apart)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        spelled = [self.known.get(word) or self._encode(word) for word in distinct]
+        self.latest = dict(zip(distinct, spelled))
+        spelled.append(packed("<I", end_id))
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 4
+        table = np.frombuffer(b"".join(spelled), "<u4")
+        per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        # The end of a text is one more word, the last of the table.
+        order = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(per_text), len(spelled) - 1)
+        lengths = sizes[order]
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[order] - (ends - lengths), lengths)
+        return table[places], np.diff(ends[np.cumsum(per_text + 1) - 1], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """The process's tokenizer, kept from task to task."""
+    return WordTokens(tokenizer)
 
 
 def _tokenize(tokenizer: str, end_id: int):
     """Tokens of each document with ``end_id`` behind them, and its hashed vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True
-        signs = np.random.default_rng(11).normal(0, 1, (encoder.get_vocab_size() + 1, DIMS)).astype(np.float32)
+        tokens = word_tokens(tokenizer)
+        signs = np.random.default_rng(11).normal(0, 1, (tokens.encoder.get_vocab_size() + 1, DIMS)).astype(np.float32)
         for batch in (part for whole in batches for part in arrays.slices(whole, "text", TOKENIZED_BYTES)):
-            ids, counts = token_ids(encoder, batch.column("text"), end_id)
+            ids, counts = tokens.ids(batch.column("text"), end_id)
             ends = np.cumsum(counts)
             sums = np.add.reduceat(signs[np.minimum(ids, len(signs) - 1)], ends - counts)
             spots = sums.astype(np.float64) * (np.sqrt(np.minimum(counts, 256)) / counts)[:, None]

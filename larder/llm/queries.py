@@ -15,6 +15,7 @@ from larder.llm import (
     license_scan,
     packing,
     secret_scan,
+    sequence_fill,
     substring_dedup,
     toxicity,
     vector_dedup,
@@ -78,6 +79,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def filled_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, its place in one of few sequences of at most 4096 tokens and a checksum of its tokens."""
+    pieces = sequence_fill.token_pieces(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return sequence_fill.fill_sequences(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=4096)
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, its links at cosine 0.98 within its label and its group of near copies."""
     return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))

@@ -219,14 +219,17 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
-def test_tokens_equal_those_of_whole_texts():
-    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoder.encode_special_tokens = True
-    odd = ["", None, "Don't stop.Now, 'tis done!! ok.'s", " \u0301a. \u0301 \u0391\u03a3 <|endoftext|>\x1cb\x85c", "one\vtwo\fthree:\n4", *texts()]
-    ids, counts = packing.token_ids(encoder, pa.array(odd), 1)
+def test_tokens_equal_those_of_whole_texts(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    encoder = tokens.encoder
+    odd = ["", None, "Don't stop.Now, 'tis done!! ok.'s", "STOP the É.É, A.B a...b x?!y", " \u0301a. \u0301 \u0391\u03a3 <|endoftext|>\x1cb\x85c", "one\vtwo\fthree:\n4", *texts()]
     whole = [[*encoder.encode(text or "", add_special_tokens=False).ids, 1] for text in odd]
-    assert counts.tolist() == [len(w) for w in whole]
-    assert ids.tolist() == [i for w in whole for i in w]
+    for limit in (packing.KNOWN_WORDS, 0, 0):  # the second and third time, words are forgotten between the calls
+        monkeypatch.setattr(packing, "KNOWN_WORDS", limit)
+        ids, counts = tokens.ids(pa.array(odd), 1)
+        assert counts.tolist() == [len(w) for w in whole]
+        assert ids.tolist() == [i for w in whole for i in w]
 
 
 def test_hilbert_places_are_neighbours():
@@ -272,3 +275,15 @@ def test_main_text_of_pages(spark):
     df = spark.createDataFrame(pages, "page_id long, html string, text string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(df, html_text.fit(df)).collect()}
     assert found == {n: f"Title {n} Some bold&plain text {n}. Second{n}" for n in range(40)} | {98: "", 99: ""}
+
+
+def test_near_duplicates_and_leaks_of_short_texts(spark):
+    # Fewer words in all than a window holds, and a short text behind one that is searched alone.
+    for rows in ([(1, "two words")], [(1, "word " * 120_000), (2, "two words"), (3, "two  words")]):
+        df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        for width in (3, 5):
+            found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(df, width=width).collect()}
+            assert found == {n: 2 if n == 3 else n for n, _ in rows}
+        items = spark.createDataFrame([(1, "two words"), (2, "one")], "item_id long, text string")
+        assert {r["doc_id"]: len(r["leaks"]) for r in benchmark_leaks.find_leaks(df, items).collect()} == {
+            n: int("two" in text) for n, text in rows}
