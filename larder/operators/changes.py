@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.operators.joins import DEFAULT_BROADCAST_ROWS
 from larder.operators.schema import conform_by_name, conform_by_position, evolve_schema, refuse
@@ -46,42 +47,52 @@ def delete_where(target: DataFrame, cond: Column) -> DataFrame:
 DUPLICATE_MATCH = "merge refused: several source rows match one target row"
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str],
+def match_source(target: DataFrame, source: DataFrame, on: Sequence[str], how: str = "left",
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Update matching target rows from the source by column name; insert the rest.
-
-    Every target row whose key equals a source row's key takes that row's
-    values (repeated target rows all update). Source rows matching no target
-    row are inserted. NULL keys never match. Two source rows matching one
-    target row make the whole result fail when it is computed.
+    """Pair each target row with the source row of its key: the struct columns ``target`` and ``source``.
 
+    ``source`` is NULL for a row without a match; NULL keys never match. Two
+    source rows for one target row make the result fail when it is computed.
     The source is first reduced to one row per key with its row count (a
-    partial aggregate, so a hot key costs one row per task). Target rows then
-    take their update through a left join on the key: broadcast when the
-    source has at most ``broadcast_rows`` rows, otherwise a shuffle join that
-    adaptive execution can split when one key holds a large share of the
-    target. Unmatched source rows, copies included, are found with an anti
-    join against the target's distinct keys.
+    partial aggregate, so a hot key costs one row per task). It is broadcast
+    when it has at most ``broadcast_rows`` rows, otherwise adaptive execution
+    can split a key that holds a large share of the target.
     """
-    on = list(on)
-    cols = target.columns
-    src = conform_by_name(source, target.schema)
-    values = [c for c in cols if c not in on]
-    per_key = src.groupBy(*on).agg(
+    per_key = source.groupBy(*on).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.first(F.struct(*[F.col(c) for c in values]), ignorenulls=False).alias("_s"))
-    small = src.limit(broadcast_rows + 1).count() <= broadcast_rows
-    if small:
+        F.first(F.struct(*source.columns), ignorenulls=False).alias("_source"))
+    if source.limit(broadcast_rows + 1).count() <= broadcast_rows:
         per_key = F.broadcast(per_key)
-    joined = refuse(target.join(per_key, on, "left"), F.col("_n") > 1, DUPLICATE_MATCH)
-    matched = F.col("_n").isNotNull()
-    updated = joined.select(*[
-        F.col(c) if c in on else
-        F.when(matched, F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c)
-        for c in cols])
-    target_keys = target.select(*on).distinct()
-    inserted = src.join(target_keys, on, "left_anti").select(*cols)
-    return updated.unionByName(inserted)
+    joined = refuse(target.join(per_key, list(on), how), F.col("_n") > 1, DUPLICATE_MATCH)
+    return joined.select(F.struct(*target.columns).alias("target"), F.col("_source").alias("source"))
+
+
+def take_assignments(matched: DataFrame, schema: T.StructType, on: Sequence[str],
+                     assignments: Mapping[str, Column] | None) -> DataFrame:
+    """The table's rows after a merge, from pairs of ``match_source``; see ``merge_upsert``."""
+    if assignments is None:
+        assignments = {f.name: F.col(f"source.`{f.name}`") for f in schema if f.name not in on}
+    old = lambda f: F.col(f"target.`{f.name}`")
+    return matched.select(*[
+        (F.when(F.col("source").isNotNull(), assignments[f.name].cast(f.dataType)).otherwise(old(f))
+         if f.name in assignments else old(f)).alias(f.name) for f in schema])
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str],
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 assignments: Mapping[str, Column] | None = None) -> DataFrame:
+    """Update matching target rows from the source by column name; insert the rest.
+
+    Every target row whose key equals a source row's key takes that row's
+    values (repeated target rows all update), or those of ``assignments``:
+    expressions per column that read the pair as ``target.<column>`` and
+    ``source.<column>``, while other columns stay. Source rows matching no
+    target row are inserted whole, copies included. NULL keys never match, and
+    two source rows for one target row fail the merge (see ``match_source``).
+    """
+    src = conform_by_name(source, target.schema)
+    updated = take_assignments(match_source(target, src, on, "left", broadcast_rows), target.schema, on, assignments)
+    return updated.unionByName(src.join(target.select(*on).distinct(), list(on), "left_anti"))
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -30,15 +30,15 @@ import hashlib
 import json
 import uuid
 from urllib.parse import unquote
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.operators.changes import update_where
-from larder.operators.schema import conform_by_name
+from larder.operators.changes import match_source, take_assignments, update_where
+from larder.operators.schema import SchemaMismatch, conform_by_name, enforce_columns, extra_columns
 
 ID_COLS = ["_origin", "_added_in", "_rid"]
 #: Folder value of rows whose partition value is NULL or empty text.
@@ -154,7 +154,10 @@ class VersionedTable:
             raise VersionError(f"no versions in {self.root}")
         return vs[-1]
 
-    def get(self, version: int) -> Version:
+    def get(self, version: int | dt.datetime) -> Version:
+        """A version by its number or as of a time."""
+        if isinstance(version, dt.datetime):
+            version = self.version_at(version)
         for v in self.versions():
             if v.version == version:
                 return v
@@ -182,8 +185,8 @@ class VersionedTable:
             rows = rows.join(tombs.select(*ID_COLS), ID_COLS, "left_anti")
         return rows
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Rows of ``version`` (default: the latest); an expired version raises."""
+    def read(self, version: int | dt.datetime | None = None) -> DataFrame:
+        """Rows of ``version``, a number or a time (default: the latest), in its own columns; an expired version raises."""
         v = self.latest() if version is None else self.get(version)
         if v.expired:
             raise VersionError(f"version {v.version} has expired and can no longer be read")
@@ -200,6 +203,33 @@ class VersionedTable:
     def read_at(self, at: dt.datetime) -> DataFrame:
         return self.read(self.version_at(at))
 
+    def _only_in(self, v: Version, other: Version) -> DataFrame:
+        """Rows of ``v`` that ``other`` does not share with it; only they are read where folders differ."""
+        stored = self._stored_schema(v.schema)
+        own = [f for f in v.row_folders if f not in other.row_folders]
+        shared = [f for f in v.row_folders if f in other.row_folders]
+        marks = self._read_folders([f for f in other.masks if f not in v.masks], self._TOMB_SCHEMA).select(*ID_COLS).distinct()
+        rows = self._read_folders(own, stored).unionByName(self._read_folders(shared, stored).join(marks, ID_COLS, "left_semi"))
+        masked = self._read_folders(v.masks, self._TOMB_SCHEMA).select(*ID_COLS)
+        return rows.join(masked, ID_COLS, "left_anti").select(*v.schema.fieldNames())
+
+    def difference(self, old: int | dt.datetime, new: int | dt.datetime) -> DataFrame:
+        """Rows of which ``new`` has more copies than ``old`` or fewer.
+
+        Both are read as multisets of whole rows in which NULL equals NULL.
+        Returns one row per distinct row whose number of copies differs:
+        ``copies``, above 0 where ``new`` has more and below 0 where it has
+        fewer, then the table's columns (NULL where a version lacks one).
+        """
+        a, b = self.get(old), self.get(new)
+        for v in (a, b):
+            if v.expired:
+                raise VersionError(f"version {v.version} has expired and can no longer be read")
+        signed = self._only_in(b, a).withColumn("_sign", F.lit(1)).unionByName(
+            self._only_in(a, b).withColumn("_sign", F.lit(-1)), allowMissingColumns=True)
+        names = [c for c in signed.columns if c != "_sign"]
+        return signed.groupBy(*names).agg(F.sum("_sign").alias("copies")).where("copies <> 0").select("copies", *names)
+
     def history(self) -> DataFrame:
         """Version, time, operation and row count, newest first."""
         rows = [(v.version, _to_micros(v.at), v.operation, v.row_count) for v in self.versions()]
@@ -257,13 +287,60 @@ class VersionedTable:
         folders, n = self._write_rows(df, 0)
         return self._commit(None, at, operation, n, df.schema, folders, [])
 
-    def insert(self, df: DataFrame, at: dt.datetime) -> Version:
-        """Append rows by column name, cast to the table's types; a value that does not fit fails the insert."""
+    def insert(self, df: DataFrame, at: dt.datetime, evolve: bool = False) -> Version:
+        """Append rows by column name, cast to the table's types; a value that does not fit fails the insert.
+
+        A column that the table lacks refuses the insert, unless ``evolve`` is
+        on: then the table gets it, NULL in earlier rows, and columns that
+        ``df`` lacks are NULL in its rows.
+        """
         prev = self.latest()
-        folders, n = self._write_rows(conform_by_name(df, prev.schema), prev.version + 1)
-        return self._commit(prev, at, "WRITE", prev.row_count + n, prev.schema,
+        enforce_columns(df, prev.schema, evolve)
+        schema = prev.schema
+        if evolve:
+            new = {name for name, _ in extra_columns(df, schema)}
+            df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in df.columns])
+            schema = T.StructType([*schema, *(T.StructField(f.name, f.dataType) for f in df.schema if f.name in new)])
+        folders, n = self._write_rows(conform_by_name(df, schema), prev.version + 1)
+        return self._commit(prev, at, "WRITE", prev.row_count + n, schema,
                             prev.row_folders + folders, prev.tomb_folders)
 
+    def alter(self, change: Callable[[DataFrame], DataFrame], at: dt.datetime, operation: str = "ALTER") -> Version:
+        """Record other columns for the same rows, without touching a data file.
+
+        ``change`` is a schema operator such as ``add_columns`` or
+        ``widen_type``; it is applied to an empty frame with the table's
+        columns. It may add, move or widen columns but not drop any. Earlier
+        versions keep their own columns.
+        """
+        prev = self.latest()
+        schema = change(self.spark.createDataFrame([], prev.schema)).schema
+        lost = set(prev.schema.fieldNames()) - set(schema.fieldNames())
+        if lost:
+            raise SchemaMismatch(f"stored columns cannot be dropped: {', '.join(sorted(lost))}")
+        return self._commit(prev, at, operation, prev.row_count, schema, prev.row_folders, prev.tomb_folders)
+
+    def merge(self, source: DataFrame, on: Sequence[str], at: dt.datetime,
+              assignments: Mapping[str, Column] | None = None) -> Version:
+        """Merge-on-read upsert by key, with the rules of ``changes.merge_upsert``.
+
+        Matching rows are marked and written anew; the rest of the source is
+        inserted. Two source rows for one table row fail the merge, and the
+        table stays as it was.
+        """
+        self._checkpointable()
+        prev = self.latest()
+        version = prev.version + 1
+        state = self._state(prev)
+        source = conform_by_name(source, prev.schema).checkpoint()
+        matched = match_source(state, source, on, "inner").checkpoint()
+        tomb_folder, removed = self._write_tombs(matched.select("target.*"), version)
+        added = source.join(state.select(*on).distinct(), list(on), "left_anti").select(*prev.schema.fieldNames())
+        row_folders, written = self._write_rows(
+            take_assignments(matched, prev.schema, on, assignments).unionByName(added), version)
+        return self._commit(prev, at, "MERGE", prev.row_count - removed + written, prev.schema,
+                            prev.row_folders + row_folders, prev.tomb_folders + [tomb_folder])
+
     def delete(self, cond: Column, at: dt.datetime) -> Version:
         """Merge-on-read delete: mark matching rows; data files stay as they are."""
         prev = self.latest()
@@ -291,20 +368,25 @@ class VersionedTable:
         ensure_checkpoint_dir(self.spark)
         return True
 
-    def restore(self, version: int, at: dt.datetime) -> Version:
-        """Make ``version``'s rows current again, recorded as a new version."""
+    def restore(self, version: int | dt.datetime, at: dt.datetime) -> Version:
+        """Make the rows of ``version``, a number or a time, current again, recorded as a new version.
+
+        The table gets that version's columns back; those widened since keep their wider type.
+        """
         prev = self.latest()
         old = self.get(version)
         if old.expired:
-            raise VersionError(f"version {version} has expired and cannot be restored")
+            raise VersionError(f"version {old.version} has expired and cannot be restored")
         new_version = prev.version + 1
         current = self._state(prev)
         wanted = self._state(old)
+        widest = {f.name: f for f in prev.schema}
+        schema = T.StructType([widest.get(f.name, f) for f in old.schema])
         gone = current.join(wanted.select(*ID_COLS), ID_COLS, "left_anti")
         back = wanted.join(current.select(*ID_COLS), ID_COLS, "left_anti")
         tomb_folder, _ = self._write_tombs(gone, new_version)
-        row_folders, _ = self._write_rows(back.select(*old.schema.fieldNames()), new_version)
-        return self._commit(prev, at, f"RESTORE {version}", old.row_count, old.schema,
+        row_folders, _ = self._write_rows(back.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema]), new_version)
+        return self._commit(prev, at, f"RESTORE {old.version}", old.row_count, schema,
                             prev.row_folders + row_folders, prev.tomb_folders + [tomb_folder])
 
     # --- copy-on-write -------------------------------------------------
@@ -360,9 +442,9 @@ class VersionedTable:
 
     # --- clones, purge and retention ------------------------------------
 
-    def shallow_clone(self, target_root: str, version: int | None, at: dt.datetime,
+    def shallow_clone(self, target_root: str, version: int | dt.datetime | None, at: dt.datetime,
                       partition_by: Column | None = None) -> VersionedTable:
-        """A branch at ``version`` that copies no rows and has its own history."""
+        """A branch at ``version`` (a number or a time) that copies no rows and has its own history."""
         src = self.latest() if version is None else self.get(version)
         clone = VersionedTable(self.spark, target_root, partition_by or self.partition_by)
         if clone.versions():
@@ -371,7 +453,7 @@ class VersionedTable:
                       list(src.row_folders), list(src.tomb_folders), parent=self.root)
         return clone
 
-    def deep_clone(self, target_root: str, version: int | None, at: dt.datetime) -> VersionedTable:
+    def deep_clone(self, target_root: str, version: int | dt.datetime | None, at: dt.datetime) -> VersionedTable:
         """A fully independent copy of ``version``'s rows."""
         clone = VersionedTable(self.spark, target_root, self.partition_by)
         clone.start(self.read(version), at, "DEEP CLONE")
@@ -438,8 +520,15 @@ class VersionedTable:
                    if any(a <= v.version < r for a, r in spans)}
         if not spans:
             return sorted(v.version for v in versions if v.expired)
-        all_folders = sorted({f for v in versions for f in v.row_folders})
-        rewritten = self._without(all_folders, dropped, latest.schema, latest.version)
+        # A folder is rewritten with the columns of the first version that has it, so that all of them can read it.
+        columns: dict[str, str] = {}
+        for v in versions:
+            for folder in v.row_folders:
+                columns.setdefault(folder, v.schema_json)
+        rewritten: dict[str, list[str]] = {}
+        for schema_json in set(columns.values()):
+            rewritten |= self._without(sorted(f for f, own in columns.items() if own == schema_json), dropped,
+                                       T.StructType.fromJson(json.loads(schema_json)), latest.version)
         for v in versions:
             v.row_folders = [f for old in v.row_folders for f in rewritten.get(old, [old])]
             v.expired = v.expired or v.version in expired
