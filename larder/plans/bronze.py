@@ -42,26 +42,35 @@ def decode_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def backfill_orders(history: DataFrame, live_bronze: DataFrame) -> DataFrame:
-    """Historical and live orders in one typed bronze shape, tagged by source.
-
-    No row is dropped or merged; live timestamps are parsed and amounts
-    rounded half up to cents.
-    """
-    hist = history.select(
-        F.lit("history").alias("source"),
+def live_orders(live_bronze: DataFrame, *keep: str) -> DataFrame:
+    """Decoded live orders in the typed shape of ``backfill_orders``, after the columns in ``keep``."""
+    return live_bronze.select(
+        *keep,
+        F.lit("live").alias("source"),
         "order_id",
-        F.col("order_timestamp").cast("timestamp").alias("order_timestamp"),
+        parse_iso_timestamp(F.col("order_timestamp")).alias("order_timestamp"),
         "restaurant_id", "customer_id", "order_type", "items",
         to_money(F.col("total_amount")).alias("total_amount"),
         "payment_method", "order_status",
     )
-    live = live_bronze.select(
-        F.lit("live").alias("source"),
+
+
+def history_orders(history: DataFrame) -> DataFrame:
+    """Historical orders in the typed shape of ``backfill_orders``."""
+    return history.select(
+        F.lit("history").alias("source"),
         "order_id",
-        parse_iso_timestamp(F.col("order_timestamp")).alias("order_timestamp"),
+        F.col("order_timestamp").cast("timestamp").alias("order_timestamp"),
         "restaurant_id", "customer_id", "order_type", "items",
         to_money(F.col("total_amount")).alias("total_amount"),
         "payment_method", "order_status",
     )
-    return hist.unionByName(live)
+
+
+def backfill_orders(history: DataFrame, live_bronze: DataFrame) -> DataFrame:
+    """Historical and live orders in one typed bronze shape, tagged by source.
+
+    No row is dropped or merged; live timestamps are parsed and amounts
+    rounded half up to cents.
+    """
+    return history_orders(history).unionByName(live_orders(live_bronze))

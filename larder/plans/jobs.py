@@ -18,7 +18,8 @@ from larder.functions.time import parse_iso_timestamp
 from larder.operators.changes import apply_changes
 from larder.operators.layout import write_optimized
 from larder.operators.quality import expectation_metrics as rule_metrics
-from larder.plans import bronze, dashboard, events, follow_up, gold, pipeline, reshape, silver
+from larder.operators.periods import value_periods
+from larder.plans import baskets, bronze, dashboard, events, follow_up, gold, pipeline, reshape, sentiment, silver, star_schema
 from larder.session import ensure_checkpoint_dir, new_work_dir
 from larder.sources.files import persist, scan_csv, write_csv
 from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
@@ -465,3 +466,54 @@ def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stored total differs from the sum of their stored lines."""
     warehouse = _warehouse(spark, folder)
     return follow_up.unreconciled_orders(warehouse.fact_orders(), warehouse.fact_order_items())
+
+
+def track_current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order with its latest reported state, from order history and the streamed topic."""
+    return _warehouse(spark, folder).current_orders()
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's periods of unchanged values, from the snapshot and the change rows, as a written table."""
+    periods = value_periods(read_source(spark, folder, "customers").select(*CUSTOMER_COLUMNS),
+                            read_source(spark, folder, "customer_cdc"), ["customer_id"], CHANGE_ORDER)
+    return persist(periods.select(
+        "customer_id", "version", *CUSTOMER_COLUMNS[1:], F.hex("opened_at.start_lsn").alias("valid_from"),
+        F.hex("closed_at.start_lsn").alias("valid_to"), F.col("closed_at").isNull().alias("is_current")),
+        new_work_dir(spark, "customer_history"))
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items that share orders, per restaurant, with their lift."""
+    return baskets.items_bought_together(fact_order_items(spark, folder))
+
+
+SENTIMENT_LEARNED_UNTIL = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def predict_review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of the reviews since a time, by a stored model that learned from the rated ones before it."""
+    reviews = read_source(spark, folder, "reviews")
+    past = F.coalesce(F.col("review_timestamp") < F.lit(SENTIMENT_LEARNED_UNTIL), F.lit(False))
+    model = new_work_dir(spark, "sentiment_model")
+    sentiment.learn(reviews.where(past), model)
+    return sentiment.predict(reviews.where(~past), model).select(
+        "review_id", sentiment.rated_sentiment(F.col("rating")).alias("actual_sentiment"), "predicted_sentiment")
+
+
+STAR_SCHEMA = "order_analytics"
+
+
+def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the three facts and three dimensions under their names and profile every column."""
+    warehouse = _warehouse(spark, folder)
+    tables = {
+        "fact_orders": warehouse.fact_orders(),
+        "fact_order_items": warehouse.fact_order_items(),
+        "fact_reviews": warehouse.fact_reviews(),
+        "dim_customers": build_dim_customers(spark, folder),
+        "dim_restaurants": build_dim_restaurants(spark, folder),
+        "dim_menu_items": build_dim_menu_items(spark, folder),
+    }
+    star_schema.publish(tables, STAR_SCHEMA, new_work_dir(spark, "star_schema"))
+    return star_schema.profile(spark, STAR_SCHEMA, list(tables))

@@ -446,6 +446,9 @@ def oracle_queries() -> dict[str, str]:
         "review_response_lag": REVIEW_RESPONSE_LAG,
         "customer_retention": CUSTOMER_RETENTION,
         "reconcile_order_totals": RECONCILE_ORDER_TOTALS,
+        "track_current_orders": CURRENT_ORDERS,
+        "customer_history": CUSTOMER_HISTORY,
+        "items_bought_together": ITEMS_BOUGHT_TOGETHER,
     }
 
 
@@ -561,3 +564,53 @@ FULL JOIN (SELECT order_id, sum(subtotal)::DECIMAL(18,2) AS line_total FROM ({FA
 USING (order_id)
 WHERE order_total IS DISTINCT FROM line_total
 """
+
+# The decoded messages with their place in the topic.
+PLACED_ORDERS = (BRONZE_ORDERS.replace("AS order_status\nFROM", "AS order_status, timestamp, topic, partition, \"offset\"\nFROM")
+                 .replace("THEN s::JSON END AS j\n", "THEN s::JSON END AS j, timestamp, topic, partition, \"offset\"\n")
+                 .replace("AS s FROM order_messages", "AS s, timestamp, topic, partition, \"offset\" FROM order_messages"))
+
+CURRENT_ORDERS = f"""
+SELECT source, order_id, order_timestamp, restaurant_id, customer_id, order_type, items, total_amount, payment_method, order_status
+FROM (
+  SELECT 'history' AS source, order_id, timezone('UTC', order_timestamp) AS order_timestamp, restaurant_id, customer_id, order_type,
+         items, total_amount, payment_method, order_status, NULL AS timestamp, NULL AS topic, NULL AS partition, NULL AS "offset"
+  FROM historical_orders
+  UNION ALL
+  SELECT 'live', order_id, {PARSED_TS}, restaurant_id, customer_id, order_type, items, {_money('total_amount')},
+         payment_method, order_status, timestamp, topic, partition, "offset"
+  FROM ({PLACED_ORDERS}))
+WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp DESC NULLS LAST, source DESC, timestamp DESC NULLS LAST,
+                           topic DESC, partition DESC, "offset" DESC) = 1
+"""
+
+CUSTOMER_HISTORY = """
+WITH events AS (
+  SELECT customer_id, {'n': name, 'e': email, 'p': phone, 'c': city, 'd': join_date} AS v, ''::BLOB AS lsn, ''::BLOB AS seq, 0 AS operation
+  FROM customers
+  UNION ALL
+  SELECT DISTINCT customer_id, {'n': name, 'e': email, 'p': phone, 'c': city, 'd': join_date}, start_lsn, seqval, operation
+  FROM customer_cdc WHERE operation <> 3),
+turns AS (
+  SELECT *, lead(lsn) OVER w AS closed, count(*) FILTER (WHERE operation <> 1) OVER w AS version
+  FROM (SELECT *, lag(operation) OVER w AS was, lag(v) OVER w AS old FROM events
+        WINDOW w AS (PARTITION BY customer_id ORDER BY lsn, seq, operation))
+  WHERE CASE WHEN operation = 1 THEN was <> 1 ELSE was IS NULL OR was = 1 OR v IS DISTINCT FROM old END
+  WINDOW w AS (PARTITION BY customer_id ORDER BY lsn, seq, operation))
+SELECT customer_id, version::INT AS version, v.n AS name, v.e AS email, v.p AS phone, v.c AS city, v.d AS join_date,
+       CASE WHEN operation > 0 THEN hex(lsn) END AS valid_from, hex(closed) AS valid_to, closed IS NULL AS is_current
+FROM turns WHERE operation <> 1
+"""
+
+ITEMS_BOUGHT_TOGETHER = f"""
+WITH i AS (SELECT DISTINCT restaurant_id, order_id, item_id FROM ({FACT_ORDER_ITEMS})),
+one AS (SELECT restaurant_id, item_id, count(*) AS n FROM i GROUP BY ALL),
+everything AS (SELECT restaurant_id, count(DISTINCT order_id) AS n FROM i GROUP BY ALL),
+two AS (SELECT a.restaurant_id, a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets
+        FROM i a JOIN i b ON a.restaurant_id = b.restaurant_id AND a.order_id = b.order_id AND a.item_id < b.item_id GROUP BY ALL)
+SELECT two.restaurant_id, item_a, item_b, baskets, a.n AS baskets_a, b.n AS baskets_b, baskets::DOUBLE * e.n / (a.n::DOUBLE * b.n) AS lift
+FROM two JOIN one a ON a.restaurant_id = two.restaurant_id AND a.item_id = item_a
+JOIN one b ON b.restaurant_id = two.restaurant_id AND b.item_id = item_b
+JOIN everything e ON e.restaurant_id = two.restaurant_id
+"""

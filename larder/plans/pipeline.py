@@ -14,6 +14,7 @@ from larder.plans import bronze, follow_up, gold, silver
 from larder.sources.files import persist
 from larder.sources.tables import SCHEMAS, read_source
 from larder.streaming import jobs as streams
+from larder.streaming.latest_rows import LatestRows
 from larder.streaming.sources import file_stream
 
 REVIEW_ANALYSIS_SCHEMA = SCHEMAS["reviews"] + ", analysis_json STRING"
@@ -63,6 +64,24 @@ class Warehouse:
                            self._ck("orders_typed"), trigger=self.trigger)
         return self.spark.read.parquet(self.path("orders_typed"))
 
+    def current_orders(self) -> DataFrame:
+        """One row per order with its latest reported state, from order history and the live topic.
+
+        The latest order time wins, whole row by whole row. On equal times a
+        live row goes before history, and among live rows that of the later
+        message. History is loaded before the first message.
+        """
+        place = ["timestamp", "topic", "partition", "offset"]
+        topic = self.messages
+        if topic is None:
+            topic = file_stream(self.spark, self.source, "order_messages")
+        live = bronze.live_orders(bronze.decode_orders(topic, place), *place).withColumn("is_live", F.lit(True))
+        history = bronze.history_orders(read_source(self.spark, self.source, "historical_orders"))
+        current = LatestRows(self.spark, self.path("current_orders"), ["order_id"], ["order_timestamp", "is_live", *place], live.schema)
+        current.start(history.withColumn("is_live", F.lit(False)))
+        current.run(live, self._ck("current_orders"), self.trigger)
+        return current.read().select(*history.columns)
+
     def fact_orders(self) -> DataFrame:
         self.ingest()
         streams.stream_fact_orders(self.spark, self.path("bronze_orders"),

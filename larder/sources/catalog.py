@@ -21,11 +21,15 @@ def _props(props: Mapping[str, str]) -> str:
     return ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
 
 
+def create_namespace(spark: SparkSession, name: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}")
+
+
 def create_table(spark: SparkSession, name: str, schema: str,
                  partition_by: Sequence[str] = (), props: Mapping[str, str] | None = None) -> None:
     """Create the namespace if absent, then an empty Parquet table with ``schema``."""
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+        create_namespace(spark, name.rsplit(".", 1)[0])
     sql = f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema}) USING parquet"
     if partition_by:
         sql += f" PARTITIONED BY ({', '.join(partition_by)})"
