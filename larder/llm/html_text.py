@@ -3,9 +3,10 @@
 A page is read as a sequence of text blocks, each with its path of tags and
 its words. A bidirectional LSTM labels every block with the whole page as
 context, so a paragraph is judged by what stands around it and not by its own
-markup alone. The network learns from pages that mark their article; its view
-of the markup is partly hidden in training, so that it also reads pages that
-mark less. Network and training are numpy.
+markup alone. The network learns from pages that mark their article, or, if
+there are none, from those that mark what is not part of it; its view of the
+markup is partly hidden in training, so that it also reads pages that mark
+less. Network and training are numpy.
 """
 
 from __future__ import annotations
@@ -35,10 +36,15 @@ ASIDE = frozenset("nav header footer aside form menu dialog ad ads advert advert
 MAIN = frozenset(("article", "main"))
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>?|<(" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
+                   r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+#: Beginnings of class names that tell what a page has elsewhere, or has not.
+ABOUT = ("has-", "has_", "with-", "with_", "no-", "no_", "without-")
+
 PATH, WORDS, EXTRA, HIDDEN = 48, 24, 5, 12
+#: Blocks of a page that training reads: half from its beginning, half from its end.
+TRAINED_BLOCKS = 400
 
 
 @dataclass
@@ -46,6 +52,19 @@ class Block:
     text: str
     path: tuple[str, ...]
     linked: int
+    marked: bool  # whether the markup makes it part of the article
+    aside: bool  # whether the markup makes it part of something else
+
+
+def _places(stack: list[tuple[str, tuple[str, ...]]]) -> tuple[bool, bool]:
+    """Whether open elements put a block in an article, and whether in something beside it.
+
+    Around the innermost article only tags count, as a page's wrappers are
+    often named after what else they hold.
+    """
+    article = max((k for k, (_, names) in enumerate(stack) if not MAIN.isdisjoint(names)), default=-1)
+    aside = any(tag in ASIDE for tag, _ in stack) or any(not ASIDE.isdisjoint(names) for _, names in stack[article + 1:])
+    return article >= 0 and not aside, aside
 
 
 def blocks(page: str) -> list[Block]:
@@ -58,7 +77,7 @@ def blocks(page: str) -> list[Block]:
     def end() -> None:
         nonlocal linked
         if joined := " ".join(html.unescape("".join(text)).split()):
-            out.append(Block(joined, tuple(dict.fromkeys(n for _, names in stack for n in names)), linked))
+            out.append(Block(joined, tuple(dict.fromkeys(n for _, names in stack for n in names)), linked, *_places(stack)))
         text.clear()
         linked = 0
 
@@ -82,17 +101,13 @@ def blocks(page: str) -> list[Block]:
         elif tag not in VOID and not attributes.endswith("/"):
             if stack and stack[-1][0] == tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 stack.pop()
-            names = (w.lower() for m in NAMES.finditer(attributes) for w in re.split(r"[\W_]+", next(filter(None, m.groups()), "")) if w)
+            given = (name for m in NAMES.finditer(attributes) for name in next(filter(None, m.groups()), "").lower().split())
+            names = (w for name in given if not name.startswith(ABOUT) for w in re.split(r"[\W_]+", name) if w)
             stack.append((tag, (tag, *names)))
     end()
     return out
 
 
-def marked(block: Block) -> bool:
-    """Whether the page's own markup makes a block part of the article."""
-    return not MAIN.isdisjoint(block.path) and ASIDE.isdisjoint(block.path)
-
-
 def inputs(page: list[Block], hide: np.random.Generator | None = None) -> np.ndarray:
     """A row per block: hashed path, hashed words, and sizes. ``hide`` leaves out some names of the path."""
     x = np.zeros((len(page), PATH + WORDS + EXTRA))
@@ -180,11 +195,21 @@ class Model:
 
 
 def train(pages: list[list[Block]], epochs: int = 30, batch: int = 32, seed: int = 0) -> Model:
-    """Fit the network on pages that mark their article, with Adam and back-propagation through whole pages."""
+    """Fit the network with Adam and back-propagation through whole pages.
+
+    The pages that mark their article teach it. If none does, all teach it that
+    everything is main text but links and what is marked as something else.
+    Without any page it finds no main text at all.
+    """
     random = np.random.default_rng(seed)
     width = PATH + WORDS + EXTRA
     p = [random.normal(0, 0.15, s) for s in ((width, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN)) * 2] + [random.normal(0, 0.15, 2 * HIDDEN + 1)]
-    pages = [page for page in pages if any(map(marked, page))]
+    pages = [page if len(page) <= TRAINED_BLOCKS else page[:TRAINED_BLOCKS // 2] + page[-TRAINED_BLOCKS // 2:] for page in pages if page]
+    if not pages:
+        return Model([w * 0 for w in p])
+    marking = [page for page in pages if any(b.marked for b in page)]
+    labels = [[b.marked if marking else not b.aside and 2 * b.linked < len(b.text) for b in page] for page in marking or pages]
+    pages = marking or pages
     first, second = [np.zeros_like(w) for w in p], [np.zeros_like(w) for w in p]
     turn = 0
     for _ in range(epochs):
@@ -193,7 +218,7 @@ def train(pages: list[list[Block]], epochs: int = 30, batch: int = 32, seed: int
             x, sizes = _padded([inputs(pages[k], random) for k in rows])
             y = np.zeros(x.shape[:2])
             for column, k in enumerate(rows):
-                y[:sizes[column], column] = [marked(b) for b in pages[k]]
+                y[:sizes[column], column] = labels[k]
             there = np.arange(len(x))[:, None] < sizes
             kept, kept_back = [], []
             turned = _reversed(x, sizes)
@@ -211,10 +236,16 @@ def train(pages: list[list[Block]], epochs: int = 30, batch: int = 32, seed: int
     return Model(p)
 
 
-def fit(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", rows: int = 300, longest: int = 20_000) -> Model:
-    """Train on the ``rows`` pages with the lowest hash of their id among those of at most ``longest`` characters."""
-    usable = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where(F.length("html").between(1, longest))
-    return train([blocks(r["html"]) for r in usable.orderBy(F.xxhash64("id"), "html").limit(rows).collect()])
+def fit(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", rows: int = 300) -> Model:
+    """Train on the ``rows`` pages with the lowest hash of their id, of any length; those that name an article go first."""
+    named = F.col(html_col).rlike(r"(?i)<(article|main)\b|(class|id|role)\s*=[^>]*\b(article|main)\b")
+    keyed = pages.where(F.length(html_col) > 0).select(F.struct((~named).alias("unnamed"), F.xxhash64(id_col).alias("hash")).alias("key"), html_col)
+    # The keys are compared first, so that no more than the chosen pages leave the executors.
+    last = keyed.select("key").orderBy("key").limit(rows).agg(F.max("key").alias("key")).first()["key"]
+    if last is None:
+        return train([])
+    chosen = keyed.where(F.col("key") <= F.struct(F.lit(last["unnamed"]), F.lit(last["hash"]))).select(html_col).limit(rows)
+    return train([blocks(r[0]) for r in chosen.collect()])
 
 
 def extract_text(pages: DataFrame, model: Model, html_col: str = "html") -> DataFrame:
