@@ -19,8 +19,14 @@ from larder.operators.joins import bounded_broadcast
 from larder.plans.silver import ISSUES
 
 
+#: Folder column of facts that are stored by month, as year * 100 + month.
+MONTH = "order_month"
+
+
 def in_range(df: DataFrame, start: dt.date, end: dt.date, col: str = "order_date") -> DataFrame:
-    """Rows whose date column lies in the inclusive range."""
+    """Rows whose date column lies in the inclusive range; of facts stored by month, only its months are read."""
+    if MONTH in df.columns:
+        df = df.filter(F.col(MONTH).between(start.year * 100 + start.month, end.year * 100 + end.month))
     return df.filter(F.col(col).between(F.lit(start), F.lit(end)))
 
 

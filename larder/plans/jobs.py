@@ -20,7 +20,8 @@ from larder.operators.layout import write_optimized
 from larder.operators.quality import expectation_metrics as rule_metrics
 from larder.operators.periods import value_periods
 from larder.plans import baskets, bronze, dashboard, events, follow_up, gold, pipeline, reshape, sentiment, silver, star_schema
-from larder.session import ensure_checkpoint_dir, new_work_dir
+from larder.plans.stored import stored_table
+from larder.session import new_work_dir
 from larder.sources.files import persist, scan_csv, write_csv
 from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import SCHEMAS, read_source, spread
@@ -56,6 +57,21 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return silver.fact_reviews(scored_reviews(spark, folder))
 
 
+def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders as they are stored, by month; the messages are parsed only when there are new ones."""
+    return stored_table(spark, folder, "fact_orders", ["order_messages"], lambda: fact_orders(spark, folder), "order_date")
+
+
+def stored_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact order lines as they are stored, by month."""
+    return stored_table(spark, folder, "fact_order_items", ["order_messages"], lambda: fact_order_items(spark, folder), "order_date")
+
+
+def stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact reviews as they are stored; each review is scored once."""
+    return stored_table(spark, folder, "fact_reviews", ["reviews"], lambda: fact_reviews(spark, folder))
+
+
 # --- ingestion and silver -------------------------------------------------
 
 def _warehouse(spark: SparkSession, folder: str):
@@ -120,81 +136,77 @@ def expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales mart, written partitioned by order date."""
-    summary = gold.sales_summary(fact_orders(spark, folder))
+    summary = gold.sales_summary(stored_orders(spark, folder))
     path = new_work_dir(spark, "sales_summary")
-    return persist(summary.repartition("order_date"), path, ["order_date"])
+    # The rows are few and the folders many, so the number of writing tasks is fixed.
+    writers = 4 * spark.sparkContext.defaultParallelism
+    return persist(summary.repartition(writers, "order_date"), path, ["order_date"])
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer profile mart from raw messages.
-
-    The decoded messages feed four aggregates; they are checkpointed to the
-    shared folder once, so each message is parsed once and a lost executor
-    never forces a re-read of the topic.
-    """
-    ensure_checkpoint_dir(spark)
-    bronze_df = bronze_orders(spark, folder).checkpoint()
+    """Customer profile mart, written and read back."""
     profiles = gold.customer_360(
         read_source(spark, folder, "customers"), read_source(spark, folder, "restaurants"),
-        silver.fact_orders(bronze_df), silver.fact_order_items(bronze_df),
-        read_source(spark, folder, "reviews"))
+        stored_orders(spark, folder), stored_order_items(spark, folder), read_source(spark, folder, "reviews"))
     return persist(profiles, new_work_dir(spark, "customer_360"))
 
 
 def restaurant_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurant review mart, written and read back."""
     mart = gold.restaurant_reviews(read_source(spark, folder, "restaurants"),
-                                   fact_reviews(spark, folder))
+                                   stored_reviews(spark, folder))
     return persist(mart, new_work_dir(spark, "restaurant_reviews"))
 
 
 def customers_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Customers without an order in the 90 days before the as-of date."""
-    return gold.customers_at_risk(customer_360(spark, folder), AT_RISK_AS_OF, 90)
+    mart = stored_table(spark, folder, "customer_360", ["customers", "restaurants", "order_messages", "reviews"],
+                        lambda: customer_360(spark, folder))
+    return gold.customers_at_risk(mart, AT_RISK_AS_OF, 90)
 
 
 # --- dashboards -----------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures over the dashboard date range."""
-    return dashboard.sales_kpis(fact_orders(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.sales_kpis(stored_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with an order in the last 90 days of the dashboard range."""
-    return dashboard.active_customers(fact_orders(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.active_customers(stored_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and orders per day of the dashboard range, from the daily mart."""
-    summary = gold.sales_summary(dashboard.in_range(fact_orders(spark, folder),
-                                                    RANGE_START, RANGE_END))
+    summary = stored_table(spark, folder, "daily_sales", ["order_messages"],
+                           lambda: gold.sales_summary(stored_orders(spark, folder)), "order_date")
     return dashboard.daily_sales(summary, RANGE_START, RANGE_END)
 
 
 def best_selling_items(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten item names by quantity over the dashboard range."""
-    return dashboard.best_selling_items(fact_order_items(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.best_selling_items(stored_order_items(spark, folder), RANGE_START, RANGE_END)
 
 
 def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders per weekday over the dashboard range."""
-    return dashboard.orders_by_weekday(fact_orders(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.orders_by_weekday(stored_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders per weekday and UTC hour over the dashboard range."""
-    return dashboard.peak_hours(fact_orders(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.peak_hours(stored_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def revenue_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and distinct orders per channel over the dashboard range."""
-    return dashboard.revenue_by_order_type(fact_orders(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.revenue_by_order_type(stored_orders(spark, folder), RANGE_START, RANGE_END)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Line revenue per food category over the dashboard range."""
-    return dashboard.revenue_by_category(fact_order_items(spark, folder), RANGE_START, RANGE_END)
+    return dashboard.revenue_by_category(stored_order_items(spark, folder), RANGE_START, RANGE_END)
 
 
 def _restaurants_and_name(spark: SparkSession, folder: str):
@@ -223,13 +235,13 @@ def restaurant_city(spark: SparkSession, folder: str) -> DataFrame:
 def review_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment counts for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
-    return dashboard.review_sentiment_counts(fact_reviews(spark, folder), restaurants, name)
+    return dashboard.review_sentiment_counts(stored_reviews(spark, folder), restaurants, name)
 
 
 def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sentiment counts for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
-    return dashboard.sentiment_trend(fact_reviews(spark, folder), restaurants, name)
+    return dashboard.sentiment_trend(stored_reviews(spark, folder), restaurants, name)
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,13 +253,13 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def issue_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged reviews per issue for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
-    return dashboard.issue_categories(fact_reviews(spark, folder), restaurants, name)
+    return dashboard.issue_categories(stored_reviews(spark, folder), restaurants, name)
 
 
 def recent_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Latest positive and negative reviews for the featured restaurant's name."""
     restaurants, name = _restaurants_and_name(spark, folder)
-    return dashboard.recent_reviews(fact_reviews(spark, folder), restaurants, name)
+    return dashboard.recent_reviews(stored_reviews(spark, folder), restaurants, name)
 
 
 def refresh_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +272,7 @@ def refresh_log(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_unique_customers(spark: SparkSession, folder: str,
                                   relative_error: float = 0.01) -> DataFrame:
     """Distinct customers per order date from mergeable sketches (HyperLogLog++)."""
-    return fact_orders(spark, folder).groupBy("order_date").agg(
+    return stored_orders(spark, folder).groupBy("order_date").agg(
         F.approx_count_distinct("customer_id", relative_error).cast("bigint")
         .alias("unique_customers"))
 
@@ -277,7 +289,7 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str,
     its number of orders. (``percentile_approx`` picks the rank ``ceil(q * n)``,
     which misses the bound on small restaurants.)
     """
-    freq = fact_orders(spark, folder).groupBy("restaurant_id", "total_amount").agg(
+    freq = stored_orders(spark, folder).groupBy("restaurant_id", "total_amount").agg(
         F.count(F.lit(1)).alias("c"))
     by_value = Window.partitionBy("restaurant_id").orderBy("total_amount").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -298,7 +310,7 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str,
 
 def nest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines packed back into one JSON order per order id."""
-    return reshape.nest_order_lines(fact_order_items(spark, folder))
+    return reshape.nest_order_lines(stored_order_items(spark, folder))
 
 
 def expand_price_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +372,7 @@ def partitioned_order_write(spark: SparkSession, folder: str,
     few files and a date holding a large share of the rows is split over
     several tasks.
     """
-    facts = fact_orders(spark, folder)
+    facts = stored_orders(spark, folder)
     path = new_work_dir(spark, "fact_orders_by_date")
     before = facts.filter(F.col("order_date") < F.lit(split))
     after = facts.filter(F.col("order_date") >= F.lit(split))
@@ -410,7 +422,7 @@ def message_delivery_quality(spark: SparkSession, folder: str,
 
 def restaurant_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per restaurant and order date: distinct orders, revenue and mean order value."""
-    agg = fact_orders(spark, folder).groupBy("restaurant_id", "order_date").agg(
+    agg = stored_orders(spark, folder).groupBy("restaurant_id", "order_date").agg(
         F.countDistinct("order_id").cast("bigint").alias("orders"),
         F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_n"))
     return agg.select("restaurant_id", "order_date", "orders",
@@ -442,7 +454,7 @@ def menu_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     Priced lines are written once, so the messages are parsed once for both.
     """
-    priced = follow_up.with_menu_price(fact_order_items(spark, folder),
+    priced = follow_up.with_menu_price(stored_order_items(spark, folder),
                                        read_source(spark, folder, "menu_items"),
                                        read_source(spark, folder, "menu_prices"))
     priced = persist(priced, new_work_dir(spark, "priced_order_lines"))
@@ -459,7 +471,7 @@ def review_response_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each month's new customers that order again in later months."""
-    return follow_up.retention(fact_orders(spark, folder))
+    return follow_up.retention(stored_orders(spark, folder))
 
 
 def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,7 +497,7 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of items that share orders, per restaurant, with their lift."""
-    return baskets.items_bought_together(fact_order_items(spark, folder))
+    return baskets.items_bought_together(stored_order_items(spark, folder))
 
 
 SENTIMENT_LEARNED_UNTIL = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
