@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.changes import match_source, take_assignments, update_where
-from larder.operators.schema import SchemaMismatch, conform_by_name, enforce_columns, extra_columns
+from larder.operators.schema import SchemaMismatch, conform_by_name, enforce_columns, enforce_types, extra_columns
 
 ID_COLS = ["_origin", "_added_in", "_rid"]
 #: Folder value of rows whose partition value is NULL or empty text.
@@ -288,7 +288,11 @@ class VersionedTable:
         return self._commit(None, at, operation, n, df.schema, folders, [])
 
     def insert(self, df: DataFrame, at: dt.datetime, evolve: bool = False) -> Version:
-        """Append rows by column name, cast to the table's types; a value that does not fit fails the insert.
+        """Append rows by column name, converted to the table's types.
+
+        A value that does not fit its column, or a NULL in a required one,
+        refuses the whole insert: the rows are staged first, and the version
+        that shows them is recorded last.
 
         A column that the table lacks refuses the insert, unless ``evolve`` is
         on: then the table gets it, NULL in earlier rows, and columns that
@@ -301,7 +305,10 @@ class VersionedTable:
             new = {name for name, _ in extra_columns(df, schema)}
             df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in df.columns])
             schema = T.StructType([*schema, *(T.StructField(f.name, f.dataType) for f in df.schema if f.name in new)])
-        folders, n = self._write_rows(conform_by_name(df, schema), prev.version + 1)
+        given = {f.name: f.dataType for f in df.schema}
+        changing = {f.name: f.dataType.simpleString() for f in schema
+                    if isinstance(f.dataType, T.AtomicType) and given.get(f.name, f.dataType) != f.dataType}
+        folders, n = self._write_rows(conform_by_name(enforce_types(df, changing), schema), prev.version + 1)
         return self._commit(prev, at, "WRITE", prev.row_count + n, schema,
                             prev.row_folders + folders, prev.tomb_folders)
 
@@ -320,6 +327,15 @@ class VersionedTable:
             raise SchemaMismatch(f"stored columns cannot be dropped: {', '.join(sorted(lost))}")
         return self._commit(prev, at, operation, prev.row_count, schema, prev.row_folders, prev.tomb_folders)
 
+    def require(self, columns: Sequence[str], at: dt.datetime) -> Version:
+        """Declare columns NOT NULL from now on; refused if the table holds a NULL in one."""
+        prev = self.latest()
+        for name in columns:
+            if not self.read().where(F.col(f"`{name}`").isNull()).isEmpty():
+                raise SchemaMismatch(f"column {name} holds NULL")
+        schema = T.StructType([T.StructField(f.name, f.dataType, f.nullable and f.name not in columns) for f in prev.schema])
+        return self._commit(prev, at, "SET NOT NULL", prev.row_count, schema, prev.row_folders, prev.tomb_folders)
+
     def merge(self, source: DataFrame, on: Sequence[str], at: dt.datetime,
               assignments: Mapping[str, Column] | None = None) -> Version:
         """Merge-on-read upsert by key, with the rules of ``changes.merge_upsert``.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from larder.operators.history import Version, VersionedTable, partition_value
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
-Z_BITS = 16
+Z_BITS = 7
 
 
 def file_sizes(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -102,12 +102,15 @@ def auto_compact(table: VersionedTable, at: dt.datetime, min_files: int = 50,
     return compact(table, at, target_bytes, chosen, min_files)
 
 
-def _scaled(col: Column, lo, hi) -> Column:
-    """Map a numeric or date column linearly onto ``[0, 2**Z_BITS)``."""
-    span = F.greatest(F.lit(hi) - F.lit(lo), F.lit(1))
-    top = (1 << Z_BITS) - 1
-    v = F.floor((col - F.lit(lo)) * F.lit(top) / span).cast("long")
-    return F.least(F.greatest(F.coalesce(v, F.lit(0)), F.lit(0)), F.lit(top))
+def _rank(col: Column, bounds: Sequence[float]) -> Column:
+    """How many of the ascending ``bounds`` are at or below a value; a search tree of conditions."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low).cast("long")
+        middle = (low + high) // 2
+        return F.when(col < bounds[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return F.when(col.isNull(), F.lit(0).cast("long")).otherwise(search(0, len(bounds)))
 
 
 def _as_number(df: DataFrame, col: str) -> Column:
@@ -120,17 +123,19 @@ def _as_number(df: DataFrame, col: str) -> Column:
 
 
 def z_value(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Bit-interleaved Z-order key of the columns, each scaled by its min and max.
+    """Bit-interleaved Z-order key of the columns' quantile ranks.
 
-    One aggregate finds the ranges; the key itself is a built-in expression.
-    With one column it is simply that column's scaled value (a range sort).
+    Ranks follow the real order of the values, so neither outliers nor uneven
+    values crowd the rows into few keys. One pass finds the quantiles; the key
+    itself is a built-in expression. One column is its own key (a range sort).
     """
     nums = {c: _as_number(df, c) for c in cols}
-    bounds = df.agg(*[F.min(nums[c]).alias(f"lo_{c}") for c in cols],
-                    *[F.max(nums[c]).alias(f"hi_{c}") for c in cols]).first()
-    scaled = [_scaled(nums[c], bounds[f"lo_{c}"] or 0, bounds[f"hi_{c}"] or 0) for c in cols]
-    if len(scaled) == 1:
-        return scaled[0]
+    if len(cols) == 1:
+        return nums[cols[0]]
+    parts = 1 << Z_BITS
+    quantiles = df.select(*[nums[c].cast("double").alias(c) for c in cols]).approxQuantile(
+        list(cols), [k / parts for k in range(1, parts)], 0.25 / parts)
+    scaled = [_rank(nums[c], sorted(set(q))) for c, q in zip(cols, quantiles)]
     z = F.lit(0).cast("long")
     k = len(scaled)
     for bit in range(Z_BITS):

@@ -58,7 +58,17 @@ def test_refused_writes_leave_the_table_as_it_was(spark, table):
         table.alter(lambda t: t.drop("name"), T0 + HOUR)
     with pytest.raises(PySparkException):
         table.insert(spark.createDataFrame([(10**12, "x")], "id long, name string"), T0 + HOUR)
+    with pytest.raises(PySparkException):
+        table.insert(spark.createDataFrame([("7", "x"), ("C7", "x")], "id string, name string"), T0 + HOUR)
+    with pytest.raises(schema.SchemaMismatch):
+        table.require(["id"], T0 + HOUR)
     assert [v.version for v in table.versions()] == [0] and table.read().count() == 4
+    table.delete(F.col("id").isNull(), T0 + HOUR)
+    table.require(["id"], T0 + 2 * HOUR)
+    with pytest.raises(PySparkException):
+        table.insert(spark.createDataFrame([(None, "x"), (8, None)], "id int, name string"), T0 + 3 * HOUR)
+    table.insert(spark.createDataFrame([("8", None)], "id string, name string"), T0 + 3 * HOUR)
+    assert table.latest().version == 3 and rows(table.read()) == sorted([(1, "a"), (1, "a"), (2, None), (8, None)], key=str)
 
 
 def test_recovery_by_time(spark, table):
@@ -84,3 +94,16 @@ def test_periods_of_unchanged_values(spark):
         assert rows(got.select("id", "city", "version", "opened_at.at", "closed_at.at")) == sorted([
             ("a", "x", 1, None, 2), ("a", "y", 2, 2, 3), ("a", "y", 3, 5, None), ("b", None, 1, None, None),
             ("c", None, 1, 2, 3), ("c", "w", 2, 3, None)], key=str)
+
+
+def test_an_outlier_does_not_undo_clustering(spark):
+    from larder.operators import layout
+
+    # Made-up rows with one key far above all others.
+    df = spark.range(20_000).select(F.when(F.col("id") == 0, 10**9).otherwise(F.pmod(F.xxhash64("id"), F.lit(1000))).alias("a"),
+                                    F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)).alias("b"))
+    for cols in (["a"], ["a", "b"]):
+        path = new_work_dir(spark, "clustered")
+        layout.write_clustered(df, path, cols, 16)
+        files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path")).agg(F.min("a").alias("low"), F.max("a").alias("high")).collect()
+        assert len(files) == 16 and sum(f["low"] <= 500 <= f["high"] for f in files) <= 6
