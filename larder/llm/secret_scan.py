@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.work import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -101,8 +103,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns stay as they are.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    accepted = candidates(postings(texts, rules), rules).select(
-        F.struct("id").alias("_scan_key"), F.col("kinds").alias("_scan_kinds"))
+    # Once it is written, its size is known, and no text is shuffled to meet a small table.
+    accepted = stored(candidates(postings(texts, rules), rules).select(
+        F.struct("id").alias("_scan_key"), F.col("kinds").alias("_scan_kinds")), "scan_candidates")
     joined = (docs.withColumn("_scan_key", F.struct(F.col(id_col).alias("id")))
               .join(accepted, "_scan_key", "left")  # structs with null fields are equal
               .drop("_scan_key"))
