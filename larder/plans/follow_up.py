@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.time import MICROS_PER_DAY, parse_iso_timestamp
-from larder.operators.quality import failed_rules
+from larder.functions import json as J
+from larder.functions.time import MICROS_PER_DAY, parse_iso_timestamp, utc_date
+from larder.operators.quality import expect_or_drop, failed_rules
 from larder.plans import bronze, silver
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "value")
@@ -19,6 +20,66 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "order_id", "failed_rules", "value")
 
 
+def repaired_orders(rejected: DataFrame) -> DataFrame:
+    """Fact orders from rejected messages whose fault is only one of form, behind their place in the topic.
+
+    Payment methods and statuses lose outer spaces and capitals, an amount
+    written as text becomes a number, ``created_at`` stands in for a missing
+    time, and times such as 31/12/2025 18:30 are read as UTC. Messages that still
+    fail a rule are left out.
+    """
+    place = ["topic", "partition", "offset"]
+    message = J.parse_object(F.col("value").cast("string"))
+    orders = bronze.decode_orders(rejected.withColumn("_message", message), [*place, "_message"])
+    amount = F.try_variant_get("_message", "$.total_amount", "variant")
+    digits = F.when(F.schema_of_variant(amount) == "STRING", F.try_variant_get(amount, "$", "string"))
+    time = F.coalesce("order_timestamp", J.text_field(F.col("_message"), "created_at"))
+    repaired = orders.withColumns({
+        "total_amount": F.coalesce("total_amount", F.when(digits.rlike(r"^[0-9]+(\.[0-9]+)?\z"), digits.try_cast("double"))),
+        "order_timestamp": F.regexp_replace(time, r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z", "$3-$2-$1T$4:00Z"),
+        "payment_method": F.lower(F.trim("payment_method")),
+        "order_status": F.lower(F.trim("order_status")),
+    })
+    return expect_or_drop(silver.shape_orders(repaired, place), silver.order_rules())
+
+
+FINISHED = ["delivered", "completed"]
+
+
+def review_requests(orders: DataFrame, customers: DataFrame, restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
+    """A message to the customer of each finished order without a review, to be sent the day after the order.
+
+    It names the restaurant and all dishes. Orders without a time, a dish, an
+    e-mail address or a restaurant's name get none.
+    """
+    dishes = F.array_compact(F.transform(J.parse_objects(F.col("items"), "name STRING"), lambda item: item["name"]))
+    finished = (orders.where(F.col("order_status").isin(FINISHED) & F.col("order_timestamp").isNotNull())
+                .select("order_id", "customer_id", "restaurant_id", "order_timestamp", dishes.alias("dishes")).where(F.size("dishes") > 0)
+                .join(reviews.select("order_id"), "order_id", "left_anti")
+                .join(customers.select("customer_id", "email").where("email is not null"), "customer_id")
+                .join(restaurants.select("restaurant_id", "name").where("name is not null"), "restaurant_id"))
+    count = F.size("dishes")
+    last = F.element_at("dishes", -1)
+    listed = F.when(count == 1, last).otherwise(F.concat(
+        F.array_join(F.slice("dishes", 1, count - 1), ", "), F.when(count > 2, ", and ").otherwise(" and "), last))
+    return finished.select(
+        "order_id", "customer_id", "email", F.date_add(utc_date(F.col("order_timestamp")), 1).alias("send_on"),
+        F.concat(F.lit("How was your order from "), F.trim("name"), F.lit("? Tell us about "), listed, F.lit(".")).alias("message"))
+
+
+def contact_keys(customers: DataFrame) -> DataFrame:
+    """The values by which customer records belong to the same person: ``id`` and ``key``.
+
+    These are e-mail addresses without outer spaces and case, and the last
+    nine digits of phone numbers, so that a country code makes no difference.
+    """
+    email = F.lower(F.trim("email"))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    keys = F.array(F.when(email != "", F.concat(F.lit("e-mail "), email)),
+                   F.when(F.length(digits) >= 9, F.concat(F.lit("phone "), F.right(digits, F.lit(9)))))
+    return customers.select(F.col("customer_id").alias("id"), F.explode(F.array_compact(keys)).alias("key"))
+
+
 def _micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -8,6 +8,7 @@ shared folder (``spark.checkpoint.dir``) and return the written table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +17,15 @@ from larder.functions.money import mean_half_up
 from larder.functions.json import parse_object
 from larder.functions.time import parse_iso_timestamp
 from larder.operators.changes import apply_changes
+from larder.operators.keys import check_foreign_key, check_primary_key
 from larder.operators.layout import write_optimized
+from larder.operators.links import linked_records
 from larder.operators.quality import expectation_metrics as rule_metrics
 from larder.operators.periods import value_periods
-from larder.plans import baskets, bronze, dashboard, events, follow_up, gold, pipeline, reshape, sentiment, silver, star_schema
+from larder.plans import baskets, bronze, dashboard, events, follow_up, gold, pipeline, planning, reshape, sentiment, silver, star_schema
 from larder.plans.stored import stored_table
 from larder.session import new_work_dir
-from larder.sources.files import persist, scan_csv, write_csv
+from larder.sources.files import append_new, persist, scan_csv, write_csv
 from larder.sources.jdbc import SNAPSHOT_TABLES, snapshot_tables
 from larder.sources.tables import SCHEMAS, read_source, spread
 
@@ -516,10 +519,9 @@ def predict_review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 STAR_SCHEMA = "order_analytics"
 
 
-def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the three facts and three dimensions under their names and profile every column."""
+def _star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     warehouse = _warehouse(spark, folder)
-    tables = {
+    return {
         "fact_orders": warehouse.fact_orders(),
         "fact_order_items": warehouse.fact_order_items(),
         "fact_reviews": warehouse.fact_reviews(),
@@ -527,5 +529,87 @@ def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
         "dim_restaurants": build_dim_restaurants(spark, folder),
         "dim_menu_items": build_dim_menu_items(spark, folder),
     }
+
+
+def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the three facts and three dimensions under their names and profile every column."""
+    tables = _star_tables(spark, folder)
     star_schema.publish(tables, STAR_SCHEMA, new_work_dir(spark, "star_schema"))
     return star_schema.profile(spark, STAR_SCHEMA, list(tables))
+
+
+PRIMARY_KEYS = {
+    "fact_orders": ["order_id"],
+    "fact_order_items": ["order_id", "item_id"],
+    "fact_reviews": ["review_id"],
+    "dim_customers": ["customer_id"],
+    "dim_restaurants": ["restaurant_id"],
+    "dim_menu_items": ["restaurant_id", "item_id"],
+}
+FOREIGN_KEYS = [
+    ("fact_orders", ["customer_id"], "dim_customers"),
+    ("fact_reviews", ["customer_id"], "dim_customers"),
+    ("fact_orders", ["restaurant_id"], "dim_restaurants"),
+    ("fact_reviews", ["restaurant_id"], "dim_restaurants"),
+    ("fact_order_items", ["order_id"], "fact_orders"),
+    ("fact_reviews", ["order_id"], "fact_orders"),
+    ("fact_order_items", ["restaurant_id", "item_id"], "dim_menu_items"),
+]
+
+
+def check_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the star schema that break its primary and foreign keys, one row per key."""
+    tables = _star_tables(spark, folder)
+    checks = [check_primary_key(tables[name], name, key) for name, key in PRIMARY_KEYS.items()]
+    checks += [check_foreign_key(tables[name], name, key, tables[other], other) for name, key, other in FOREIGN_KEYS]
+    return reduce(DataFrame.unionByName, checks)
+
+
+# --- customers, growth and planning -------------------------------------------
+
+def replay_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders won back from rejected messages whose fault is only one of form."""
+    return _warehouse(spark, folder).replayed_orders()
+
+
+def link_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each customer record, told by shared e-mail addresses and phone numbers."""
+    customers = build_dim_customers(spark, folder)
+    groups = linked_records(follow_up.contact_keys(customers)).toDF("customer_id", "group_id")
+    people = persist(customers.select("customer_id").join(groups, "customer_id", "left").select(
+        "customer_id", F.coalesce("group_id", "customer_id").alias("person_id")), new_work_dir(spark, "people"))
+    sizes = people.groupBy("person_id").agg(F.count("*").alias("records"))
+    return persist(people.join(sizes, "person_id").select("customer_id", "person_id", "records"),
+                   new_work_dir(spark, "customer_links"))
+
+
+def request_reviews(spark: SparkSession, folder: str, sent: str | None = None) -> DataFrame:
+    """Messages that ask for a review of each finished order without one, added to the table at ``sent``.
+
+    An order that the table holds already is not asked for again. Without a
+    path, a new table is started.
+    """
+    messages = follow_up.review_requests(track_current_orders(spark, folder), build_dim_customers(spark, folder),
+                                         read_source(spark, folder, "restaurants"), read_source(spark, folder, "reviews"))
+    return append_new(messages, sent or new_work_dir(spark, "review_requests"), ["order_id"])
+
+
+def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Five dishes per customer and restaurant that go best with what they had there."""
+    advice = baskets.recommended_items(stored_orders(spark, folder), stored_order_items(spark, folder))
+    return persist(advice, new_work_dir(spark, "recommended_items"))
+
+
+def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of the chain, its cities and restaurants, and the growth over a year."""
+    return planning.monthly_growth(stored_orders(spark, folder), read_source(spark, folder, "restaurants"))
+
+
+FORECAST_START = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+FORECAST_HOURS = 30 * 24
+
+
+def forecast_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders to expect at each restaurant in every hour of a month, by a stored model of the time before it."""
+    demand = planning.learn_demand(stored_orders(spark, folder), FORECAST_START, new_work_dir(spark, "demand_model"))
+    return persist(planning.expected_orders(demand, FORECAST_START, FORECAST_HOURS), new_work_dir(spark, "order_forecast"))

@@ -397,6 +397,12 @@ def oracle_queries() -> dict[str, str]:
     """SQL per query name, for the queries whose result SQL states exactly."""
     return {
         "ingest_order_messages": BRONZE_ORDERS,
+        "recommend_items": RECOMMEND_ITEMS,
+        "monthly_sales_growth": MONTHLY_SALES_GROWTH,
+        "link_customer_records": LINK_CUSTOMER_RECORDS,
+        "request_reviews": REQUEST_REVIEWS,
+        "replay_rejected_orders": REPLAY_REJECTED_ORDERS,
+        "check_table_keys": CHECK_TABLE_KEYS,
         "build_fact_orders": FACT_ORDERS,
         "build_fact_order_items": FACT_ORDER_ITEMS,
         "expectation_metrics": EXPECTATION_METRICS,
@@ -614,3 +620,103 @@ FROM two JOIN one a ON a.restaurant_id = two.restaurant_id AND a.item_id = item_
 JOIN one b ON b.restaurant_id = two.restaurant_id AND b.item_id = item_b
 JOIN everything e ON e.restaurant_id = two.restaurant_id
 """
+
+RECOMMEND_ITEMS = f"""
+WITH i AS (SELECT DISTINCT restaurant_id, order_id, item_id FROM ({FACT_ORDER_ITEMS})),
+known AS (SELECT DISTINCT customer_id, restaurant_id, item_id FROM ({FACT_ORDERS}) JOIN i USING (order_id, restaurant_id)),
+two AS (SELECT a.restaurant_id, a.item_id AS had, b.item_id, count(*) AS n
+        FROM i a JOIN i b ON a.restaurant_id = b.restaurant_id AND a.order_id = b.order_id AND a.item_id <> b.item_id GROUP BY ALL)
+SELECT customer_id, restaurant_id,
+       row_number() OVER (PARTITION BY customer_id, restaurant_id ORDER BY score DESC, item_id) AS rank, item_id, score
+FROM (SELECT k.customer_id, k.restaurant_id, two.item_id, sum(n) AS score
+      FROM known k JOIN two ON two.restaurant_id = k.restaurant_id AND had = k.item_id GROUP BY ALL)
+ANTI JOIN known USING (customer_id, restaurant_id, item_id)
+QUALIFY rank <= 5
+"""
+
+MONTHLY_SALES_GROWTH = f"""
+WITH f AS (SELECT date_trunc('month', order_date)::DATE AS month, restaurant_id, total_amount, nullif(lower(trim(city)), '') AS city
+           FROM ({FACT_ORDERS}) LEFT JOIN restaurants USING (restaurant_id)),
+g AS (SELECT month, 'chain' AS level, NULL AS city, NULL AS restaurant_id, sum(total_amount) AS revenue FROM f GROUP BY ALL
+      UNION ALL SELECT month, 'city', city, NULL, sum(total_amount) FROM f GROUP BY ALL
+      UNION ALL SELECT month, 'restaurant', city, restaurant_id, sum(total_amount) FROM f GROUP BY ALL)
+SELECT g.month, g.level, g.city, g.restaurant_id, g.revenue::DECIMAL(18,2) AS revenue, y.revenue::DECIMAL(18,2) AS revenue_year_ago,
+       g.revenue::DOUBLE / y.revenue::DOUBLE - 1 AS growth
+FROM g LEFT JOIN g y ON y.month + INTERVAL 1 YEAR = g.month AND y.level = g.level
+  AND y.city IS NOT DISTINCT FROM g.city AND y.restaurant_id IS NOT DISTINCT FROM g.restaurant_id
+"""
+
+LINK_CUSTOMER_RECORDS = f"""
+WITH RECURSIVE c AS ({DIM_CUSTOMERS}),
+k AS (SELECT customer_id AS id, lower(trim(email)) AS key FROM c WHERE trim(email) <> ''
+      UNION SELECT customer_id, right(regexp_replace(phone, '[^0-9]', '', 'g'), 9) FROM c
+      WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 9),
+links AS (SELECT DISTINCT a.id AS one, b.id AS other FROM k a JOIN k b USING (key)),
+reached AS (SELECT customer_id, customer_id AS other FROM c
+            UNION SELECT r.customer_id, l.other FROM reached r JOIN links l ON l.one = r.other)
+SELECT customer_id, min(other) AS person_id, count(*) AS records FROM reached GROUP BY customer_id
+"""
+
+REQUEST_REVIEWS = f"""
+SELECT order_id, customer_id, email, order_timestamp::DATE + 1 AS send_on,
+       'How was your order from ' || trim(r.name) || '? Tell us about ' || CASE len(dishes)
+         WHEN 1 THEN dishes[1] WHEN 2 THEN dishes[1] || ' and ' || dishes[2]
+         ELSE array_to_string(dishes[:-2], ', ') || ', and ' || dishes[-1] END || '.' AS message
+FROM (SELECT *, list_filter(list_transform({ITEM_LIST}, lambda e: e->>'name'), lambda n: n IS NOT NULL) AS dishes
+      FROM ({CURRENT_ORDERS})) o
+JOIN ({DIM_CUSTOMERS}) c USING (customer_id) JOIN restaurants r USING (restaurant_id)
+WHERE order_status IN ('delivered', 'completed') AND order_timestamp IS NOT NULL AND len(dishes) > 0
+  AND c.email IS NOT NULL AND r.name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM reviews v WHERE v.order_id = o.order_id)
+"""
+
+# Rejected messages with the faults of form mended.
+_WITH_SPARE_FIELDS = PLACED_ORDERS.replace("AS order_status, timestamp", f"""AS order_status, {_text('created_at')} AS created_at,
+       CASE WHEN json_type(j->'total_amount') = 'VARCHAR' THEN j->>'total_amount' END AS amount_text, timestamp""", 1)
+_REPAIRED_ORDERS = rf"""
+SELECT * REPLACE (
+  lower(trim(payment_method)) AS payment_method, lower(trim(order_status)) AS order_status,
+  coalesce(total_amount, CASE WHEN regexp_full_match(amount_text, '[0-9]+(\.[0-9]+)?') THEN amount_text::DOUBLE END) AS total_amount,
+  regexp_replace(coalesce(order_timestamp, created_at), '^(\d\d)/(\d\d)/(\d\d\d\d) (\d\d:\d\d)$', '\3-\2-\1T\4:00Z') AS order_timestamp)
+FROM ({_WITH_SPARE_FIELDS})
+"""
+
+
+def _placed_facts(orders: str) -> str:
+    shaped = SHAPED_ORDERS.replace("SELECT order_id,", "SELECT topic, partition, \"offset\", order_id,", 1)
+    return FACT_ORDERS.replace(SHAPED_ORDERS, shaped.replace(BRONZE_ORDERS, orders))
+
+
+REPLAY_REJECTED_ORDERS = f"""
+SELECT * FROM ({_placed_facts(_REPAIRED_ORDERS)})
+ANTI JOIN ({_placed_facts(PLACED_ORDERS)}) USING (topic, partition, "offset")
+"""
+
+_STAR_TABLES = {"fact_orders": FACT_ORDERS, "fact_order_items": FACT_ORDER_ITEMS, "fact_reviews": FACT_REVIEWS_CORE,
+                "dim_customers": DIM_CUSTOMERS, "dim_restaurants": DIM_RESTAURANTS, "dim_menu_items": DIM_MENU_ITEMS}
+
+
+def _key_check(table: str, key: str, refers_to: str | None = None) -> str:
+    filled = " AND ".join(f"{c} IS NOT NULL" for c in key.split(","))
+    bad = f"({key}) NOT IN (SELECT ({key}) FROM {refers_to} WHERE {filled})" if refers_to else "n > 1"
+    other = f"'{refers_to}'" if refers_to else "NULL"
+    return (f"SELECT '{table}' AS table_name, '{key}' AS key_columns, {other} AS refers_to, count(*) AS row_count, "
+            f"count(*) FILTER (NOT ({filled})) AS null_rows, count(*) FILTER ({filled} AND {bad}) AS bad_rows "
+            f"FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS n FROM {table})")
+
+
+CHECK_TABLE_KEYS = "WITH " + ", ".join(f"{name} AS ({sql})" for name, sql in _STAR_TABLES.items()) + " UNION ALL ".join([
+    _key_check("fact_orders", "order_id"),
+    _key_check("fact_order_items", "order_id,item_id"),
+    _key_check("fact_reviews", "review_id"),
+    _key_check("dim_customers", "customer_id"),
+    _key_check("dim_restaurants", "restaurant_id"),
+    _key_check("dim_menu_items", "restaurant_id,item_id"),
+    _key_check("fact_orders", "customer_id", "dim_customers"),
+    _key_check("fact_reviews", "customer_id", "dim_customers"),
+    _key_check("fact_orders", "restaurant_id", "dim_restaurants"),
+    _key_check("fact_reviews", "restaurant_id", "dim_restaurants"),
+    _key_check("fact_order_items", "order_id", "fact_orders"),
+    _key_check("fact_reviews", "order_id", "fact_orders"),
+    _key_check("fact_order_items", "restaurant_id,item_id", "dim_menu_items"),
+])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import bronze, follow_up, gold, silver
-from larder.sources.files import persist
+from larder.sources.files import append_new, persist
 from larder.sources.tables import SCHEMAS, read_source
 from larder.streaming import jobs as streams
 from larder.streaming.latest_rows import LatestRows
@@ -102,6 +102,18 @@ class Warehouse:
                            follow_up.rejected_messages, self.trigger)
         return self.spark.read.parquet(self.path("rejected_orders"))
 
+    def replayed_orders(self) -> DataFrame:
+        """Repair rejected messages and add the orders that then pass to the table of replayed fact orders.
+
+        Messages that still fail stay in quarantine, in ``orders_beyond_repair``.
+        """
+        place = ["topic", "partition", "offset"]
+        rejected = self.rejected_orders()
+        replayed = append_new(follow_up.repaired_orders(rejected), self.path("replayed_orders"), place)
+        append_new(rejected.join(replayed.select(*place), place, "left_anti").select(*rejected.columns),
+                   self.path("orders_beyond_repair"), place)
+        return replayed
+
     def fact_order_items(self) -> DataFrame:
         self.ingest()
         streams.stream_fact_order_items(self.spark, self.path("bronze_orders"),

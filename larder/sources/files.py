@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CSV_OPTIONS = {
@@ -44,6 +45,22 @@ def persist(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
         df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks, and return the table.
+
+    The table is created if it is absent. A rerun adds nothing twice; rows of
+    ``df`` that share a key are all added. NULL keys equal nothing.
+    """
+    spark = df.sparkSession
+    try:
+        df = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti").select(*df.columns)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    write_parquet(df, path, "append")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (),
               single_file: bool = False) -> None:
     """A sorted CSV data set with a header line.
