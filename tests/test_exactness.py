@@ -1,6 +1,9 @@
 """Values that must survive unchanged: long ids, typed literals, empty text and odd JSON."""
 
+import csv
 import datetime as dt
+import io
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +32,24 @@ def test_csv_keeps_empty_text_null_and_quotes_apart(spark, tmp_path):
     assert sorted(tuple(r) for r in scan_csv(spark, f"{tmp_path}/out", "n int, t string").collect()) == rows
 
 
+def test_csv_parts_share_one_header(spark, tmp_path):
+    # Made-up orders, some with line breaks, quotes and empty texts.
+    day = dt.datetime(2025, 1, 1, 0, 0, 0, 123456)
+    rows = [(day + dt.timedelta(minutes=n * 7919 % 2000), f"o{n:04}", [None, "", 'a "b",\nc', "order_id"][n % 4], Decimal(n) / 100) for n in range(2000)]
+    schema = "at timestamp, order_id string, note string, total decimal(10,2)"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/out", ["at", "order_id"], one_header=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "out").glob("part-*.csv"))
+    assert len(files) > 4
+    with_header = list(csv.reader(io.StringIO("".join(f.read_text() for f in files))))
+    assert with_header[0] == ["at", "order_id", "note", "total"]
+    assert [r[1] for r in with_header[1:]] == [r[1] for r in sorted(rows, key=lambda r: r[:2])]
+    assert sorted(map(tuple, scan_csv(spark, f"{tmp_path}/out", schema, one_header=True).collect()), key=lambda r: r[1]) == rows
+
+
 def test_only_a_lone_json_object_is_one(spark):
     texts = ['{"a": 1}', '\n\t{"a": 1} ', '{"a": 1} junk', '{"a": 1},{"a": 2}', "[1]", "5", '{"a"', "", None]
     df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
