@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.history import Version, VersionedTable, partition_value
+from larder.operators.history import ID_COLS, Version, VersionedTable, partition_value
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 Z_BITS = 7
@@ -84,22 +84,38 @@ def compact(table: VersionedTable, at: dt.datetime, target_bytes: int = DEFAULT_
     ``partitions`` limits the job to chosen partition values; partitions with
     fewer than ``min_files`` files are left alone.
     """
-    stats = partition_stats(table)
-    chosen = [s for s in stats if (partitions is None or s["partition"] in partitions)
-              and s["files"] >= min_files]
-    return _rewrite_partitions(
-        table, chosen, "OPTIMIZE", at,
-        lambda rows, p: rows.repartition(_file_count(p["bytes"], target_bytes)))
+    return _compact(table, at, target_bytes, [
+        s for s in partition_stats(table)
+        if (partitions is None or s["partition"] in partitions) and s["files"] >= min_files])
+
+
+def _compact(table: VersionedTable, at: dt.datetime, target_bytes: int, chosen: Sequence[dict]) -> Version:
+    """Rewrite the chosen partitions in one job, in which each new file is written by its own task."""
+    prev = table.latest()
+    replace = {f for p in chosen for f in p["folders"]}
+    new_folders: list[str] = []
+    if chosen:
+        places, files = [], 0
+        for p in chosen:
+            places.append((p["partition"], files, _file_count(p["bytes"], target_bytes)))
+            files += places[-1][2]
+        rows = table._read_folders(sorted(replace), table._stored_schema(prev.schema))
+        spread = F.xxhash64(*ID_COLS)
+        # A row of no listed partition can only come from a clone that is partitioned anew.
+        task = F.coalesce(F.col("_first") + F.pmod(spread, F.col("_files")), F.pmod(spread, F.lit(files))).cast("int")
+        placed = rows.withColumn("_place", table._partition()).join(
+            F.broadcast(table.spark.createDataFrame(places, "_place string, _first long, _files long")), "_place", "left")
+        new_folders = table._write_partitioned(
+            placed.repartitionById(files, task).select(*rows.columns), prev.version + 1)
+    kept = [f for f in prev.row_folders if f not in replace]
+    return table._commit(prev, at, "OPTIMIZE", prev.row_count, prev.schema, kept + new_folders, prev.tomb_folders)
 
 
 def auto_compact(table: VersionedTable, at: dt.datetime, min_files: int = 50,
                  target_bytes: int = DEFAULT_TARGET_BYTES) -> Version | None:
     """Compact the partitions whose file count has reached ``min_files``."""
-    stats = partition_stats(table)
-    chosen = [s["partition"] for s in stats if s["files"] >= min_files]
-    if not chosen:
-        return None
-    return compact(table, at, target_bytes, chosen, min_files)
+    chosen = [s for s in partition_stats(table) if s["files"] >= min_files]
+    return _compact(table, at, target_bytes, chosen) if chosen else None
 
 
 def _rank(col: Column, bounds: Sequence[float]) -> Column:

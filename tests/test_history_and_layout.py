@@ -157,6 +157,16 @@ def test_compaction_and_zorder_keep_rows(spark, tmp_path):
     assert len(report) == 4 and sum(not r["can_skip"] for r in report) == 1
 
 
+def test_compaction_writes_all_partitions_in_one_job(spark, tmp_path):
+    src = invoices(spark, 1, 900)
+    t = VersionedTable(spark, str(tmp_path / "w"), F.col("category"))
+    t.start(src.repartition(6), T0)
+    size = {s["partition"]: s["bytes"] for s in layout.partition_stats(t)}
+    layout.compact(t, T0 + H, target_bytes=max(size.values()) // 2 + 1)
+    assert {s["partition"]: s["files"] for s in layout.partition_stats(t)} == dict.fromkeys(size, 2)
+    assert len({f.rsplit("/", 1)[0] for f in t.latest().row_folders}) == 1 and multiset(t.read()) == multiset(src)
+
+
 def test_auto_compact_threshold(spark, tmp_path):
     t = VersionedTable(spark, str(tmp_path / "a"), F.col("category"))
     t.start(invoices(spark).repartition(3), T0)
