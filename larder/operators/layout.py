@@ -160,8 +160,27 @@ def z_value(df: DataFrame, cols: Sequence[str]) -> Column:
     return z
 
 
+def _file_on_curve(keyed: DataFrame, files: int) -> Column:
+    """The file of each row by its Z-order key ``_z``; a key that fills several files is spread by ``_tie``.
+
+    A file ends at the roundest key near its even share of the rows: there the
+    curve leaves a square, so files do not reach into their neighbours' ranges.
+    """
+    near = keyed.approxQuantile("_z", [(k + side) / files for k in range(1, files) for side in (-0.2, 0.2)], 0.05 / files)
+    ends = []
+    for low, high in zip(map(int, near[::2]), map(int, near[1::2])):
+        free = max((low ^ high).bit_length() - 1, 0)
+        ends.append(high >> free << free)
+    starts = sorted(set(ends))
+    ends.sort()
+    first = F.array(F.lit(0), *[F.lit(ends.index(z) + 1) for z in starts])
+    width = F.array(F.lit(1), *[F.lit(ends.count(z)) for z in starts])
+    rank = _rank(F.col("_z"), starts).cast("int")
+    return (first[rank] + F.pmod("_tie", width[rank])).cast("int")
+
+
 def cluster(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
-    """Range-partition rows on their Z-order key into ``files`` sorted partitions.
+    """Deal rows by ranges of their Z-order key to ``files`` sorted partitions.
 
     A hash of the whole row breaks ties in the range key, so a key value that
     holds a large share of the rows is spread over several files instead of
@@ -169,8 +188,9 @@ def cluster(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
     """
     z = z_value(df, cols)
     keyed = df.withColumn("_z", z).withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
-    return (keyed.repartitionByRange(files, "_z", "_tie").sortWithinPartitions("_z", "_tie")
-            .drop("_z", "_tie"))
+    dealt = (keyed.repartitionByRange(files, "_z", "_tie") if len(cols) == 1 or files == 1
+             else keyed.repartitionById(files, _file_on_curve(keyed, files)))
+    return dealt.sortWithinPartitions("_z", "_tie").drop("_z", "_tie")
 
 
 def zorder(table: VersionedTable, cols: Sequence[str], at: dt.datetime,

@@ -83,7 +83,7 @@ def enforce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     for name in df.columns:
         if name in types:
             bad = type_failures(df, name, types[name])
-            msg = F.concat(F.lit(f"value does not fit {types[name]} in {name}: "),
+            msg = F.concat(F.lit(f"[CAST_INVALID_INPUT] value does not fit {types[name]} in {name}: "),
                            F.col(name).cast("string"))
             cols.append(F.when(bad, F.raise_error(msg))
                         .otherwise(F.col(name).try_cast(types[name])).alias(name))
