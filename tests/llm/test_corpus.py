@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -79,6 +80,24 @@ def test_suffix_array_orders_all_suffixes():
             assert shared[i] == same
 
 
+def test_many_passages_with_one_core_are_searched_in_small_suffix_arrays(monkeypatch):
+    # Made-up passages: one common middle, and few different beginnings and ends.
+    rnd, length = random.Random(5), 120
+    middle = bytes(rnd.choices(b"abcd", k=length - 40))
+    contexts = sorted({bytes(rnd.choices(b"xy", k=3)) + b"-" * 30 + middle + b"-" * 30 + bytes(rnd.choices(b"xy", k=7)) for _ in range(300)})
+    contexts = [c[rnd.randint(0, 2):] for c in contexts]
+    sizes, leads = [len(c) - length + 1 for c in contexts], [c.index(middle) for c in contexts]
+    seen = Counter(c[i:i + length] for c, n in zip(contexts, sizes) for i in range(n))
+    read, search = [], substring_dedup.repeated_beginnings
+    monkeypatch.setattr(substring_dedup, "repeated_beginnings", lambda parts, *more: read.append(sum(map(len, parts))) or search(parts, *more))
+    for most in (2_000, 10**9):
+        found = substring_dedup.search_shard(contexts, sizes, leads, length, most=most)
+        for c, n, flags in zip(contexts, sizes, found):
+            assert flags.tolist() == [seen[c[i:i + length]] > 1 for i in range(n)]
+        assert max(read, default=0) <= most
+        read.clear()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(20)] + [(100, 100 + n) for n in range(1, 9)] + [(7, 7)]
     found = {r["node"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
