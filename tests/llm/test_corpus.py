@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -242,7 +243,8 @@ def test_tokens_equal_those_of_whole_texts(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokens = packing.WordTokens(file.read())
     encoder = tokens.encoder
-    odd = ["", None, "Don't stop.Now, 'tis done!! ok.'s", "STOP the É.É, A.B a...b x?!y", " \u0301a. \u0301 \u0391\u03a3 <|endoftext|>\x1cb\x85c", "one\vtwo\fthree:\n4", *texts()]
+    odd = ["", None, "Don't stop.Now, 'tis done!! ok.'s", "STOP the É.É, A.B a...b x?!y", " \u0301a. \u0301 \u0391\u03a3 <|endoftext|>\x1cb\x85c", "one\vtwo\fthree:\n4",
+           "\u00c9lan d'\u00e9t\u00e9$$$ \u00c0\u00aa\u00b5\u00ba\u00df(\u00ff) \u0130. \u0130$ \u212a\u212b\u1e9e# J\u030c-e\u0301*", *texts()]
     whole = [[*encoder.encode(text or "", add_special_tokens=False).ids, 1] for text in odd]
     for limit in (packing.KNOWN_WORDS, 0, 0):  # the second and third time, words are forgotten between the calls
         monkeypatch.setattr(packing, "KNOWN_WORDS", limit)
@@ -251,6 +253,15 @@ def test_tokens_equal_those_of_whole_texts(monkeypatch):
         assert ids.tolist() == [i for w in whole for i in w]
 
 
+def test_accented_words_go_straight_to_the_model():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    text = "\u00c9lan \u00e9t\u00e9 na\u00efve Stra\u00dfe plain"
+    whole = tokens.encoder.encode(text, add_special_tokens=False).ids
+    tokens.encoder = SimpleNamespace(model=tokens.encoder.model)  # splits and normalizes nothing
+    assert tokens.ids(pa.array([text]), 1)[0].tolist() == [*whole, 1]
+
+
 def test_hilbert_places_are_neighbours():
     grid = np.array([(a, b) for a in range(16) for b in range(16)])
     order = grid[np.argsort(packing.hilbert(grid, bits=4))]
