@@ -239,6 +239,30 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_cutting_a_range_copies_no_tokens_and_forgets_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        packing.word_tokens(file.read())
+    counts = [5000, 1, 300_000, 7, 4000]
+    batch = pa.RecordBatch.from_arrays([
+        pa.array([0, 0, 0, 2, 2]), pa.array([4, None, 6, 7, 7]), pa.array(counts),
+        pa.array([np.full(n, k, "<u4").tobytes() for k, n in enumerate(counts)], pa.binary())], names=["part", "id", "n", "ids"])
+    run, _ = packing._cut(64, {0: 0, 2: 305_001})
+    held = pa.total_allocated_bytes()
+    found = list(run(iter([batch.slice(0, 2), batch.slice(2, 2), batch.slice(4)])))
+    assert pa.total_allocated_bytes() - held < 4 * sum(counts) / 2
+    assert max(map(len, found)) <= packing.PIECES and packing.word_tokens.cache_info().currsize == 0
+
+    rows = pa.Table.from_batches(found).to_pylist()
+    place, at = 0, {}
+    for row in rows:
+        assert row["sequence_id"] * 64 + row["offset"] == place and len(row["ids"]) == 4 * row["length"] > 0
+        place += row["length"]
+    tokens = np.frombuffer(b"".join(row["ids"] for row in rows), "<u4")
+    assert tokens.tolist() == np.repeat(range(5), counts).tolist()
+    starts = [row["start"] for row in rows]
+    assert starts.count(0) == 5 and sorted({row["doc_tokens"] for row in rows}) == sorted(counts)
+
+
 def test_tokens_equal_those_of_whole_texts(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokens = packing.WordTokens(file.read())
