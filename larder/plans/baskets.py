recommend_items: score dishes under a short key

Symptom: recommend_items spilled 75 MB to disk over 0.04 GB of input, in the stage that scores the dishes a customer has not had.
Evidence: that stage grouped by the whole list of dishes a customer had, before the shuffle; it wrote 15.3 million wide rows and a task held up to 543 MB, as the rows to be summed lie in different tasks.
Fix: each list of dishes gets a number; the scores are shuffled once by that number, then summed and ranked in the same task.
Effect: at 1 GB of input CPU 1855 -> 1414 s, shuffle 6.02 -> 3.13 GB, spill 1.37 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 1150 -> 612 MB; at 6 GB of input CPU 7388 -> 5339 s, shuffle 26.69 -> 15.05 GB, spill 6.47 -> 0.33 GB, read 7.87 -> 7.87 GB, longest task 154 -> 65 s, peak JVM execution memory of a task 3792 -> 512 MB; with hot keys, at 1 GB of input CPU 1839 -> 1339 s, shuffle 6.02 -> 3.13 GB, spill 1.34 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 1519 -> 612 MB.

@@ -72,9 +72,13 @@ def recommended_items(orders: DataFrame, lines: DataFrame, best: int = 5) -> Dat
            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("items"))))).alias("had")).checkpoint())
     pairs = pair_counts(kinds)
     both = pairs.union(pairs.select("restaurant_id", "item_b", "item_a", "baskets")).toDF("restaurant_id", "known", "item_id", "baskets")
-    scores = (had.select("restaurant_id", "had").distinct().withColumn("known", F.explode("had"))
-              .join(both, ["restaurant_id", "known"]).where(~F.array_contains("had", F.col("item_id")))
-              .groupBy("restaurant_id", "had", "item_id").agg(F.sum("baskets").alias("score")))
-    order = Window.partitionBy("restaurant_id", "had").orderBy(F.desc("score"), "item_id")
+    # A set of items is told by a number from here on: rows that carry the whole set fill a task's memory.
+    sets = had.select("restaurant_id", "had").distinct().withColumn("set_id", F.monotonically_increasing_id()).checkpoint()
+    shared = (sets.withColumn("known", F.explode("had")).join(both, ["restaurant_id", "known"])
+              .where(~F.array_contains("had", F.col("item_id"))).select("set_id", "item_id", "baskets"))
+    # Items that a set knows lie in different tasks, so summing before the shuffle would merge next to nothing.
+    scores = shared.repartition("set_id").groupBy("set_id", "item_id").agg(F.sum("baskets").alias("score"))
+    order = Window.partitionBy("set_id").orderBy(F.desc("score"), "item_id")
     advice = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return had.join(advice, ["restaurant_id", "had"]).select("customer_id", "restaurant_id", "rank", "item_id", "score")
+    return (had.join(sets, ["restaurant_id", "had"]).join(advice, "set_id")
+            .select("customer_id", "restaurant_id", "rank", "item_id", "score"))

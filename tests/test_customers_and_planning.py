@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -88,6 +89,26 @@ def test_recommendations_leave_out_what_was_had(spark):
     assert baskets.recommended_items(orders, lines, best=1).count() == 2
 
 
+def test_recommendations_with_missing_and_repeated_values(spark):
+    lines = spark.createDataFrame([("r", "1", "a"), ("r", "1", "b"), ("r", "1", "b"), ("r", "2", "a"), ("r", "2", None),
+                                   (None, "1", "a"), (None, "1", "b"), ("q", "1", "a"), ("q", "1", "c"), ("q", "2", "a")],
+                                  "restaurant_id string, order_id string, item_id string")
+    orders = spark.createDataFrame([("ann", "r", "2"), ("ann", "r", "2"), (None, "r", "2"), ("cy", None, "1"), ("di", "q", "2"), ("di", "r", "2")],
+                                   "customer_id string, restaurant_id string, order_id string")
+    found = {tuple(r) for r in baskets.recommended_items(orders, lines).collect()}
+    assert found == {("ann", "r", 1, "b", 1), (None, "r", 1, "b", 1), ("di", "r", 1, "b", 1), ("di", "q", 1, "c", 1)}
+    assert baskets.recommended_items(orders.limit(0), lines).isEmpty()
+
+
+def test_recommendations_sum_scores_once_by_a_short_key(spark):
+    lines = spark.createDataFrame([("r", "1", "a"), ("r", "1", "b"), ("r", "2", "a")], "restaurant_id string, order_id string, item_id string")
+    orders = spark.createDataFrame([("ann", "r", "2")], "customer_id string, restaurant_id string, order_id string")
+    plan = baskets.recommended_items(orders, lines)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert not [keys for keys in dealt if "item_id" in keys]
+    assert not re.search(r"keys=\[[^\]]*had#", plan)
+
+
 def test_forecast_beats_repeating_the_last_week(spark):
     folder = f"{data_root()}/sf0.1"
     forecast = jobs.forecast_hourly_orders(spark, folder)
